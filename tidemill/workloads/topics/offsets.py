@@ -1,0 +1,28 @@
+"""Where a topic's partitions ended at moments in the past."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemill.functions.times import instant
+from tidemill.operators.joins import lookup_join
+
+_PARTITION = ("topic", "partition_id")
+
+
+def segments_between(messages: DataFrame, moments: Sequence[datetime]) -> list[DataFrame]:
+    """Cut every partition where it ended at each of the moments, giving one more segment.
+
+    The end at a moment is the lowest offset that arrived then or later, as a broker would answer.
+    So segments are runs of offsets even if the arrival times are not in order.
+    """
+    ends = [
+        F.min(F.when(F.col("arrived_at") >= instant(moment), F.col("msg_offset")))
+        for moment in moments
+    ]
+    cuts = messages.groupBy(*_PARTITION).agg(F.array(*ends).alias("ends"))
+    segment = F.size(F.filter("ends", lambda end: end <= F.col("msg_offset")))
+    with_ends = lookup_join(messages, cuts, _PARTITION)
+    return [with_ends.where(segment == index).drop("ends") for index in range(len(moments) + 1)]
