@@ -1,13 +1,14 @@
 """Comparing a query's result with its DuckDB statement."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.support import without_zone
+
 # Columns of generated ids, which SQL cannot state; they must be filled and unique.
 GENERATED_IDS = ("audit_id", "login_id", "record_id")
 
@@ -45,14 +46,10 @@ def _type_name(data_type: pa.DataType) -> str:
 
 
 def _sorted_rows(table: pa.Table) -> list[list]:
-    rows = [[_naive(value) for value in row.values()] for row in table.to_pylist()]
+    rows = [[without_zone(value) for value in row.values()] for row in table.to_pylist()]
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
 
-def _naive(value: object) -> object:
-    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
-
-
 def _sort_key(value: object) -> str:
     return f"{value + 0.0:.8e}" if isinstance(value, float) else repr(value)
 

@@ -1,14 +1,20 @@
 """One Spark session for all tests, and the folder of test tables."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from tests.support import Feed, session_settings
+from tidemill.operators.joins import BROADCAST_LIMIT_SETTING
+from tidemill.operators.ordered import WINDOW_LIMIT_SETTING
 from tidemill.session import build_session
+from tidemill.sources.tables import StoredTable
+
+pytest.register_assert_rewrite("tests.comparison")
 
 settings.register_profile(
     "spark",
@@ -34,10 +40,47 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.log.level": "ERROR",
         },
     )
+    session.sparkContext.setSystemProperty("derby.system.home", str(scratch))
     yield session
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Send even a few rows down the paths for large data: salted, sliced and in many tasks."""
+    forced = {
+        BROADCAST_LIMIT_SETTING: "-1",
+        WINDOW_LIMIT_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, forced):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_path(request: pytest.FixtureRequest) -> None:
+    """Run a test once as it is and once ``as_if_large``."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def table(spark: SparkSession, tmp_path: Path) -> Callable[[str], StoredTable]:
+    """Opens stored tables by name in the test's own folder."""
+    return lambda name: StoredTable(spark, str(tmp_path / name))
+
+
+@pytest.fixture
+def feed(spark: SparkSession, tmp_path: Path) -> Feed:
+    return Feed(spark, tmp_path / "topic")
+
+
+@pytest.fixture
+def checkpoint(tmp_path: Path) -> str:
+    return str(tmp_path / "checkpoint")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -16,7 +16,7 @@ _STRICT = {
 
 
 def attempt_json(text: Column, data_type: str) -> Column:
-    """Parse the text as ``data_type``. Give the result a name, then read it with `json_value`.
+    """Parse the text as ``data_type``. Name the result, then read it with :func:`json_values`.
 
     The text is parsed inside an envelope whose last field is only reached if nothing is left over.
     """
@@ -26,11 +26,13 @@ def attempt_json(text: Column, data_type: str) -> Column:
     )
 
 
-def json_value(attempt: Column) -> Column:
-    """The value found by :func:`attempt_json`, or null unless the text was exactly one value.
+def json_values(attempt: Column) -> Column:
+    """An array of the one value that :func:`attempt_json` found, or null. Meant to be exploded.
 
-    Only suspect texts are read a second time, for their syntax alone.
+    Filters cannot move below a generator, so they never cause the text to be parsed again. Only
+    suspect texts are read a second time, for their syntax alone.
     """
     syntax_only = F.from_json(attempt["suspect"], "complete boolean", _STRICT)
     well_formed = attempt["complete"] & (attempt["suspect"].isNull() | syntax_only["complete"])
-    return F.when(well_formed & (F.size(attempt["body"]) == 1), F.get(attempt["body"], 0))
+    values = attempt["body"]
+    return F.when((F.size(values) == 1) & F.get(values, 0).isNotNull() & well_formed, values)

@@ -59,10 +59,14 @@ def nullify_tokens(
     df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Null the cells that hold a token, in any case and with spaces around. Others stay as is."""
-    pattern = f"(?iu) *+(?:{'|'.join(map(re.escape, tokens))}) *"
-    return df.withColumns(
-        {name: F.when(~matches(column(name), pattern), column(name)) for name in columns}
-    )
+    pattern, longest = f"(?iu){'|'.join(map(re.escape, tokens))}", max(map(len, tokens))
+
+    def unless_token(text: Column) -> Column:
+        # Nearly all cells are too long to be a token, which is far cheaper to see.
+        bare = F.trim(text)
+        return F.when((F.length(bare) > longest) | ~matches(bare, pattern), text)
+
+    return df.withColumns({name: unless_token(column(name)) for name in columns})
 
 
 def with_defaults(

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.json import attempt_json, json_value
+from tidemill.functions.json import attempt_json, json_values
 from tidemill.operators.joins import anti_join, lookup_join, semi_join
 from tidemill.operators.ordered import block_of, with_running
-from tidemill.operators.rows import filter_computed
 from tidemill.plans.workspace import materialize
 
 # A file up to this size is put together and parsed by one task.
@@ -24,8 +23,8 @@ def decode_json(
     a null body. Absent and mistyped fields are null.
     """
     attempts = df.withColumn("body", attempt_json(F.col(text), struct_type))
-    decoded = attempts.withColumn("body", json_value(F.col("body")))
-    return decoded if keep_malformed else filter_computed(decoded, F.col("body").isNotNull())
+    explode = F.explode_outer if keep_malformed else F.explode
+    return attempts.withColumn("body", explode(json_values(F.col("body"))))
 
 
 def json_array_documents(
@@ -128,6 +127,6 @@ def _with_documents(df: DataFrame, text: Column, struct_type: str) -> DataFrame:
     documents = F.col("documents")
     return (
         df.withColumn("documents", attempt_json(text, f"array<{struct_type}>"))
-        .withColumn("documents", json_value(documents))
+        .withColumn("documents", F.explode_outer(json_values(documents)))
         .withColumn("documents", F.when(F.forall(documents, F.isnotnull), documents))
     )

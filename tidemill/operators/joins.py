@@ -44,6 +44,16 @@ def anti_join(df: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup_join(df, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
+def within_range_of(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose key lies between the least and the greatest key of ``other``.
+
+    Put this before a join of a long history to a small batch. The range is a literal, so the scan
+    skips all files and row groups outside it.
+    """
+    ends = other.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    return df.where(F.col(key).between(*(F.lit(end).cast(df.schema[key].dataType) for end in ends)))
+
+
 def join_within_days(
     anchors: DataFrame,
     events: DataFrame,

@@ -33,7 +33,7 @@ def update_first(
 
 def delete_where(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """Split into the kept and the deleted rows. A row whose condition is null is kept."""
-    return df.where(~condition.eqNullSafe(True)), df.where(condition)
+    return df.where(~condition | condition.isNull()), df.where(condition)
 
 
 def audit_changes(old: DataFrame, new: DataFrame, key: str, fields: Mapping[str, str]) -> DataFrame:

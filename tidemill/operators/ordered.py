@@ -4,8 +4,9 @@ A Spark window sorts each group in a single task. These operators cut every grou
 slices, run the window within each slice, and carry one summary row per slice across the cuts.
 
 ``slice_by`` is an expression that never falls along the order and leaves few rows per value, such
-as the minute of a time or a block of offsets. Without it the rows are partitioned by range and
-materialised, which balances any distribution at the price of one more pass.
+as the minute of a time or a block of offsets. Without it the groups are counted first. If all are
+small, a plain window does the work. Otherwise the rows are partitioned by range and materialised,
+which balances any distribution.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,9 @@ from tidemill.functions.numbers import exact_add
 from tidemill.operators.rows import SortKeys
 from tidemill.plans.workspace import materialize
 
+WINDOW_LIMIT_SETTING = "spark.tidemill.windowLimitRows"
+_DEFAULT_WINDOW_LIMIT = 50_000
+
 # How to aggregate a column, and how to combine two aggregates of which either may be null.
 _AGGREGATES = {
     "sum": (F.sum, lambda left, right: F.coalesce(left + right, left, right)),
@@ -27,8 +31,8 @@ _AGGREGATES = {
 
 
 def block_of(position: str) -> Column:
-    """A ``slice_by`` for a unique whole-number column: blocks of 65,536 consecutive values."""
-    return F.shiftright(position, 16)
+    """A ``slice_by`` for a unique whole-number column: blocks of 8,192 consecutive values."""
+    return F.shiftright(position, 13)
 
 
 def with_previous(
@@ -40,6 +44,8 @@ def with_previous(
     slice_by: Column | None = None,
 ) -> DataFrame:
     """Add the preceding row's ``value`` as ``name``; null on the first row of a group."""
+    if slice_by is None and _groups_are_small(df, partition_by):
+        return df.withColumn(name, F.lag(value).over(_whole_group(partition_by, order_by)))
     within = _within_slice(order_by)
     whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = _sliced(df, order_by, partition_by, slice_by).withColumns(
@@ -78,6 +84,9 @@ def with_running(
 ) -> DataFrame:
     """Add the aggregate of the non-null values from the group's first row to this one."""
     aggregate, combine = _AGGREGATES[how]
+    if slice_by is None and _groups_are_small(df, partition_by):
+        so_far = _whole_group(partition_by, order_by).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(name, aggregate(value).over(so_far))
     rows = _sliced(df, order_by, partition_by, slice_by)
     earlier_slices = _across_slices(partition_by).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -85,7 +94,7 @@ def with_running(
         .agg(aggregate(value).alias("_total"))
         .select("_slice", aggregate("_total").over(earlier_slices).alias("_carried"))
     )
-    so_far = _within_slice(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _within_slice(order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.withColumn(name, aggregate(value).over(so_far))
         .join(carried, "_slice")
@@ -114,6 +123,9 @@ def rank_by(
     a very large tie span several slices.
     """
     descending = F.col(value).desc_nulls_last()
+    if _groups_are_small(df, partition_by):
+        rank = F.rank().over(_whole_group(partition_by, [descending]))
+        return df.withColumn(name, rank.cast("bigint"))
     rows = _sliced(df, [descending, spread_by], partition_by, None).withColumn(
         "_rank", F.rank().over(_within_slice([descending]))
     )
@@ -141,6 +153,14 @@ def rank_by(
     return rows.join(carried, "_slice").select(*df.columns, rank.alias(name))
 
 
+def _groups_are_small(df: DataFrame, partition_by: Sequence[str]) -> bool:
+    if not partition_by:
+        return False
+    limit = int(df.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(_DEFAULT_WINDOW_LIMIT)))
+    sizes = df.groupBy(*partition_by).agg(F.count("*").alias("_rows"))
+    return sizes.where(F.col("_rows") > limit).isEmpty()
+
+
 def _sliced(
     df: DataFrame, order_by: SortKeys, partition_by: Sequence[str], slice_by: Column | None
 ) -> DataFrame:
@@ -155,6 +175,10 @@ def _group_of_slice(partition_by: Sequence[str]) -> list[Column]:
     return [F.col("_slice")[name] for name in partition_by]
 
 
+def _whole_group(partition_by: Sequence[str], order_by: SortKeys) -> WindowSpec:
+    return Window.partitionBy(*partition_by).orderBy(*order_by)
+
+
 def _within_slice(order_by: SortKeys) -> WindowSpec:
     return Window.partitionBy("_slice").orderBy(*order_by)
 

@@ -11,13 +11,10 @@ _ORIGIN_COLUMNS = ("file_name", "line_no")
 def parsed_lines(lines: DataFrame, fields: Mapping[str, Column], reason: Column) -> DataFrame:
     """Each line's origin, ``fields``, ``reject_reason`` and text. A rejected line has no fields."""
     sound = F.col("reject_reason").isNull()
-    outcome = F.struct(
-        *(F.when(sound, value).alias(name) for name, value in fields.items()), "reject_reason"
-    )
-    # Coming out of a generator, the fields are not parsed again for each filter that names them.
-    return lines.withColumn("reject_reason", reason).select(
-        *_origin(lines), F.inline(F.array(outcome)), "line_text"
-    )
+    typed = [F.when(sound, value).alias(name) for name, value in fields.items()]
+    # No filter can move below the generator, where it would get a copy of the whole parser.
+    judged = lines.withColumn("reject_reason", F.explode(F.array(reason)))
+    return judged.select(*_origin(lines), *typed, "reject_reason", "line_text")
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

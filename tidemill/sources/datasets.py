@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.operators.ordered import with_row_number
 from tidemill.plans.workspace import work_folder
 from tidemill.sources.formats import read_parquet
 from tidemill.sources.lines import write_lines
@@ -84,6 +85,17 @@ def restore_files(spark: SparkSession, data_dir: str, folder: str) -> str:
     return path
 
 
+def with_archived_line_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give rows read from restored files the ``line_no`` of the archive, which may have gaps."""
+    numbers = lines.select("file_name", "line_no")
+    gapless = (F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))
+    if numbers.groupBy("file_name").agg(gapless.alias("gapless")).where("NOT gapless").isEmpty():
+        return rows
+    positions = with_row_number(numbers, "position", ["line_no"], ["file_name"])
+    by_position = rows.withColumnRenamed("line_no", "position")
+    return by_position.join(positions, ["file_name", "position"]).select(*rows.columns)
+
+
 def restore_lines(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Like :func:`restore_files`, for jobs to which the lines' files and order mean nothing.
 

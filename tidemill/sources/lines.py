@@ -8,20 +8,37 @@ from tidemill.operators.parsing import accepted_lines, rejected_lines
 from tidemill.session import configure
 from tidemill.sources.tables import read_table, write_tables
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line: ``file_name``, ``line_text`` and the byte at which its split starts."""
-    return _located(configure(spark).read.text(path))
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line: ``file_name``, ``line_text`` and the byte at which its split starts.
 
-def watch_directory(
-    spark: SparkSession, path: str, pattern: str = "*", files_per_batch: int = 10_000
-) -> DataFrame:
-    """Like :func:`read_lines`, as a stream of new files. Later changes to a file are ignored."""
-    reader = configure(spark).readStream.options(
-        pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch
+    A filter on ``file_name`` keeps the other files from being opened at all.
+    """
+    text = configure(spark).read.text(path)
+    return text.select(
+        source_file().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
     )
-    return _located(reader.text(path))
+
+
+def watch_directory(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Stream the ``file_name`` of each file that appears in a folder, but not its later changes.
+
+    Pass a batch to :func:`read_arrivals` for the text. Streaming the text itself is not safe: if
+    one name holds a character such as ``[``, Spark reads all files of that batch repeatedly.
+    """
+    reader = configure(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.option("maxFilesPerTrigger", files_per_batch).load(path)
+    return files.select(source_file().alias("file_name"))
+
+
+def read_arrivals(batch: DataFrame, path: str) -> DataFrame:
+    """The lines of the files in a batch of :func:`watch_directory`, which bounds their number."""
+    names = {row.file_name for row in batch.collect()}
+    return read_lines(batch.sparkSession, path).where(F.col("file_name").isin(names))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -53,16 +70,17 @@ def store_parsed(parsed: DataFrame, folder: str, name: str) -> DataFrame:
     return read_table(parsed.sparkSession, f"{folder}/{name}")
 
 
-def path_segment(from_end: int) -> Column:
-    """Part of the path that a row was read from: 1 is the file's name and 2 its folder's."""
-    tail = F.substring_index("_metadata.file_path", "/", -from_end)
-    # The path is a URI, in which a plus sign does not stand for a space.
-    return F.url_decode(F.replace(F.substring_index(tail, "/", 1), F.lit("+"), F.lit("%2B")))
+def source_file() -> Column:
+    """The name of the file that a row was read from."""
+    return _unescaped(F.col("_metadata.file_name"))
 
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.select(
-        path_segment(1).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+def source_folder() -> Column:
+    """The name of the folder that a row was read from."""
+    return _unescaped(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
+
+
+def _unescaped(name: Column) -> Column:
+    # Spark gives names as parts of a URI, in which a plus sign does not stand for a space.
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.operators.joins import semi_join
+from tidemill.operators.joins import semi_join, within_range_of
 from tidemill.sources.formats import from_rows
 from tidemill.sources.tables import StoredTable
 
@@ -55,13 +55,8 @@ class RevisedReport:
     def _totals_of_periods_in(self, fresh: DataFrame) -> DataFrame:
         if self._totals.version() == 1:
             return fresh
-        # The literal range lets the scan skip the files of all other periods.
-        micros = F.unix_micros(self._period)
-        first, last = fresh.agg(F.min(micros), F.max(micros)).first()
-        in_range = F.col(self._period).between(
-            F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-        )
-        return semi_join(self._totals.read().where(in_range), fresh, [self._period])
+        nearby = within_range_of(self._totals.read(), fresh, self._period)
+        return semi_join(nearby, fresh, [self._period])
 
     def _revision(self, fresh: DataFrame, totals: DataFrame) -> DataFrame:
         # A row without a place stands for each touched period, so that a report can become empty.

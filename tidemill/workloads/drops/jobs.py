@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemill.plans.workspace import materialize
 from tidemill.sources.folders import ensure_exists
 from tidemill.sources.formats import read_csv
-from tidemill.sources.lines import number_lines, watch_directory
+from tidemill.sources.lines import number_lines, read_arrivals, watch_directory
 from tidemill.sources.named_files import list_files, move_files, write_files
 from tidemill.sources.tables import StoredTable, write_table
 from tidemill.streaming.runs import run_batches
@@ -32,10 +32,11 @@ def filter_file_drops(
     """
     log = StoredTable(spark, f"{output_dir}/_log")
 
-    def process(lines: DataFrame, label: str) -> None:
+    def process(arrivals: DataFrame, label: str) -> None:
         # Once the verdicts are logged, the sources of a repeated batch may be gone already.
         if label not in log.labels():
-            parsed = screening.parse_drops(number_lines(lines), limit)
+            lines = number_lines(read_arrivals(arrivals, watched_dir))
+            parsed = screening.parse_drops(lines, limit)
             verdicts = materialize(screening.judge_files(parsed))
             write_files(screening.output_lines(parsed, verdicts), output_dir)
             log.append(verdicts.drop("last_line"), label)
@@ -44,7 +45,8 @@ def filter_file_drops(
 
     ensure_exists(spark, watched_dir)
     log.create(screening.VERDICT_SCHEMA)
-    run_batches(watch_directory(spark, watched_dir, "*.csv"), process, checkpoint, every)
+    drops = watch_directory(spark, watched_dir).where(screening.is_drop(F.col("file_name")))
+    run_batches(drops, process, checkpoint, every)
 
 
 def report_file_drops(

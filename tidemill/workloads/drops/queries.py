@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemill.plans.workspace import work_folder
 from tidemill.sources.datasets import load, restore_files
 from tidemill.sources.formats import read_csv, write_csv
-from tidemill.sources.lines import path_segment
+from tidemill.sources.lines import source_file, source_folder
 from tidemill.workloads.drops import jobs
 from tidemill.workloads.drops.screening import OUTPUT_PREFIX
 
@@ -16,8 +16,8 @@ def file_drop_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _, output_dir, _ = _process_drops(spark, data_dir)
     schema = "time_text string, reading double, category string"
     rows = read_csv(spark, output_dir, schema, multi_line=False, recursive=True)
-    name = F.when(path_segment(1).startswith(OUTPUT_PREFIX), path_segment(1))
-    return rows.select(name.otherwise(path_segment(2)).alias("output_name"), "*")
+    name = F.when(source_file().startswith(OUTPUT_PREFIX), source_file())
+    return rows.select(name.otherwise(source_folder()).alias("output_name"), "*")
 
 
 def file_drop_ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ LINES_PER_PART = 1_000_000
 _NO_HEADER = f"the first line is not {HEADER}"
 
 
+def is_drop(file_name: Column) -> Column:
+    """Whether a file is a CSV that Spark can open: neither hidden nor with a colon in its name."""
+    return file_name.endswith(".csv") & ~file_name.rlike("^[._]|:")
+
+
 def parse_drops(lines: DataFrame, limit: float) -> DataFrame:
     """Add to numbered lines their fields, whether they are ``kept``, and any ``defect``."""
     fields = {name: F.nullif(F.get("cells", at), F.lit("")) for at, name in enumerate(FIELDS)}
@@ -78,10 +83,9 @@ def output_lines(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
 def file_status(listing: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Join a listing of the watched and archive folders to what the job logged.
 
-    Without a log entry a file is ignored (no CSV, or hidden), failed (no bytes) or still waiting.
+    Without a log entry a file is ignored (not a drop), failed (no bytes) or still waiting.
     """
-    name = F.col("file_name")
-    is_taken = name.endswith(".csv") & ~name.rlike("^[._]")
+    is_taken = is_drop(F.col("file_name"))
     is_empty = is_taken & (F.col("size_bytes") == 0)
     unlogged = F.when(~is_taken, "ignored").when(is_empty, "failed").otherwise("waiting")
     return listing.join(verdicts, "file_name", "left").select(

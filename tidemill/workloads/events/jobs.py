@@ -1,11 +1,13 @@
 """Jobs that load, summarise, expire and archive user events."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tidemill.functions.times import as_utc, year_month
 from tidemill.operators.joins import anti_join, semi_join
+from tidemill.plans.concurrent import run_together
 from tidemill.sources.datasets import SCHEMAS
 from tidemill.sources.formats import stream_parquet
 from tidemill.sources.tables import Layout, StoredTable, write_table
@@ -57,9 +59,15 @@ def expire_events(
     rollup_days: int = 180,
 ) -> None:
     """Remove old rows from the raw events and, much later, from their rollup states."""
-    for table, time, days in ((raw, "event_time", raw_days), (states, "event_date", rollup_days)):
+
+    def expire(table: StoredTable, time: str, days: int) -> None:
         version = table.version()
-        table.replace(expire_rows(table.read(version), time, days, as_of), version=version)
+        kept, expired = expire_rows(table.read(version), time, days, as_of)
+        if not expired.isEmpty():
+            table.replace(kept, version=version)
+
+    tables = (raw, "event_time", raw_days), (states, "event_date", rollup_days)
+    run_together(raw.spark, [partial(expire, *table) for table in tables])
 
 
 def archive_inactive_users(

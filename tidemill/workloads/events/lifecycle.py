@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from tidemill.functions.times import instant
 
 
-def expire_rows(df: DataFrame, time: str, days: int, as_of: datetime) -> DataFrame:
-    """Keep the rows that are less than ``days`` old. A date counts from its midnight."""
-    return df.where(F.col(time).cast("timestamp") > _days_before(as_of, days))
+def expire_rows(
+    df: DataFrame, time: str, days: int, as_of: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Split into the rows less than ``days`` old and the rest. A date counts from its midnight."""
+    moment, cutoff = F.col(time).cast("timestamp"), _days_before(as_of, days)
+    return df.where((moment > cutoff) | F.col(time).isNull()), df.where(moment <= cutoff)
 
 
 def user_activity(events: DataFrame, *more: Column) -> DataFrame:

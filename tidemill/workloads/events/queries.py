@@ -7,6 +7,7 @@ from tidemill.functions.numbers import exact_sum
 from tidemill.functions.times import instant
 from tidemill.operators.profiling import daily_volume_change, duplicate_keys
 from tidemill.operators.reports import stack
+from tidemill.plans.concurrent import run_together
 from tidemill.plans.workspace import work_folder
 from tidemill.sources.datasets import AS_OF, SECOND_LOAD_FROM, load, location
 from tidemill.sources.tables import StoredTable, write_table
@@ -91,8 +92,8 @@ def events_expire_old_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily figures that outlive an expiry run, and how many raw rows remain behind each."""
     events, folder = load(spark, data_dir, "user_events"), work_folder(spark, "expiry")
     raw, states = StoredTable(spark, f"{folder}/raw"), StoredTable(spark, f"{folder}/states")
-    jobs.load_by_month(events, raw)
-    states.append(rollup_state(events))
+    loads = [lambda: jobs.load_by_month(events, raw), lambda: states.append(rollup_state(events))]
+    run_together(spark, loads)
     jobs.expire_events(raw, states, AS_OF)
     kept = (
         raw.read()

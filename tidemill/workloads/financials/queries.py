@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.operators.ordered import block_of, with_row_number
 from tidemill.plans.workspace import work_folder
-from tidemill.sources.datasets import archived_lines, restore_files
+from tidemill.sources.datasets import archived_lines, restore_files, with_archived_line_numbers
 from tidemill.sources.tables import read_table
 from tidemill.workloads.financials import jobs
 from tidemill.workloads.financials.statements import named_figures, parse_statements, profit_bands
@@ -15,12 +14,7 @@ def financials_profit_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "financial-report")
     jobs.report_financials(spark, restore_files(spark, data_dir, "financials"), folder)
     growth = read_table(spark, f"{folder}/growth")
-
-    # The job counts the lines of the restored files, while the archive's numbers may have gaps.
-    lines = archived_lines(spark, data_dir, "financials").select("file_name", "line_no")
-    positions = with_row_number(lines, "position", ["line_no"], ["file_name"], block_of("line_no"))
-    by_position = growth.withColumnRenamed("line_no", "position")
-    return by_position.join(positions, ["file_name", "position"]).select(*growth.columns)
+    return with_archived_line_numbers(growth, archived_lines(spark, data_dir, "financials"))
 
 
 def financials_profit_bands(spark: SparkSession, data_dir: str) -> DataFrame:

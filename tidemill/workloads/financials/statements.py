@@ -7,7 +7,7 @@ from tidemill.functions.numbers import exact_add, rounded_mean
 from tidemill.functions.text import header_name, split_at
 from tidemill.operators.columns import cast_columns
 from tidemill.operators.joins import lookup_join
-from tidemill.operators.ordered import block_of, lag_delta, rank_by
+from tidemill.operators.ordered import lag_delta, rank_by
 from tidemill.operators.rows import filter_computed
 
 # The fields of a statement in their order, with their types.
@@ -72,7 +72,6 @@ def profit_growth_ranking(statements: DataFrame) -> DataFrame:
         "net_profit",
         order_by=["fiscal_year", "line_no"],
         partition_by=["file_name"],
-        slice_by=F.struct("fiscal_year", block_of("line_no")),
     ).withColumnsRenamed({"previous": "previous_profit", "change": "profit_change"})
     ranked = rank_by(years, "growth_rank", "profit_change", "line_no", partition_by=["file_name"])
     return ranked.withColumn("growth_rank", F.col("growth_rank").cast("int"))

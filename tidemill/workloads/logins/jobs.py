@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import floor_time
-from tidemill.operators.joins import semi_join
+from tidemill.operators.joins import within_range_of
+from tidemill.operators.rows import deduplicate
 from tidemill.plans.workspace import materialize
 from tidemill.sources.jdbc import Database
 from tidemill.sources.tables import Layout, StoredTable
@@ -54,20 +55,20 @@ def migrate_logins(
     """Relay an outbox and land its new messages in an analytic table, each source row once.
 
     The relay may repeat a message after a stop, so keys that the table holds already are skipped.
-    Messages without a key cannot be told apart and all land.
+    Messages without an id as their key cannot be told apart and all land.
     """
     relay_outbox(outbox, topic)
     logins = (
         decode_logins(topic.stream())
         .withColumn("event_time", floor_time(F.col("event_time")))
-        .select("msg_key", *_LOGIN_COLUMNS)
+        .select("source_id", *_LOGIN_COLUMNS)
     )
 
     def land(batch: DataFrame, label: str) -> None:
-        batch, has_key = materialize(batch), F.col("msg_key").isNotNull()
-        keyed = batch.where(has_key).dropDuplicates(["msg_key"])
-        landed = semi_join(warehouse.read().select("msg_key"), keyed, ["msg_key"])
-        new = keyed.join(landed, "msg_key", "left_anti")
+        batch, has_key = materialize(batch), F.col("source_id").isNotNull()
+        landed = within_range_of(warehouse.read(), batch, "source_id")
+        keyed = deduplicate(batch.where(has_key), ["source_id"], _LOGIN_COLUMNS)
+        new = keyed.join(landed, "source_id", "left_anti")
         warehouse.append(new.unionByName(batch.where(~has_key)), label)
 
     warehouse.create(logins.schema, Layout(sort_by=["event_time"]))

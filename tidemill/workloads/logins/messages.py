@@ -27,11 +27,11 @@ def flag_as_sent(outbox: DataFrame) -> DataFrame:
 
 
 def decode_logins(messages: DataFrame) -> DataFrame:
-    """One typed row per well-formed login message."""
+    """One typed row per well-formed message. ``source_id`` is the outbox row it came from."""
     return decode_json(messages, "payload", LOGIN_MESSAGE).select(
         "partition_id",
         "msg_offset",
-        "msg_key",
+        F.col("msg_key").try_cast("bigint").alias("source_id"),
         F.col("body.user").alias("username"),
         F.col("body.event").alias("event_type"),
         F.col("body.timestamp").alias("epoch_seconds"),

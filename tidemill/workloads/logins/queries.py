@@ -21,7 +21,7 @@ def login_outbox_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{folder}/topic").create()
     jobs.relay_outbox(outbox, topic)
     return decode_logins(topic.read()).select(
-        F.col("msg_key").cast("bigint").alias("login_id"), "username", "event_type", "epoch_seconds"
+        F.col("source_id").alias("login_id"), "username", "event_type", "epoch_seconds"
     )
 
 
@@ -45,7 +45,7 @@ def login_outbox_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     outbox.append(logins.where(~older))
     migrate()
     migrate()
-    return warehouse.read().drop("msg_key")
+    return warehouse.read().drop("source_id")
 
 
 def login_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def impute_from_peers(
     sales: DataFrame, target: str = "item", keys: Sequence[str] = ("category", "price_per_unit")
 ) -> DataFrame:
     """Fill ``target`` with its least value among the rows that have the same ``keys``."""
-    peers = drop_incomplete(sales.groupBy(*keys).agg(F.min(target).alias("_peer")), keys)
+    # Spark sorts all rows to take the least of a text, but finds distinct ones by hashing.
+    candidates = sales.select(*keys, target).distinct()
+    peers = drop_incomplete(candidates.groupBy(*keys).agg(F.min(target).alias("_peer")), keys)
     filled = F.coalesce(target, "_peer")
     return lookup_join(sales, peers, keys).withColumn(target, filled).drop("_peer")
 

@@ -1,11 +1,14 @@
 """Reports on cleaned sales. The ranked ones have the columns ``place``, ``label``, ``amount``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import exact_mean, exact_sum, rounded_mean
 from tidemill.operators.ordered import rank_by, with_row_number
 from tidemill.operators.reports import leading, stack
+from tidemill.plans.workspace import materialize
 
 
 def calendar_features(sales: DataFrame) -> DataFrame:
@@ -31,13 +34,22 @@ def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
     return leading(_figure_by(sales, "customer_id", exact_sum(F.col("total_spent"))), k)
 
 
-def average_ticket(sales: DataFrame, by: str) -> DataFrame:
-    """The mean total to two places for every value of a column, ordered before rounding."""
+def average_tickets(sales: DataFrame, by: Mapping[str, str]) -> DataFrame:
+    """The mean total to two places for every value of some columns, ordered before rounding.
+
+    ``by`` maps the name of each ``report`` to its column.
+    """
     total = F.col("total_spent")
-    tickets = _figure_by(sales, by, rounded_mean(total, 2), exact_mean(total).alias("unrounded"))
+    labelled = sales.unpivot(
+        "total_spent", [F.col(name).alias(report) for report, name in by.items()], "report", "label"
+    )
+    tickets = labelled.groupBy("report", "label").agg(
+        rounded_mean(total, 2).alias("amount"), exact_mean(total).alias("unrounded")
+    )
     # The labels are free text, so nothing bounds their number.
-    numbered = with_row_number(tickets, "place", [F.desc("unrounded"), F.asc_nulls_last("label")])
-    return numbered.select(F.col("place").cast("int"), "label", "amount")
+    order = [F.desc("unrounded"), F.asc_nulls_last("label")]
+    numbered = with_row_number(materialize(tickets), "place", order, ["report"])
+    return numbered.select("report", F.col("place").cast("int"), "label", "amount")
 
 
 def spend_by_weekday(dated_sales: DataFrame) -> DataFrame:
@@ -52,16 +64,15 @@ def spend_by_month(dated_sales: DataFrame) -> DataFrame:
 
 def sales_reports(dated_sales: DataFrame) -> DataFrame:
     """All six ranked reports, told apart by ``report``."""
+    tickets = {"ticket_by_payment": "payment_method", "ticket_by_location": "sale_location"}
     return stack(
         {
             "top_categories": top_categories(dated_sales),
             "top_customers": top_customers(dated_sales),
-            "ticket_by_payment": average_ticket(dated_sales, "payment_method"),
-            "ticket_by_location": average_ticket(dated_sales, "sale_location"),
             "spend_by_weekday": spend_by_weekday(dated_sales),
             "spend_by_month": spend_by_month(dated_sales),
         }
-    )
+    ).unionByName(average_tickets(dated_sales, tickets))
 
 
 def customer_lifetime_value(sales: DataFrame) -> DataFrame:
