@@ -4,6 +4,7 @@ Every name, address, password and corrupted line here is made up for the tests.
 """
 
 import json
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from math import inf, nan
 from pathlib import Path
@@ -277,7 +278,10 @@ def _file_lines() -> list[tuple]:
             *("Post_id,Post_Type,comments,likes", "1,Clip,0,1", " +2 ,Clip, 0,0,x", "2,,0,0"),
             *("2,Clip,1,0", "9223372036854775807,Clip,2,0", "3,Clip,1.0,1", "4,Clip,1", ""),
         ],
-        "incoming/a b+100%#[я].csv": ["", drop, 'a "b", 100.5 , c ', ",1e3", "t,100,A", "t,NaN,", "t"],
+        "incoming/a b+100%#[я].csv": [
+            *("", drop, 'a "b", 100.5 , c '),
+            *(",1e3", "t,100,A", "t,NaN,", "t"),
+        ],
         "incoming/drop_000000.csv": [drop],
         "incoming/blank.csv": ["", ""],
         "incoming/again.csv": [drop, "t,200,A", drop],
@@ -331,7 +335,6 @@ def _tables() -> dict[str, list[tuple]]:
         "events": [(1, text) for text in [*props, '{"a": {"k": 1}}', *_NOT_OBJECTS]],
         "file_lines": _file_lines(),
         "form_submissions": _form_submissions(),
-        "lineitem": [(2**40, 1, 0.1), (1, None, 1e-7), (1, 2, nan), (1, 2, None)],
         "orders": [(1, 1, 0.1, NOW), (2, 1, 0.2, NOW), (3, None, None, None)],
         "receipt_messages": _receipt_messages(),
         "retail_transactions": _retail_transactions(),
@@ -343,12 +346,15 @@ def _tables() -> dict[str, list[tuple]]:
     }
 
 
-def write_awkward_tables(spark: SparkSession, folder: Path, *, empty: bool = False) -> Path:
-    """Write every raw table as a folder of several files, with the rows above or with none."""
+def write_awkward_tables(
+    spark: SparkSession, folder: Path, names: Sequence[str] = (), *, empty: bool = False
+) -> Path:
+    """Write the named raw tables, or all, as folders of files, with the rows above or with none."""
     message = "partition_id bigint, msg_offset bigint, arrived_at timestamp, payload string"
     schemas = SCHEMAS | {"receipt_messages": message, "topic_messages": f"topic string, {message}"}
-    for name, rows in _tables().items():
+    tables = _tables()
+    for name in names or tables:
         schema = schemas[name].replace("timestamp", "timestamp_ntz")
-        df = from_rows(spark, [] if empty else rows, schema)
+        df = from_rows(spark, [] if empty else tables[name], schema)
         df.repartition(2).write.parquet(str(folder / f"{name}.parquet"))
     return folder

@@ -8,10 +8,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from tests.support import Feed, session_settings
-from tidemill.operators.joins import BROADCAST_LIMIT_SETTING
-from tidemill.operators.ordered import WINDOW_LIMIT_SETTING
-from tidemill.session import build_session
+from tests.support import AS_IF_LARGE, Feed
+from tidemill.session import build_session, session_settings
 from tidemill.sources.tables import StoredTable
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -35,6 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "3g",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.log.level": "ERROR",
@@ -48,13 +47,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Send even a few rows down the paths for large data: salted, sliced and in many tasks."""
-    forced = {
-        BROADCAST_LIMIT_SETTING: "-1",
-        WINDOW_LIMIT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, forced):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -71,6 +64,12 @@ def table(spark: SparkSession, tmp_path: Path) -> Callable[[str], StoredTable]:
     return lambda name: StoredTable(spark, str(tmp_path / name))
 
 
+@pytest.fixture
+def eager_compaction(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Compact tables after a few writes, as a long-running stream would after many."""
+    monkeypatch.setattr("tidemill.sources.tables.COMPACT_AFTER_COMMITS", 2)
+
+
 @pytest.fixture
 def feed(spark: SparkSession, tmp_path: Path) -> Feed:
     return Feed(spark, tmp_path / "topic")

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import rows, session_settings
+from tests.support import rows
+from tidemill.session import session_settings
 from tidemill.sources.formats import from_rows
 from tidemill.sources.lines import number_lines, read_arrivals, read_lines, watch_directory
 from tidemill.sources.named_files import list_files, move_files, write_files
@@ -28,6 +29,23 @@ def test_lines_keep_their_numbers_across_splits_and_batches(spark, tmp_path):
         assert rows(number_lines(read_lines(spark, folder))) == lines
 
 
+def test_lines_keep_their_numbers_when_the_cluster_changes_size(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("".join(f"{number}\n" for number in range(1, 501)))
+    # The size of a split follows from this setting, which defaults to the number of cores.
+    cores = "spark.sql.files.minPartitionNum"
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1", cores: "7"}):
+        numbered = number_lines(read_lines(spark, str(tmp_path)))
+        spark.conf.set(cores, "4")
+        assert rows(numbered) == [("a.txt", number, str(number)) for number in range(1, 501)]
+
+
+def test_a_long_file_is_put_together_from_pieces_in_order(spark, tmp_path):
+    lines = [("long", number * 20_000, str(number)) for number in range(-20, 60)]
+    assert write_files(from_rows(spark, lines[::-1], LINES), str(tmp_path)) == 1
+    assert (tmp_path / "long").read_text().split() == [text for _, _, text in lines]
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["long"]
+
+
 def test_a_name_like_a_pattern_does_not_repeat_the_other_arrivals(spark, tmp_path, checkpoint):
     watched, seen = tmp_path / "in", []
     watched.mkdir()

@@ -25,7 +25,8 @@ def test_csv_loses_nothing(spark, tmp_path_factory, cells):
 def test_csv_is_read_as_text_unless_types_are_inferred(spark, tmp_path):
     (tmp_path / "in.csv").write_text("a;b\r\n1;2.5\r\n;3\r\n")
     assert rows(formats.read_csv(spark, str(tmp_path), sep=";")) == [("1", "2.5"), (None, "3")]
-    assert rows(formats.read_csv(spark, str(tmp_path), sep=";", infer=True)) == [(1, 2.5), (None, 3)]
+    inferred = formats.read_csv(spark, str(tmp_path), sep=";", infer=True)
+    assert rows(inferred) == [(1, 2.5), (None, 3)]
 
 
 @pytest.mark.parametrize("name", ["avro", "json", "parquet"])

@@ -16,6 +16,15 @@ def test_addresses(spark):
         topics.open_topic(spark, "kafka://a.example:9092")
 
 
+def test_addresses_can_bound_the_size_of_a_batch(spark):
+    kafka = topics.open_topic(spark, "kafka://a.example:9092/sales?maxOffsetsPerTrigger=500")
+    assert (kafka.name, kafka.options) == ("sales", {"maxOffsetsPerTrigger": "500"})
+    folder = topics.open_topic(spark, "/log#sales?maxFilesPerTrigger=3")
+    assert folder == topics.FolderTopic(spark, "/log", "sales", files_per_batch=3)
+    with pytest.raises(ValueError, match="maxOffsetsPerTrigger"):
+        topics.open_topic(spark, "/log?maxOffsetsPerTrigger=500")
+
+
 def test_kafka_records_become_messages(spark):
     records = from_rows(
         spark,

@@ -2,8 +2,7 @@
 
 import json
 import os
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -14,12 +13,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.operators.joins import BROADCAST_LIMIT_SETTING
+from tidemill.operators.ordered import WINDOW_LIMIT_SETTING
 from tidemill.sources.folders import MarkerFolder
 from tidemill.sources.formats import from_rows
 from tidemill.sources.topics import FolderTopic
 
 NOW = datetime(2025, 6, 17, 12)
 
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    WINDOW_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def ordered_rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, with times in UTC whatever the machine's zone is."""
@@ -29,7 +37,11 @@ def ordered_rows(df: DataFrame, *columns: str) -> list[tuple]:
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls last."""
-    return sorted(ordered_rows(df, *columns), key=lambda row: [(v is None, v) for v in row])
+    return sorted(ordered_rows(df, *columns), key=nulls_last)
+
+
+def nulls_last(row: tuple) -> list[tuple]:
+    return [(value is None, value) for value in row]
 
 
 def without_zone(value: object) -> object:
@@ -45,19 +57,22 @@ def evaluate(
     return {value: result for value, (result,) in zip(inputs, results, strict=True)}
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def text_files(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write each list of lines as a file of the folder, and return the folder's path."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def deliver(batch: pa.Table, folder: Path) -> None:
+    """Add a Parquet file to a folder that is read as a stream."""
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir()))
+    path = folder / f"{number}.parquet"
+    pq.write_table(batch, path)
+    # A file stream goes by modification time, which must not tie.
+    os.utime(path, (NOW.timestamp() + number,) * 2)
 
 
 class Feed:
@@ -78,11 +93,7 @@ class Feed:
             "arrived_at": [at] * len(texts),
             "payload": pa.array(texts, pa.string()),
         }
-        number = len(list(self._folder.iterdir()))
-        path = self._folder / f"{number}.parquet"
-        pq.write_table(pa.table(messages), path)
-        # A file stream goes by modification time, which must not tie.
-        os.utime(path, (NOW.timestamp() + number,) * 2)
+        deliver(pa.table(messages), self._folder)
 
 
 class _Stopped(Exception):

@@ -42,6 +42,12 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return queries[name](spark, data_dir)
 
 
+def list_queries() -> None:
+    """Print the name and the purpose of every named query."""
+    for name, function in sorted(catalog.queries().items()):
+        print(f"{name:34}{_summary(function)}")
+
+
 def read(table: DataFrame) -> DataFrame:
     """Show a table or, with --save, copy plain Parquet files into a stored table."""
     return table
@@ -50,10 +56,11 @@ def read(table: DataFrame) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Spark's own settings come from ``spark-submit``."""
     options = build_parser().parse_args(arguments)
-    spark = build_session(f"tidemill {options.command}")
+    parameters = inspect.signature(options.job).parameters
+    spark = build_session(f"tidemill {options.command}") if parameters else None
     values = {
         name: _open(spark, _type_of(parameter), getattr(options, name, None))
-        for name, parameter in inspect.signature(options.job).parameters.items()
+        for name, parameter in parameters.items()
     }
     result = options.job(**values)
     if result is None:
@@ -71,10 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with a command for each job."""
     parser = argparse.ArgumentParser(prog="tidemill", description="Run a job or a named query.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, job in {"query": query, "read": read, **catalog.jobs()}.items():
-        description = inspect.getdoc(job)
+    for job in (query, list_queries, read, *catalog.jobs().values()):
         command = commands.add_parser(
-            name.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job)
         )
         command.set_defaults(job=job)
         signature = inspect.signature(job)
@@ -86,6 +92,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, required = _type_of(parameter), parameter.default is parameter.empty
     settings = {"required": True} if required else {"default": parameter.default}

@@ -4,8 +4,8 @@ A Spark window sorts each group in a single task. These operators cut every grou
 slices, run the window within each slice, and carry one summary row per slice across the cuts.
 
 ``slice_by`` is an expression that never falls along the order and leaves few rows per value, such
-as the minute of a time or a block of offsets. Without it the groups are counted first. If all are
-small, a plain window does the work. Otherwise the rows are partitioned by range and materialised,
+as a block of offsets. Without it the groups are counted first. If all are small, a plain window
+does the work. Otherwise the rows are sorted and materialised, and their positions give the slices,
 which balances any distribution.
 """
 
@@ -30,7 +30,7 @@ _AGGREGATES = {
 }
 
 
-def block_of(position: str) -> Column:
+def block_of(position: Column | str) -> Column:
     """A ``slice_by`` for a unique whole-number column: blocks of 8,192 consecutive values."""
     return F.shiftright(position, 13)
 
@@ -166,8 +166,8 @@ def _sliced(
 ) -> DataFrame:
     """Add ``_slice``: group and slice as one struct, which joins even when a key is null."""
     if slice_by is None:
-        by_range = df.repartitionByRange(*partition_by, *order_by)
-        return materialize(_sliced(by_range, order_by, partition_by, F.spark_partition_id()))
+        in_order, position = df.orderBy(*partition_by, *order_by), F.monotonically_increasing_id()
+        return materialize(_sliced(in_order, order_by, partition_by, block_of(position)))
     return df.withColumn("_slice", F.struct(*partition_by, slice_by.alias("_position")))
 
 

@@ -36,7 +36,6 @@ SCHEMAS = {
         "submission_id bigint, received_at timestamp, full_name string, birth_date string,"
         " balance string, email string, country string"
     ),
-    "lineitem": "l_orderkey bigint, l_linenumber int, l_quantity double",
     "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp",
     "retail_transactions": (
         "transaction_id string, customer_id string, category string, item string,"

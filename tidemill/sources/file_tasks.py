@@ -4,8 +4,9 @@ This module imports nothing from the library, because it travels to the executor
 """
 
 import posixpath
+import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,23 +17,34 @@ from pyarrow import fs
 Batches = Iterator[pa.RecordBatch]
 
 _DRAFTS = "_drafts"
+_COPY_BUFFER_BYTES = 2**22
 
 
-def write_files(folder_uri: str, batches: Batches) -> Batches:
-    """Write sorted ``(file_name, line_text)`` batches, holding one batch in memory at a time."""
+def write_pieces(folder_uri: str, batches: Batches) -> Batches:
+    """Write each piece of sorted ``(piece, line_text)`` batches to a draft, and name the drafts."""
     files, folder = _open(folder_uri)
-    written = 0
-    for name, pieces in groupby(_file_pieces(batches), key=itemgetter(0)):
-        draft, target = f"{folder}/{_DRAFTS}/{uuid.uuid4().hex}", _inside(folder, name)
-        for path in (draft, target):
-            files.create_dir(posixpath.dirname(path))
-        if _exists(files, target):
-            continue
-        with files.open_output_stream(draft, compression=None) as stream:
-            for _, text in pieces:
+    files.create_dir(f"{folder}/{_DRAFTS}")
+    drafts = {}
+    for piece, texts in groupby(_texts_by_piece(batches), key=itemgetter(0)):
+        drafts[piece] = _new_draft(folder)
+        with files.open_output_stream(drafts[piece]) as stream:
+            for _, text in texts:
                 stream.write(text)
-        files.move(draft, target)
-        written += 1
+    if drafts:
+        yield pa.record_batch({"piece": list(drafts), "draft": list(drafts.values())})
+
+
+def join_pieces(folder_uri: str, batches: Batches) -> Batches:
+    """Turn the drafts of sorted ``(file_name, draft)`` batches into the files of those names."""
+    files, folder = _open(folder_uri)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    written = 0
+    for name, pieces in groupby(rows, key=itemgetter("file_name")):
+        target = _inside(folder, name)
+        if not _exists(files, target):
+            files.create_dir(posixpath.dirname(target))
+            _publish(files, folder, [piece["draft"] for piece in pieces], target)
+            written += 1
     yield _count(written)
 
 
@@ -65,19 +77,38 @@ def list_files(batches: Batches) -> Batches:
             )
 
 
-def _file_pieces(batches: Batches) -> Iterator[tuple[str, bytes]]:
+def _texts_by_piece(batches: Batches) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
-        runs, start = pc.run_end_encode(batch["file_name"]), 0
-        for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+        runs, start = pc.run_end_encode(batch["piece"]), 0
+        for piece, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
             lines = batch["line_text"][start:end].to_numpy(zero_copy_only=False)
-            yield name, ("\n".join(lines) + "\n").encode()
+            yield piece, ("\n".join(lines) + "\n").encode()
             start = end
 
 
+def _publish(files: fs.FileSystem, folder: str, drafts: Sequence[str], target: str) -> None:
+    if len(drafts) == 1:
+        files.move(drafts[0], target)
+        return
+    whole = _new_draft(folder)
+    with files.open_output_stream(whole) as stream:
+        for draft in drafts:
+            with files.open_input_stream(draft) as piece:
+                shutil.copyfileobj(piece, stream, _COPY_BUFFER_BYTES)
+    files.move(whole, target)
+    # These are this run's own drafts. A retried task needs them until the file is in place.
+    for draft in drafts:
+        files.delete_file(draft)
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def _new_draft(folder: str) -> str:
+    return f"{folder}/{_DRAFTS}/{uuid.uuid4().hex}"
+
+
 def _inside(folder: str, name: str) -> str:
     if {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"{name!r} is not a file name inside {folder}")

@@ -13,14 +13,18 @@ class MarkerFolder:
         self._spark = spark
         self._path = path
         self._files = _file_system(spark, path)
+        self._known: list[str] = []
 
     def names(self) -> list[str]:
         """The names of the markers; none if the folder does not exist yet."""
         folder = _hadoop_path(self._spark, self._path)
-        if not self._files.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(folder))
-        return [name for name in names if not name.startswith(".")]
+        listing = self._files.listStatus(folder) if self._files.exists(folder) else []
+        # A stream adds a marker per batch, and fetching every name from the JVM is slow. Markers
+        # are only ever added, so their number tells whether any are new.
+        if len(listing) != len(self._known):
+            names = (status.getPath().getName() for status in listing)
+            self._known = [name for name in names if not name.startswith(".")]
+        return list(self._known)
 
     def read(self, name: str) -> str:
         """The text of a marker."""
@@ -40,6 +44,7 @@ class MarkerFolder:
             stream.close()
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not create {self._path}/{name}")
+        self._known.append(name)
 
     def _child(self, name: str) -> JavaObject:
         return _hadoop_path(self._spark, f"{self._path}/{name}")

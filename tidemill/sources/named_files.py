@@ -18,6 +18,9 @@ from tidemill.sources.folders import absolute_uri, ensure_exists
 # Executors then need Arrow, but not this library.
 cloudpickle.register_pickle_by_value(file_tasks)
 
+# One task sorts at most 2 ** 14 consecutive lines of a file at a time.
+_PIECE_BITS = 14
+
 # Checksums and markers that Hadoop-compatible storage keeps beside the files.
 _STORAGE_FILES = r"\..*\.crc|_SUCCESS|.*_\$folder\$"
 
@@ -25,13 +28,27 @@ _STORAGE_FILES = r"\..*\.crc|_SUCCESS|.*_\$folder\$"
 def write_files(lines: DataFrame, folder: str) -> int:
     """Write each ``file_name`` with its ``line_text`` in ``line_no`` order; return how many.
 
-    A file appears whole or not at all, and names that exist already are left alone. One task
-    streams out each file, so give a very large output several names, such as ``name/part-1``.
+    A file appears whole or not at all, and names that exist already are left alone. A long file is
+    sorted and written in pieces by many tasks, but one task then copies their bytes together. So
+    give a very large output several names, such as ``name/part-1``.
     """
     ensure_exists(lines.sparkSession, folder)
-    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    write = partial(file_tasks.write_files, absolute_uri(lines.sparkSession, folder))
-    return _total(in_order.select("file_name", "line_text").mapInArrow(write, "files bigint"))
+    uri = absolute_uri(lines.sparkSession, folder)
+    piece = F.concat_ws("/", F.shiftright("line_no", _PIECE_BITS), "file_name")
+    drafts = (
+        lines.select(piece.alias("piece"), "line_no", "line_text")
+        .repartition("piece")
+        .sortWithinPartitions("piece", "line_no")
+        .drop("line_no")
+        .mapInArrow(partial(file_tasks.write_pieces, uri), "piece string, draft string")
+    )
+    position, name = (F.split("piece", "/", 2)[at] for at in range(2))
+    in_order = (
+        drafts.withColumn("file_name", name)
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", position.cast("bigint"))
+    )
+    return _total(in_order.mapInArrow(partial(file_tasks.join_pieces, uri), "files bigint"))
 
 
 def move_files(names: DataFrame, source: str, target: str) -> int:

@@ -98,9 +98,9 @@ class StoredTable:
         done = [commit.version for commit in self._commits() if commit.label == label]
         return self.read(done[0] - 1 if done else None)
 
-    def read_labelled(self, label: str) -> DataFrame:
-        """The rows that were written under this label."""
-        return self._scan([commit for commit in self._commits() if commit.label == label])
+    def read_labelled(self, *labels: str) -> DataFrame:
+        """The rows that were written under these labels."""
+        return self._scan([commit for commit in self._commits() if commit.label in labels])
 
     def create(self, schema: formats.Schema, layout: Layout | None = None) -> None:
         """Make an empty table, unless the table exists."""

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,14 +98,23 @@ class KafkaTopic(Topic):
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """Open ``kafka://host:port/name``, ``path`` or ``path#name``."""
+    """Open ``kafka://host:port/name``, ``path`` or ``path#name``.
+
+    Options follow as ``?name=value&...``. Kafka takes those of its connector, such as
+    ``maxOffsetsPerTrigger``, and a folder takes ``maxFilesPerTrigger``.
+    """
+    address, _, query = address.partition("?")
+    options = dict(parse_qsl(query, strict_parsing=True))
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
         if not (servers and name):
             raise ValueError(f"expected kafka://host:port/name, not {address!r}")
-        return KafkaTopic(spark, servers, name)
+        return KafkaTopic(spark, servers, name, options)
+    files_per_batch = int(options.pop("maxFilesPerTrigger", 0))
+    if options:
+        raise ValueError(f"a folder of messages has no option {', '.join(options)}")
     path, _, name = address.partition("#")
-    return FolderTopic(spark, path, name or None)
+    return FolderTopic(spark, path, name or None, files_per_batch or None)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

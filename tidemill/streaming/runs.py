@@ -45,8 +45,16 @@ def append_stream(
     stream: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
 ) -> None:
     """Append a stream's rows to a table, which is created if it is absent."""
+
+    def append(batch: DataFrame, label: str) -> None:
+        if label in table.labels():
+            # The rows are stored, but a stream with state moves on only if its batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, label)
+
     table.create(stream.schema)
-    run_batches(stream, table.append, checkpoint, every)
+    run_batches(stream, append, checkpoint, every)
 
 
 def fan_out_batches(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.plans.workspace import materialize
+from tidemill.session import session_settings
 from tidemill.sources.folders import ensure_exists
 from tidemill.sources.formats import read_csv
 from tidemill.sources.lines import number_lines, read_arrivals, watch_directory
@@ -14,6 +15,9 @@ from tidemill.sources.tables import StoredTable, write_table
 from tidemill.streaming.runs import run_batches
 from tidemill.workloads.drops import screening
 
+# Unless this is lowered, Spark starts a task for each file of a batch only to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def filter_file_drops(
     spark: SparkSession,
@@ -46,7 +50,8 @@ def filter_file_drops(
     ensure_exists(spark, watched_dir)
     log.create(screening.VERDICT_SCHEMA)
     drops = watch_directory(spark, watched_dir).where(screening.is_drop(F.col("file_name")))
-    run_batches(drops, process, checkpoint, every)
+    with session_settings(spark, {_LISTING_TASKS: spark.conf.get("spark.sql.shuffle.partitions")}):
+        run_batches(drops, process, checkpoint, every)
 
 
 def report_file_drops(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.plans.workspace import work_folder
-from tidemill.sources.datasets import load, restore_files
-from tidemill.sources.formats import read_csv, write_csv
+from tidemill.sources.datasets import restore_files
+from tidemill.sources.formats import read_csv
 from tidemill.sources.lines import source_file, source_folder
 from tidemill.workloads.drops import jobs
 from tidemill.workloads.drops.screening import OUTPUT_PREFIX
@@ -31,15 +31,6 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.take_inventory(spark, restore_files(spark, data_dir, "incoming"), expected)
 
 
-def csv_inferred_column_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line items read back from CSV with inferred types, with the sum of two columns."""
-    path = work_folder(spark, "untyped-csv")
-    write_csv(load(spark, data_dir, "lineitem").toDF("id", "a", "b"), path)
-    types = {"id": "bigint", "a": "int", "b": "double", "total": "double"}
-    summed = jobs.sum_csv_columns(spark, path)
-    return summed.select(*(F.col(name).cast(data_type) for name, data_type in types.items()))
-
-
 def _process_drops(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     """Drop the files and process them; return the watched, output and archive folders."""
     root = work_folder(spark, "drops")

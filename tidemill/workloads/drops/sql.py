@@ -42,7 +42,3 @@ FROM (
         true AS expected
 ) USING (file_name)
 """
-
-CSV_INFERRED_COLUMN_SUM = """
-SELECT l_orderkey AS id, l_linenumber AS a, l_quantity AS b, a + b AS total FROM lineitem
-"""

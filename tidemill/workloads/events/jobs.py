@@ -6,27 +6,33 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tidemill.functions.times import as_utc, year_month
-from tidemill.operators.joins import anti_join, semi_join
+from tidemill.operators.joins import anti_join, lookup_join
 from tidemill.plans.concurrent import run_together
+from tidemill.plans.workspace import materialize
 from tidemill.sources.datasets import SCHEMAS
 from tidemill.sources.formats import stream_parquet
-from tidemill.sources.tables import Layout, StoredTable, write_table
+from tidemill.sources.tables import Layout, StoredTable
 from tidemill.streaming.runs import run_batches
 from tidemill.workloads.events.lifecycle import archive_report, expire_rows, inactive_users
 from tidemill.workloads.events.rollup import merge_states, rollup_state
 
 
 def load_by_month(
-    rows: DataFrame, table: StoredTable, time_column: str = "event_time", replace: bool = False
+    rows: DataFrame,
+    table: StoredTable,
+    time_column: str = "event_time",
+    replace: bool = False,
+    run_id: str | None = None,
 ) -> None:
     """Append to or replace a table that is partitioned by month and sorted by time and user.
 
-    The partition column is named after the time column: event_time gives event_month.
+    The partition column is named after the time column: event_time gives event_month. A load that
+    is repeated under the same run_id does nothing.
     """
     month = f"{time_column.removesuffix('_time')}_month"
     layout = Layout(partition_by=[month], sort_by=[time_column, "user_id"])
     write = table.replace if replace else table.append
-    write(rows.withColumn(month, year_month(rows[time_column])), layout=layout)
+    write(rows.withColumn(month, year_month(rows[time_column])), run_id, layout=layout)
 
 
 def maintain_rollup(
@@ -81,27 +87,39 @@ def archive_inactive_users(
     """Move all events of long-registered, idle users to an archive and write a dated JSON report.
 
     The archive is written first, and only what it then holds is removed. A move that was
-    interrupted is completed by the next run, whatever that run's own arguments are.
+    interrupted is completed by the next run, whatever that run's own arguments are. A day's report
+    lists the users of all its runs, and is written even if there are none.
     """
-    day = as_utc(as_of).date()
-    if day in _complete_moves(events, archive, report_dir):
-        return
-    version = events.version()
-    current = events.read(version)
-    idle = inactive_users(current, as_of, registered_days, idle_days)
-    archive.append(semi_join(current, idle, ["user_id"]), f"move_{day}_{version}")
     _complete_moves(events, archive, report_dir)
-
-
-def _complete_moves(events: StoredTable, archive: StoredTable, report_dir: str) -> list[date]:
-    """Report and remove whatever is archived but not yet removed; return the days concerned."""
-    done, days = set(events.labels()), []
-    for label in archive.labels():
-        if label.startswith("move_") and label not in done:
-            _, day, version = label.split("_")
-            days.append(date.fromisoformat(day))
-            users = archive.read_labelled(label).select("user_id").distinct()
-            write_table(archive_report(users, days[-1]), f"{report_dir}/{day}", Layout("json"))
-            remaining = anti_join(events.read(int(version)), users, ["user_id"])
-            events.replace(remaining, label, version=int(version))
-    return days
+    day, version = as_utc(as_of).date(), events.version()
+    current = events.read(version)
+    archive.create(current.schema)
+    idle = materialize(inactive_users(current, as_of, registered_days, idle_days).select("user_id"))
+    if not idle.isEmpty():
+        leaving = lookup_join(current, idle, ["user_id"], "left_semi")
+        archive.append(leaving, f"move_{day}_{version}")
+        _complete_moves(events, archive, report_dir)
+    elif not _moves(archive, day):
+        _write_report(idle, day, report_dir, "nobody")
+
+
+def _moves(archive: StoredTable, day: date | None = None) -> list[str]:
+    """The labels of the archive's moves; each names its day and the version that it took from."""
+    return [label for label in archive.labels() if label.startswith(f"move_{day or ''}")]
+
+
+def _complete_moves(events: StoredTable, archive: StoredTable, report_dir: str) -> None:
+    """Report and remove whatever is archived but not yet removed."""
+    done = set(events.labels())
+    for label in (label for label in _moves(archive) if label not in done):
+        _, day, version = label.split("_")
+        day, version = date.fromisoformat(day), int(version)
+        users_of_day = archive.read_labelled(*_moves(archive, day)).select("user_id").distinct()
+        _write_report(users_of_day, day, report_dir, label)
+        remaining = anti_join(events.read(version), archive.read_labelled(label), ["user_id"])
+        events.replace(remaining, label, version=version)
+
+
+def _write_report(users: DataFrame, day: date, report_dir: str, label: str) -> None:
+    report = StoredTable(users.sparkSession, f"{report_dir}/{day}")
+    report.replace(archive_report(users, day), label, layout=Layout("json"))

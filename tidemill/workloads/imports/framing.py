@@ -12,6 +12,7 @@ from tidemill.operators.ordered import block_of, with_running
 from tidemill.sources.formats import from_rows
 
 END_MARKER = "import_end"
+SALE_COLUMNS = ("sale_id", "product", "amount", "region")
 
 # The fields of a sales record, then those of a marker.
 IMPORT_MESSAGE = """struct<
@@ -60,7 +61,7 @@ def frame_imports(entries: DataFrame) -> DataFrame:
 def completed_sales(framed: DataFrame) -> DataFrame:
     """The records whose marker has arrived."""
     return framed.where(~F.col("is_marker") & F.col("marker_offset").isNotNull()).select(
-        "partition_id", "msg_offset", "marker_offset", "sale_id", "product", "amount", "region"
+        "partition_id", "msg_offset", "marker_offset", *SALE_COLUMNS
     )
 
 

@@ -12,6 +12,7 @@ from tidemill.sources.tables import StoredTable
 from tidemill.sources.topics import Topic
 from tidemill.streaming.runs import run_batches
 from tidemill.workloads.imports.framing import (
+    SALE_COLUMNS,
     completed_sales,
     decode_imports,
     frame_imports,
@@ -55,7 +56,9 @@ def load_marked_imports(
 
 def rebuild_ledger(topic: Topic, ledger: StoredTable, as_of: datetime) -> None:
     """Write the ledger of imports afresh from all messages that the topic still holds."""
-    ledger.replace(ledger_entries(frame_imports(decode_imports(topic.read())), as_of))
+    # Framing reads its input twice, and the ledger needs no more of a record than its position.
+    entries = materialize(decode_imports(topic.read()).drop(*SALE_COLUMNS))
+    ledger.replace(ledger_entries(frame_imports(entries), as_of))
 
 
 def check_freshness(

@@ -1,13 +1,10 @@
 """Named queries over the login outbox and the archived login topic."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import instant
 from tidemill.plans.workspace import work_folder
-from tidemill.sources.datasets import SECOND_LOAD_FROM, archived_topic, load
+from tidemill.sources.datasets import archived_topic, load
 from tidemill.sources.tables import StoredTable
 from tidemill.sources.topics import FolderTopic
 from tidemill.workloads.logins import jobs
@@ -33,21 +30,6 @@ def login_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def login_outbox_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analytic table after three migrations: of the older logins, of the rest, and of none."""
-    logins, folder = load(spark, data_dir, "user_logins"), work_folder(spark, "migration")
-    older = (F.col("event_time") < instant(SECOND_LOAD_FROM)).eqNullSafe(True)
-    outbox = StoredTable(spark, f"{folder}/outbox", initial=logins.where(older))
-    topic = FolderTopic(spark, f"{folder}/topic").create()
-    warehouse = StoredTable(spark, f"{folder}/warehouse")
-    migrate = partial(jobs.migrate_logins, outbox, topic, warehouse, f"{folder}/checkpoint")
-    migrate()
-    outbox.append(logins.where(~older))
-    migrate()
-    migrate()
-    return warehouse.read().drop("source_id")
-
-
 def login_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest login and number of logins, newest first."""
     return last_activity(load(spark, data_dir, "user_logins"))

@@ -14,11 +14,6 @@ SELECT partition_id, msg_offset, j->>'user' AS username, j->>'event' AS event_ty
 FROM {topic_objects("logins")}
 """
 
-LOGIN_OUTBOX_TO_WAREHOUSE = """
-SELECT username, event_type, date_trunc('second', event_time) AS event_time
-FROM user_logins WHERE NOT sent_to_topic
-"""
-
 LOGIN_LAST_ACTIVITY = """
 SELECT username, max(event_time) AS last_login, count(*) AS total_logins
 FROM user_logins WHERE event_type = 'login' GROUP BY ALL

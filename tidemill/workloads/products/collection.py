@@ -43,6 +43,11 @@ def flatten_products(products: DataFrame) -> DataFrame:
     return products.select(*(each for name in products.columns for each in flat.get(name, [name])))
 
 
+def price_list(products: DataFrame) -> DataFrame:
+    """The name and the price of every product, available or not."""
+    return products.select(F.col("name").alias("product_name"), "price")
+
+
 def top_rated_products(
     products: DataFrame, product_type: str = "wine", min_rating: float = 4.5
 ) -> DataFrame:

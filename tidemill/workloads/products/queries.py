@@ -18,6 +18,11 @@ def product_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_products(products.read())
 
 
+def products_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name and the price of every product."""
+    return collection.price_list(_products(spark, data_dir))
+
+
 def products_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wines that the sommelier rates above 4.5."""
     wines = flatten_products(collection.top_rated_products(_products(spark, data_dir)))

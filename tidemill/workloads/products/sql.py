@@ -34,6 +34,8 @@ SELECT * REPLACE (
 FROM products QUALIFY available IS NOT false
 """
 
+PRODUCTS_PRICE_LIST = f"{_PRODUCTS} SELECT product_name, price FROM products"
+
 PRODUCTS_TOP_RATED = f"""
 {_PRODUCTS}
 SELECT file_name, doc_no, product_name, sommelier_rating, price, country

@@ -44,9 +44,14 @@ def take_in_submissions(
     checkpoint: str,
     countries: Sequence[str] = COUNTRIES,
     every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
-    """Store the first valid submission of every email as Parquet files arrive in a folder."""
-    submissions = stream_parquet(store.spark, source, SCHEMAS["form_submissions"])
+    """Store the first valid submission of every email as Parquet files arrive in a folder.
+
+    Within a batch the earliest submission wins, and between batches the earlier batch. So limit
+    files_per_batch only if the files were written in the order of their submissions.
+    """
+    submissions = stream_parquet(store.spark, source, SCHEMAS["form_submissions"], files_per_batch)
     checked = check_submissions(submissions, countries)
 
     def admit(batch: DataFrame, label: str) -> None:

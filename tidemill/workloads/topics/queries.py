@@ -1,7 +1,5 @@
 """Named queries over all archived topics."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,28 +8,8 @@ from tidemill.plans.workspace import work_folder
 from tidemill.sources.datasets import SCHEMAS, SECOND_LOAD_FROM, archived_topic, location
 from tidemill.sources.formats import stream_parquet
 from tidemill.sources.tables import StoredTable
-from tidemill.sources.topics import FolderTopic
 from tidemill.streaming.runs import append_stream
 from tidemill.workloads.topics import jobs
-from tidemill.workloads.topics.offsets import segments_between
-
-_SUBSCRIBED_AT = datetime(2025, 6, 5)
-
-
-def topic_consume_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a consumer gets on each run while the archive is played back into a growing topic.
-
-    It subscribes after the first segment, runs after each of the other two, and runs once more.
-    """
-    folder = work_folder(spark, "consumer")
-    topic, sink = FolderTopic(spark, f"{folder}/topic"), StoredTable(spark, f"{folder}/delivered")
-    archive = archived_topic(spark, data_dir).read()
-    segments = segments_between(archive, [_SUBSCRIBED_AT, SECOND_LOAD_FROM])
-    for run_no in range(len(segments) + 1):
-        if run_no < len(segments):
-            topic.publish(segments[run_no])
-        jobs.consume_new_messages(topic, sink, f"{folder}/positions", "archive-reader", run_no)
-    return sink.read()
 
 
 def topic_replay_from_start(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,5 @@
 """What the topic queries return, stated independently in DuckDB's SQL."""
 
-TOPIC_CONSUME_RESUMABLE = """
-SELECT if(latest_so_far < TIMESTAMP '2025-06-10', 1, 2) AS run_no, topic, partition_id, msg_offset,
-    payload
-FROM (
-    SELECT *, max(arrived_at) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset)
-        AS latest_so_far
-    FROM topic_messages
-) WHERE latest_so_far >= TIMESTAMP '2025-06-05'
-"""
-
 TOPIC_REPLAY_FROM_START = """
 SELECT run_no, topic, partition_id, count(*) AS messages, min(msg_offset) AS first_offset,
     max(msg_offset) AS last_offset, coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes

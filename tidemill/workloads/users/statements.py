@@ -9,7 +9,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import floor_time, instant
+from tidemill.functions.times import instant
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.ordered import with_previous, with_row_number
 
@@ -30,41 +30,31 @@ def apply_statements(users: DataFrame, statements: DataFrame) -> DataFrame:
 def audit_trail(users: DataFrame, statements: DataFrame) -> DataFrame:
     """One row per update and field whose value it really changed. Null differs from any text."""
     updates = _updates(statements)
-    stored = users.join(updates.select("user_id").distinct(), "user_id").select(
-        "user_id", F.struct(*AUDITED_FIELDS).alias("stored")
-    )
-    fields = [
-        F.struct(
-            F.lit(label).alias("field_changed"),
-            _assigns(name).alias("is_assigned"),
-            # The struct tells an assigned null from no assignment.
-            F.struct(F.col(name).alias("value")).alias("assigned"),
-            F.struct(F.col("stored")[name].alias("value")).alias("at_first"),
-        )
-        for name, label in AUDITED_FIELDS.items()
-    ]
-    assignments = (
-        lookup_join(updates, stored, ["user_id"], "inner")
-        .select("write_id", "user_id", "written_at", "written_by", F.inline(F.array(*fields)))
-        .where("is_assigned")
-    )
     history = with_previous(
-        assignments,
+        _assignments(updates),
         "previous",
         "assigned",
         order_by=_STATEMENT_ORDER,
         partition_by=["user_id", "field_changed"],
-        slice_by=floor_time(F.col("written_at"), 60),
     )
-    return history.select(
-        "write_id",
-        "user_id",
-        F.col("written_at").alias("changed_at"),
-        F.col("written_by").alias("changed_by"),
-        "field_changed",
-        F.coalesce("previous", "at_first")["value"].alias("old_value"),
-        F.col("assigned.value").alias("new_value"),
-    ).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    stored = users.join(updates.select("user_id").distinct(), "user_id")
+    field = F.col("field_changed")
+    at_first = F.coalesce(
+        *(F.when(field == label, F.col(name)) for name, label in AUDITED_FIELDS.items())
+    )
+    return (
+        lookup_join(history, stored.select("user_id", *AUDITED_FIELDS), ["user_id"], "inner")
+        .select(
+            "write_id",
+            "user_id",
+            F.col("written_at").alias("changed_at"),
+            F.col("written_by").alias("changed_by"),
+            "field_changed",
+            F.nvl2("previous", "previous.value", at_first).alias("old_value"),
+            F.col("assigned.value").alias("new_value"),
+        )
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
 
 
 def changes_on(audit: DataFrame, day: date) -> DataFrame:
@@ -83,6 +73,20 @@ def _assigns(name: str) -> Column:
     return F.array_contains("set_columns", name)
 
 
+def _assignments(updates: DataFrame) -> DataFrame:
+    """One row per update and field that it assigns."""
+    fields = [
+        F.struct(
+            F.lit(label).alias("field_changed"),
+            # The struct tells an assigned null from no assignment.
+            F.when(_assigns(name), F.struct(F.col(name).alias("value"))).alias("assigned"),
+        )
+        for name, label in AUDITED_FIELDS.items()
+    ]
+    rows = updates.select("user_id", *_STATEMENT_ORDER, "written_by", F.inline(F.array(*fields)))
+    return rows.where(F.col("assigned").isNotNull())
+
+
 def _updated(users: DataFrame, statements: DataFrame) -> DataFrame:
     last_assignments = [
         F.max(F.when(_assigns(name), F.struct(*_STATEMENT_ORDER, name))).alias(name)
