@@ -29,6 +29,12 @@ def test_csv_is_read_as_text_unless_types_are_inferred(spark, tmp_path):
     assert rows(inferred) == [(1, 2.5), (None, 3)]
 
 
+def test_names_that_merely_end_in_their_position_are_no_repeats(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("c0,c1,\n1,2,3\n")
+    table = formats.read_csv(spark, str(tmp_path))
+    assert table.columns[:2] == ["c0", "c1"] and rows(table, "c1") == [("2",)]
+
+
 @pytest.mark.parametrize("name", ["avro", "json", "parquet"])
 def test_self_describing_formats_read_back_and_never_overwrite(spark, tmp_path, name):
     df = formats.from_rows(spark, [[1, "я", [1]], [2, None, []]], "a long, b string, c array<long>")

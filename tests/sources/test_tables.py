@@ -69,7 +69,7 @@ def test_later_writes_keep_the_layout_and_must_keep_the_columns(spark, table):
     parts = spark.range(4).select((F.col("id") % 2).cast("string").alias("part"), "id")
     table("t").append(parts, layout=Layout(partition_by=["part"]))
     table("t").append(parts)
-    assert len(list(Path(table("t").path).glob("commit=*/part=1"))) == 2
+    assert len(list(Path(table("t").path).glob("tidemill_commit=*/part=1"))) == 2
     assert rows(table("t").read()) == rows(parts.union(parts))
     with pytest.raises(ValueError, match="holds"):
         table("t").append(spark.range(1))
@@ -92,6 +92,11 @@ def test_ids_keep_rising_past_an_empty_write(spark, table):
     assert len(dict(numbered)) == 100 and [value for _, value in numbered] == list(range(100))
 
 
+def test_the_folder_names_do_not_shadow_a_column(spark, table):
+    table("t").append(spark.range(1).withColumn("commit", F.lit("mine")))
+    assert rows(table("t").read()) == [(0, "mine")]
+
+
 def test_labels_cannot_leave_the_table(spark, table):
     with pytest.raises(ValueError, match="label"):
         table("t").append(spark.range(1), "../other")

@@ -1,5 +1,6 @@
 """The defective files here are made up for the tests."""
 
+import os
 from functools import partial
 
 import pytest
@@ -42,6 +43,15 @@ def test_sound_files_are_published_and_archived_once_across_stops(process, table
     ]
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_taken(process, tmp_path):
+    text_files(tmp_path / "watched", {"new.csv": [HEADER]})
+    process()
+    text_files(tmp_path / "watched", {"old.csv": [HEADER]})
+    os.utime(tmp_path / "watched" / "old.csv", (1, 1))
+    process()
+    assert names_in(tmp_path / "archive") == ["new.csv", "old.csv"]
+
+
 def test_a_long_source_is_published_in_parts(process, tmp_path, monkeypatch):
     monkeypatch.setattr(screening, "LINES_PER_PART", 3)
     text_files(tmp_path / "watched", {"a.csv": [HEADER, *(f"t,{n},A" for n in range(1, 6))]})

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.support import NOW, deliver, rows, run_with_stops
+from tests.support import NOW, deliver, ordered_rows, rows, run_with_stops
 from tidemill.sources.datasets import SCHEMAS
 from tidemill.sources.formats import from_rows
 from tidemill.workloads.events import jobs
@@ -72,6 +72,22 @@ def test_retention_counts_days_one_to_seven_and_rounds_halves_to_even(spark):
     assert rows(retention) == [((NOW - timedelta(days=20)).date(), 32, 1, 3.12)]
 
 
+def test_the_reports_take_other_periods(spark):
+    events = events_of(spark, [event(1, 1), event(1, 11), event(2, 11), event(1, 30)])
+    monthly = jobs.report_rollup(rollup_state(events), monthly=True)
+    assert ordered_rows(monthly, "unique_users", "total_actions") == [(1, 1), (2, 3)]
+    retention = jobs.report_retention(events, first_day=8, last_day=30)
+    assert ordered_rows(retention, "retention_30d_percent") == [(100.0,), (0.0,)]
+
+
+def test_any_table_can_be_monitored(spark, table, tmp_path):
+    orders = [(1, NOW - timedelta(days=1)), (2, NOW - timedelta(days=1)), (1, NOW)]
+    orders = from_rows(spark, orders, "order_id int, placed timestamp")
+    jobs.monitor_table(orders, str(tmp_path), "placed", ["order_id"])
+    assert rows(table("daily_volume").read(), "row_count", "count_change") == [(1, -1), (2, None)]
+    assert rows(table("duplicate_keys").read()) == [(1, 2)]
+
+
 def test_a_load_is_partitioned_by_month_sorted_and_safe_to_repeat(spark, table):
     events = events_of(spark, [event(user, days) for days in (1, 30, 2, 31) for user in (2, 1)])
     jobs.load_by_month(events.limit(1), table("t"))

@@ -33,3 +33,10 @@ def test_the_access_job_keeps_its_rejects(spark, table, tmp_path):
         ("success_percent", 50.0),
         ("unique_ips", 1.0),
     ]
+
+
+def test_the_limits_of_a_breach_can_be_set(spark, table, tmp_path):
+    folder = text_files(tmp_path / "in", {"a.txt": ["t1|N1|3|2|OK|NULL", "t2|N1|2|3|OK|NULL"]})
+    jobs.report_sensor_logs(spark, folder, str(tmp_path), pressure_limit=1, temperature_limit=2)
+    assert rows(table("breaches").read(), "time_text") == [("t1",)]
+    assert ("breach_count", "all", 1.0) in rows(table("reports").read())

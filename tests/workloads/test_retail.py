@@ -85,6 +85,21 @@ def test_the_job_takes_a_csv_to_all_its_tables(spark, table, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("extra", ["price_per_unit", "Note,NOTE", "Item"])
+def test_headers_that_collide_are_refused(spark, tmp_path, extra):
+    folder = text_files(tmp_path / "csv", {"sales.csv": [f"{HEADER},{extra}"]})
+    with pytest.raises(ValueError, match="collide"):
+        jobs.report_sales(spark, folder, str(tmp_path))
+
+
+def test_files_whose_columns_come_in_another_order_are_refused(spark, tmp_path):
+    swapped = HEADER.replace("Quantity,Total Spent", "Total Spent,Quantity")
+    sale = "T1,C1,Toys,Kite,2.5,2,5,Cash,Web,2025-06-16,yes"
+    folder = text_files(tmp_path / "csv", {"a.csv": [HEADER, sale], "b.csv": [swapped, sale]})
+    with pytest.raises(Exception, match="header does not conform"):
+        jobs.report_sales(spark, folder, str(tmp_path))
+
+
 def test_the_sample_is_repeatable_and_even_in_every_category(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     sales = rows(load(spark, data_dir, "retail_transactions"))

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -56,6 +57,8 @@ def read(table: DataFrame) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Spark's own settings come from ``spark-submit``."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.WARNING if options.quiet else logging.INFO)
     parameters = inspect.signature(options.job).parameters
     spark = build_session(f"tidemill {options.command}") if parameters else None
     values = {
@@ -77,6 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a command for each job."""
     parser = argparse.ArgumentParser(prog="tidemill", description="Run a job or a named query.")
+    parser.add_argument("--quiet", action="store_true", help="do not log what is written")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for job in (query, list_queries, read, *catalog.jobs().values()):
         command = commands.add_parser(

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tidemill.plans.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 BROADCAST_LIMIT_SETTING = "spark.tidemill.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
@@ -27,9 +30,11 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     lookup = materialize(lookup)
     limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    if _size_in_bytes(lookup) <= int(limit):
+    size = _size_in_bytes(lookup)
+    if size <= int(limit):
         joined = df.join(F.broadcast(lookup), list(keys), how)
     else:
+        logger.info("a lookup by %s is too large to broadcast: %d bytes", ", ".join(keys), size)
         joined = _salted_join(df, lookup, keys, how)
     return joined.select(*df.columns, *(name for name in joined.columns if name not in df.columns))
 
@@ -77,11 +82,13 @@ def join_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 
 def _size_in_bytes(df: DataFrame) -> int:
+    """The size of the rows as JSON. Spark's own estimates go by compressed files, or are absent."""
     as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     return df.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
 
 
 def _salted_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Find the hot keys in one pass of bounded memory, and join on key and salt."""
     fingerprint = F.xxhash64(*(F.col(key).cast(df.schema[key].dataType) for key in keys))
     hot_keys = df.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = fingerprint.isin(hot_keys)

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,10 @@ Schema = StructType | str
 _AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 _MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# By default a file stream passes over a file that is a week older than the newest one it has seen.
+# A file that is moved into place keeps its age.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 # By default Spark's CSV writer trims text, drops microseconds and escapes with a backslash.
 LOSSLESS_CSV = {
     "escape": '"',
@@ -51,12 +55,11 @@ def read_csv(
 
     An empty cell is null and a quoted empty cell is the empty text. Turn ``multi_line`` off when no
     cell holds a line break; Spark can then split a large file between tasks.
+
+    A schema names the columns by position. Without one, all files must have the same header, and
+    no name may occur in it twice.
     """
-    return configure(spark).read.csv(
-        path,
-        schema=schema,
-        header=True,
-        inferSchema=infer,
+    reader = configure(spark).read.options(
         sep=sep,
         escape='"',
         multiLine=multi_line,
@@ -64,6 +67,13 @@ def read_csv(
         # The default null token is the empty text, which would turn "" into null as well.
         nullValue=uuid.uuid4().hex,
     )
+    if schema is not None:
+        return reader.csv(path, schema=schema, header=True)
+    found = reader.csv(path, header=True, inferSchema=infer).schema
+    _refuse_repeated_names(found.names, reader, path)
+    # Spark cannot compare headers in which it had to name an empty cell.
+    unnamed = any(name == f"_c{at}" for at, name in enumerate(found.names))
+    return reader.csv(path, schema=found, header=True, enforceSchema=unnamed)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -110,7 +120,7 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a folder as they appear, oldest first, or a single file."""
-    reader = configure(spark).readStream.schema(schema)
+    reader = configure(spark).readStream.schema(schema).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
@@ -127,3 +137,14 @@ def write_parquet(
     if sort_by:
         df = df.sortWithinPartitions(*partition_by, *sort_by)
     df.write.partitionBy(*partition_by).parquet(path)
+
+
+def _refuse_repeated_names(
+    names: Sequence[str], reader: DataFrameReader, path: str | list[str]
+) -> None:
+    """Spark quietly adds its position to a repeated name, so look such names up in the header."""
+    if any(name.endswith(str(at)) for at, name in enumerate(names)):
+        header = reader.csv(path, header=False, inferSchema=False).first()
+        repeated = [cell for at, cell in enumerate(header) if f"{cell}{at}" == names[at]]
+        if repeated:
+            raise ValueError(f"column names collide in the header: {', '.join(repeated)}")

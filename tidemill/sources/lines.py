@@ -7,6 +7,7 @@ from tidemill.operators.joins import lookup_join
 from tidemill.operators.parsing import accepted_lines, rejected_lines
 from tidemill.plans.workspace import materialize
 from tidemill.session import configure
+from tidemill.sources.formats import FILES_OF_ANY_AGE
 from tidemill.sources.tables import read_table, write_tables
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,7 +33,7 @@ def watch_directory(spark: SparkSession, path: str, files_per_batch: int = 10_00
     one name holds a character such as ``[``, Spark reads all files of that batch repeatedly.
     """
     reader = configure(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.option("maxFilesPerTrigger", files_per_batch).load(path)
+    files = reader.options(maxFilesPerTrigger=files_per_batch, **FILES_OF_ANY_AGE).load(path)
     return files.select(source_file().alias("file_name"))
 
 

@@ -2,7 +2,7 @@
 
 Each write goes to a new sub-folder and counts only once its marker exists::
 
-    sales/commit=<token>_<label>/part-*.parquet
+    sales/tidemill_commit=<token>_<label>/part-*.parquet
     sales/_commits/<version>.<replaced version>.<label>.<token>
 
 So readers never see half a write, the old version stays readable until the new one is complete,
@@ -12,6 +12,7 @@ time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -28,6 +29,8 @@ from tidemill.session import configure
 from tidemill.sources import formats
 from tidemill.sources.folders import MarkerFolder
 
+logger = logging.getLogger(__name__)
+
 COMPACT_AFTER_COMMITS = 64
 
 _NO_FILES = "empty"
@@ -37,6 +40,8 @@ _TEXT_READERS = {"csv": formats.read_csv, "json": formats.read_json}
 
 
 class _Commit(NamedTuple):
+    """One write. It takes the place of all versions up to ``replaces``, or else is an append."""
+
     version: int
     replaces: int | None
     label: str
@@ -54,7 +59,7 @@ class _Commit(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"commit={self.token}_{self.label}"
+        return f"tidemill_commit={self.token}_{self.label}".removesuffix("_")
 
 
 class Layout(NamedTuple):
@@ -180,23 +185,38 @@ class StoredTable:
             raise ValueError(f"a label takes letters, digits, '-' and '_', not {label!r}")
         commits = self._commits()
         if any(commit.label == label for commit in commits):
+            logger.info("%s holds the write %s already", self.path, label)
             return
-        schema, stored_layout = self._describe(commits[-1]) if commits else (df.schema, Layout())
-        layout = layout or stored_layout
-        kept = [c for c in _live(commits) if replaces is None or c.version > replaces]
-        if replaces is not None and any(commit.replaces is not None for commit in kept):
-            raise ValueError(f"version {replaces} of {self.path} has been replaced already")
-        given, stored = _shape(df.schema, layout), _shape(schema, stored_layout)
-        if kept and given != stored:
-            raise ValueError(f"{self.path} holds {stored}, not {given}")
-
+        layout = self._fitting_layout(df.schema, layout, commits, replaces)
         draft = _Commit(0, replaces, label or "", uuid.uuid4().hex[:12])
         folder = f"{self.path}/{draft.folder}"
         if layout.file_format == "parquet":
             formats.write_parquet(df, folder, layout.partition_by, layout.sort_by)
         else:
             _TEXT_WRITERS[layout.file_format](df, folder)
-        self._mark(draft._replace(version=self.version() + 1), df.schema, layout)
+        commit = draft._replace(version=self.version() + 1)
+        self._mark(commit, df.schema, layout)
+        logger.info("wrote version %d of %s to %s", commit.version, self.path, commit.folder)
+
+    def _fitting_layout(
+        self,
+        schema: StructType,
+        layout: Layout | None,
+        commits: Sequence[_Commit],
+        replaces: int | None,
+    ) -> Layout:
+        """The layout for a write, which is refused if it clashes with the writes that stay."""
+        if not commits:
+            return layout or Layout()
+        stored_schema, stored_layout = self._describe(commits[-1])
+        layout = layout or stored_layout
+        kept = [c for c in _live(commits) if replaces is None or c.version > replaces]
+        if replaces is not None and any(commit.replaces is not None for commit in kept):
+            raise ValueError(f"version {replaces} of {self.path} has been replaced already")
+        given, stored = _shape(schema, layout), _shape(stored_schema, stored_layout)
+        if kept and given != stored:
+            raise ValueError(f"{self.path} holds {stored}, not {given}")
+        return layout
 
 
 def _shape(schema: StructType, layout: Layout) -> str:
@@ -205,6 +225,7 @@ def _shape(schema: StructType, layout: Layout) -> str:
 
 
 def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The writes that no later one has replaced."""
     replaced = max((commit.replaces or 0 for commit in commits), default=0)
     return [commit for commit in commits if commit.version > replaced]
 

@@ -1,5 +1,6 @@
-"""Jobs that load, summarise, expire and archive user events."""
+"""Jobs that load, summarise, monitor, expire and archive user events."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -7,14 +8,21 @@ from pyspark.sql import DataFrame
 
 from tidemill.functions.times import as_utc, year_month
 from tidemill.operators.joins import anti_join, lookup_join
+from tidemill.operators.profiling import daily_volume_change, duplicate_keys
 from tidemill.plans.concurrent import run_together
 from tidemill.plans.workspace import materialize
 from tidemill.sources.datasets import SCHEMAS
 from tidemill.sources.formats import stream_parquet
-from tidemill.sources.tables import Layout, StoredTable
+from tidemill.sources.tables import Layout, StoredTable, write_tables
 from tidemill.streaming.runs import run_batches
 from tidemill.workloads.events.lifecycle import archive_report, expire_rows, inactive_users
-from tidemill.workloads.events.rollup import merge_states, rollup_state
+from tidemill.workloads.events.retention import cohort_retention
+from tidemill.workloads.events.rollup import (
+    merge_states,
+    monthly_rollup,
+    rollup_finalize,
+    rollup_state,
+)
 
 
 def load_by_month(
@@ -57,6 +65,34 @@ def maintain_rollup(
     run_batches(events, add_states, checkpoint, every)
 
 
+def report_rollup(states: DataFrame, monthly: bool = False) -> DataFrame:
+    """Give exact users, points and actions per day or month, from the stored states alone."""
+    figures = monthly_rollup(states) if monthly else rollup_finalize(states)
+    return figures.orderBy("month_start" if monthly else "event_date", "event_type")
+
+
+def report_retention(events: DataFrame, first_day: int = 1, last_day: int = 7) -> DataFrame:
+    """Give for each day's new users how many came back within a range of days."""
+    return cohort_retention(events, first_day, last_day).orderBy("cohort_date")
+
+
+def monitor_table(
+    rows: DataFrame,
+    output_dir: str,
+    time_column: str = "event_time",
+    key: Sequence[str] = ("event_id",),
+) -> None:
+    """Check an append-only table for drops in its daily volume and for keys inserted twice.
+
+    Writes the tables daily_volume and duplicate_keys.
+    """
+    checks = {
+        "daily_volume": daily_volume_change(rows, time_column),
+        "duplicate_keys": duplicate_keys(rows, key),
+    }
+    write_tables(output_dir, checks)
+
+
 def expire_events(
     raw: StoredTable,
     states: StoredTable,

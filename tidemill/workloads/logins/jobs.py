@@ -13,7 +13,12 @@ from tidemill.sources.jdbc import Database
 from tidemill.sources.tables import Layout, StoredTable
 from tidemill.sources.topics import Topic
 from tidemill.streaming.runs import run_batches
-from tidemill.workloads.logins.messages import decode_logins, flag_as_sent, outbox_messages
+from tidemill.workloads.logins.messages import (
+    decode_logins,
+    flag_as_sent,
+    last_activity,
+    outbox_messages,
+)
 
 _LOGIN_COLUMNS = ("username", "event_type", "event_time")
 
@@ -73,3 +78,8 @@ def migrate_logins(
 
     warehouse.create(logins.schema, Layout(sort_by=["event_time"]))
     run_batches(logins, land, checkpoint)
+
+
+def report_last_activity(logins: DataFrame, event_type: str = "login") -> DataFrame:
+    """Give each account's latest event of a type and its number of them, newest first."""
+    return last_activity(logins, event_type)

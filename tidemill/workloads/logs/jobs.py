@@ -5,18 +5,29 @@ from pyspark.sql import SparkSession
 from tidemill.sources.lines import read_lines, store_parsed
 from tidemill.sources.tables import write_table, write_tables
 from tidemill.workloads.logs.access import access_reports, parse_access_log
-from tidemill.workloads.logs.sensors import parse_sensor_log, sensor_breaches, sensor_reports
-
-
-def report_sensor_logs(spark: SparkSession, input_path: str, output_dir: str) -> None:
+from tidemill.workloads.logs.sensors import (
+    PRESSURE_LIMIT,
+    TEMPERATURE_LIMIT,
+    parse_sensor_log,
+    sensor_breaches,
+    sensor_reports,
+)
+
+
+def report_sensor_logs(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    pressure_limit: float = PRESSURE_LIMIT,
+    temperature_limit: float = TEMPERATURE_LIMIT,
+) -> None:
     """Report statuses, failing sensors, error codes, mean temperature and breaches of limits.
 
     Writes the tables readings, rejects, reports and breaches.
     """
     readings = store_parsed(parse_sensor_log(read_lines(spark, input_path)), output_dir, "readings")
-    write_tables(
-        output_dir, {"reports": sensor_reports(readings), "breaches": sensor_breaches(readings)}
-    )
+    breaches = sensor_breaches(readings, pressure_limit, temperature_limit)
+    write_tables(output_dir, {"reports": sensor_reports(readings, breaches), "breaches": breaches})
 
 
 def report_access_logs(spark: SparkSession, input_path: str, output_dir: str) -> None:

@@ -12,6 +12,9 @@ from tidemill.operators.reports import as_figures, count_by, stack
 MISSING = "NULL"
 MISSING_NUMBER = (MISSING, "NaN")
 
+# A reading above both of these is a breach.
+PRESSURE_LIMIT, TEMPERATURE_LIMIT = 10.0, 26.0
+
 
 def parse_sensor_log(lines: DataFrame) -> DataFrame:
     """Type each line, ignoring extra fields, or reject it as short_line or bad_number."""
@@ -55,16 +58,16 @@ def sensor_mean_temperature(readings: DataFrame) -> DataFrame:
 
 
 def sensor_breaches(
-    readings: DataFrame, pressure: float = 10.0, temperature: float = 26.0
+    readings: DataFrame, pressure: float = PRESSURE_LIMIT, temperature: float = TEMPERATURE_LIMIT
 ) -> DataFrame:
     """The readings that are above both limits at once."""
     breached = (F.col("pressure") > pressure) & (F.col("temperature") > temperature)
     return readings.where(breached).drop("status", "error_code")
 
 
-def sensor_reports(readings: DataFrame) -> DataFrame:
-    """All figures on the readings, as ``report``, ``label`` and ``amount``."""
-    breach_count = sensor_breaches(readings).agg(F.count("*"))
+def sensor_reports(readings: DataFrame, breaches: DataFrame) -> DataFrame:
+    """All figures on the readings and their breaches, as ``report``, ``label`` and ``amount``."""
+    breach_count = breaches.agg(F.count("*"))
     return stack(
         {
             "status_count": sensor_status_counts(readings),

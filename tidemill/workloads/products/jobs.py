@@ -1,15 +1,20 @@
-"""Jobs that reload and revise the stored collection of products."""
+"""Jobs that reload, revise and report on the stored collection of products."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.mutation import delete_where, update_first
 from tidemill.plans.workspace import materialize
 from tidemill.sources.lines import number_lines, read_lines
 from tidemill.sources.named_files import list_files
-from tidemill.sources.tables import StoredTable, write_table
+from tidemill.sources.tables import StoredTable, write_table, write_tables
 from tidemill.workloads.products.collection import (
+    distinct_countries,
     loaded_products,
+    mean_price_by_country,
     parse_product_files,
+    price_list,
+    top_rated_products,
     unreadable_files,
 )
 
@@ -44,3 +49,25 @@ def revise_products(
     kept, deleted = delete_where(repriced.withColumn("stock", F.lit(stock)), ~F.col("available"))
     write_table(deleted.agg(F.count("*").alias("deleted_documents")), f"{report_dir}/deleted")
     collection.replace(kept, version=version)
+
+
+def report_products(
+    products: DataFrame,
+    output_dir: str,
+    rated_type: str = "wine",
+    min_rating: float = 4.5,
+    priced_type: str = "beer",
+) -> None:
+    """Report prices, countries of origin, and the best-rated products of a type.
+
+    Writes the tables price_list, countries, top_rated and mean_prices.
+    """
+    write_tables(
+        output_dir,
+        {
+            "price_list": price_list(products),
+            "countries": distinct_countries(products),
+            "top_rated": top_rated_products(products, rated_type, min_rating),
+            "mean_prices": mean_price_by_country(products, priced_type),
+        },
+    )

@@ -1,9 +1,9 @@
 """Streaming jobs on a topic of receipts. No malformed message stops any of them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import amount_value, sum_amounts
@@ -17,12 +17,8 @@ from tidemill.streaming.windows import tumbling_aggregate
 from tidemill.workloads.receipts import reports
 from tidemill.workloads.receipts.reports import receipt_items, sale_lines
 
-# For each report, how its totals are made and how they are ranked.
-_REPORTS: dict[str, tuple[Callable[..., DataFrame], Callable[..., DataFrame]]] = {
-    "top_stores": (reports.store_totals, reports.top_stores),
-    "large_receipts": (reports.receipt_totals, reports.large_receipts),
-    "popular_items": (reports.item_totals, reports.popular_items),
-}
+# How a report's totals are made and how they are ranked; both also take ``per``.
+_Steps = tuple[Callable[..., DataFrame], Callable[..., DataFrame]]
 
 
 def store_receipt_items(
@@ -38,6 +34,7 @@ def report_receipt_batches(
     checkpoint: str,
     batch_seconds: int = 300,
     window_seconds: int = 10,
+    large_total: float = 500,
     every: str | None = None,
 ) -> DataFrame:
     """Report top stores, large receipts and popular items for each batch of arrivals.
@@ -48,7 +45,13 @@ def report_receipt_batches(
     lines = sale_lines(receipt_items(topic.stream()), window_seconds).withColumn(
         "batch_start", floor_time(F.col("arrived_at"), batch_seconds)
     )
-    stored = _keep_reports(lines, list(_REPORTS), "batch_start", report_dir, checkpoint, every)
+    large_receipts = partial(reports.large_receipts, threshold=large_total)
+    steps = {
+        "top_stores": (reports.store_totals, reports.top_stores),
+        "large_receipts": (reports.receipt_totals, large_receipts),
+        "popular_items": (reports.item_totals, reports.popular_items),
+    }
+    stored = _keep_reports(lines, steps, "batch_start", report_dir, checkpoint, every)
     return stack(stored).select(
         "batch_start",
         "report",
@@ -67,14 +70,16 @@ def rank_stores(
     report_dir: str,
     checkpoint: str,
     window_seconds: int = 10,
+    places: int = 5,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the five stores with the most revenue current for every window, and return them.
+    """Keep the stores with the most revenue current for every window, and return them.
 
     A receipt revises its own window however late it comes.
     """
     lines = sale_lines(receipt_items(topic.stream()), window_seconds)
-    stored = _keep_reports(lines, ["top_stores"], "window_start", report_dir, checkpoint, every)
+    steps = {"top_stores": (reports.store_totals, partial(reports.top_stores, k=places))}
+    stored = _keep_reports(lines, steps, "window_start", report_dir, checkpoint, every)
     return stored["top_stores"].select("window_start", "place", "store_name", "store_revenue")
 
 
@@ -83,14 +88,16 @@ def rank_items(
     report_dir: str,
     checkpoint: str,
     window_seconds: int = 10,
+    places: int = 10,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the ten most often bought items current for every window, and return them.
+    """Keep the most often bought items current for every window, and return them.
 
     A receipt revises its own window however late it comes.
     """
     lines = sale_lines(receipt_items(topic.stream()), window_seconds).drop("revenue")
-    stored = _keep_reports(lines, ["popular_items"], "window_start", report_dir, checkpoint, every)
+    steps = {"popular_items": (reports.item_totals, partial(reports.popular_items, k=places))}
+    stored = _keep_reports(lines, steps, "window_start", report_dir, checkpoint, every)
     return stored["popular_items"].select(
         "window_start", "place", "category", "item_name", "line_count"
     )
@@ -118,19 +125,24 @@ def store_closed_windows(
 
 def _keep_reports(
     lines: DataFrame,
-    names: Sequence[str],
+    steps: Mapping[str, _Steps],
     period: str,
     report_dir: str,
     checkpoint: str,
     every: str | None,
 ) -> dict[str, DataFrame]:
-    kept = {name: _report(lines.sparkSession, report_dir, name, period) for name in names}
+    """Run the stream into one stored report per entry of ``steps``, and return their rows."""
+    kept = {
+        name: RevisedReport(
+            lines.sparkSession,
+            f"{report_dir}/{name}",
+            period,
+            summarize=partial(summarize, per=[period]),
+            rank=partial(rank, per=[period]),
+        )
+        for name, (summarize, rank) in steps.items()
+    }
     fan_out_batches(lines, [report.update for report in kept.values()], checkpoint, every)
     for report in kept.values():
         report.create(lines.schema)
     return {name: report.read() for name, report in kept.items()}
-
-
-def _report(spark: SparkSession, report_dir: str, name: str, period: str) -> RevisedReport:
-    summarize, rank = (partial(step, per=[period]) for step in _REPORTS[name])
-    return RevisedReport(spark, f"{report_dir}/{name}", period, summarize, rank)

@@ -11,22 +11,28 @@ from tidemill.workloads.retail.cleaning import (
     REQUIRED_COLUMNS,
     drop_report,
     repair_sales,
+    repair_until_stable,
     standardize_sales,
 )
 from tidemill.workloads.retail.reports import calendar_features, sales_reports
 
 
 def report_sales(
-    spark: SparkSession, csv_path: str, output_dir: str, multi_line: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    multi_line: bool = False,
+    until_stable: bool = False,
 ) -> None:
     """Type, repair and clean a sales CSV, and report on categories, tickets, dates and customers.
 
     Writes the tables typed, clean, null_profile, dropped and reports. The CSV is parsed only once.
-    Set multi_line if cells can hold line breaks.
+    Set multi_line if cells can hold line breaks, and until_stable to let a recovered price also
+    recover its item.
     """
     raw = read_csv(spark, csv_path, multi_line=multi_line)
     typed = write_table(standardize_sales(raw), f"{output_dir}/typed")
-    repaired = repair_sales(typed)
+    repaired = repair_until_stable(typed) if until_stable else repair_sales(typed)
     complete = drop_incomplete(repaired, REQUIRED_COLUMNS)
     clean = write_table(calendar_features(complete), f"{output_dir}/clean")
     profiles = {"typed": null_profile(typed), "clean": null_profile(clean.select(*typed.columns))}
