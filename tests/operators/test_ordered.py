@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tidemill.operators import ordered
+from tidemill.operators.skew import HOT_KEY_SETTING
+from tidemill.session import session_settings
 from tidemill.sources.formats import from_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 GROUPINGS = pytest.mark.parametrize("groups", [["key"], []], ids=["grouped", "whole"])
 SLICINGS = pytest.mark.parametrize("natural", [True, False], ids=["blocks", "ranges"])
+HOT_LIMITS = pytest.mark.parametrize("hot_rows", ["0", "200"], ids=["all hot", "one hot"])
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +40,10 @@ def slices(natural):
 
 
 @GROUPINGS
-@SLICINGS
-def test_with_previous(skewed, groups, natural):
-    found = ordered.with_previous(skewed, "out", "value", ["position"], groups, slices(natural))
+@HOT_LIMITS
+def test_with_previous(spark, skewed, groups, hot_rows):
+    with session_settings(spark, {HOT_KEY_SETTING: hot_rows}):
+        found = ordered.with_previous(skewed, "out", "value", ["position"], groups)
     window = Window.partitionBy(*groups).orderBy("position")
     assert rows(found) == rows(skewed.withColumn("out", F.lag("value").over(window)))
 
@@ -55,8 +59,10 @@ def test_with_running(skewed, groups, natural, how):
 
 
 @GROUPINGS
-def test_rank_by_with_ties_across_slices(skewed, groups):
-    found = ordered.rank_by(skewed, "out", "value", "position", groups)
+@HOT_LIMITS
+def test_rank_by_with_ties_across_slices(spark, skewed, groups, hot_rows):
+    with session_settings(spark, {HOT_KEY_SETTING: hot_rows}):
+        found = ordered.rank_by(skewed, "out", "value", "position", groups)
     window = Window.partitionBy(*groups).orderBy(F.desc_nulls_last("value"))
     assert rows(found) == rows(skewed.withColumn("out", F.rank().over(window)))
 

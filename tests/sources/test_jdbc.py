@@ -1,12 +1,14 @@
 """These tests use the Derby database that is embedded in the test's own JVM."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
 from tidemill.plans.inspection import summarize_plan
 from tidemill.sources.formats import from_rows
-from tidemill.sources.jdbc import scratch_table
+from tidemill.sources.jdbc import Database, scratch_table
 from tidemill.workloads.users.jobs import copy_from_database
 
 IDS = [(-(2**63),), (0,), (5,), (2**63 - 1,), (None,)]
@@ -37,3 +39,27 @@ def test_a_query_can_be_copied_out(numbers, table):
     database, name = numbers
     copy_from_database(database, f'SELECT * FROM {name} WHERE "id" > 0', table("copy"), "id")
     assert rows(table("copy").read()) == IDS[2:4]
+
+
+def test_tasks_that_commit_twice_insert_their_rows_once(spark):
+    write = Database._write
+
+    def write_twice(database, df, table):
+        write(database, df, table)
+        write(database, df, table)
+
+    database, name = scratch_table(spark, "retried")
+    with_repeats = spark.range(60, numPartitions=20).select((F.col("id") % 7).alias("id"))
+    with mock.patch.object(Database, "_write", write_twice):
+        database.append(with_repeats, name)
+    assert rows(database.read_table(name)) == rows(with_repeats)
+
+
+def test_a_failed_insert_leaves_neither_rows_nor_a_staging_table(spark):
+    database, name = scratch_table(spark, "failed")
+    last_fails = F.when(F.col("id") == 59, F.raise_error("bad row")).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="bad row"):
+        database.append(spark.range(60).select(last_fails.alias("id")), name)
+    assert rows(database.read_table(name)) == []
+    tables = f"SELECT tablename FROM sys.systables WHERE tablename LIKE '{name.upper()}%'"
+    assert rows(database.read_query(tables)) == [(name.upper(),)]

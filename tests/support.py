@@ -13,8 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.joins import BROADCAST_LIMIT_SETTING
-from tidemill.operators.ordered import WINDOW_LIMIT_SETTING
+from tidemill.operators.skew import HOT_KEY_SETTING
 from tidemill.sources.folders import MarkerFolder
 from tidemill.sources.formats import from_rows
 from tidemill.sources.topics import FolderTopic
@@ -22,8 +21,7 @@ from tidemill.sources.topics import FolderTopic
 NOW = datetime(2025, 6, 17, 12)
 
 AS_IF_LARGE = {
-    BROADCAST_LIMIT_SETTING: "-1",
-    WINDOW_LIMIT_SETTING: "0",
+    HOT_KEY_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -6,15 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.skew import hot_key_condition
 from tidemill.plans.workspace import materialize
+from tidemill.session import enough_tasks, size_setting
 
 logger = logging.getLogger(__name__)
 
-BROADCAST_LIMIT_SETTING = "spark.tidemill.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 * 2**20
-
-# A key with more than this share of the rows is salted, so there are at most a thousand of them.
-_HOT_SHARE = 0.001
+# Spark's broadcast threshold is meant for compressed bytes, while lookups are measured as text.
+_TEXT_BYTES_PER_STORED_BYTE = 3
 
 
 def lookup_join(
@@ -22,20 +21,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows per key. Null keys match nothing.
 
-    The lookup is computed at once and measured. A small one is broadcast, so that ``df`` is not
-    shuffled at all. Otherwise the rows of each hot key are spread over all tasks, and only the
-    lookup rows of those keys are copied.
+    The lookup is computed at once and measured. Up to the session's broadcast threshold it is
+    broadcast, so that ``df`` is not shuffled at all. Beyond it, the rows of each hot key are spread
+    over all tasks, and only the lookup rows of those keys are copied.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     lookup = materialize(lookup)
-    limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
     size = _size_in_bytes(lookup)
-    if size <= int(limit):
+    threshold = size_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    if size <= threshold * _TEXT_BYTES_PER_STORED_BYTE:
         joined = df.join(F.broadcast(lookup), list(keys), how)
     else:
         logger.info("a lookup by %s is too large to broadcast: %d bytes", ", ".join(keys), size)
-        joined = _salted_join(df, lookup, keys, how)
+        # Without the hint Spark could still broadcast it, on an estimate.
+        joined = _salted_join(df, lookup.hint("merge"), keys, how)
     return joined.select(*df.columns, *(name for name in joined.columns if name not in df.columns))
 
 
@@ -88,11 +88,10 @@ def _size_in_bytes(df: DataFrame) -> int:
 
 
 def _salted_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Find the hot keys in one pass of bounded memory, and join on key and salt."""
-    fingerprint = F.xxhash64(*(F.col(key).cast(df.schema[key].dataType) for key in keys))
-    hot_keys = df.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    is_hot = fingerprint.isin(hot_keys)
-    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = hot_key_condition(df, keys)
+    if is_hot is None:
+        return df.join(lookup, list(keys), how)
+    salts = enough_tasks(df.sparkSession)
 
     # A retried task salts its rows as before, and the partition tells identical rows apart.
     hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]

@@ -1,15 +1,12 @@
 """Window functions for groups that are too large for one task, or for no groups at all.
 
-A Spark window sorts each group in a single task. These operators cut every group into consecutive
-slices, run the window within each slice, and carry one summary row per slice across the cuts.
-
-``slice_by`` is an expression that never falls along the order and leaves few rows per value, such
-as a block of offsets. Without it the groups are counted first. If all are small, a plain window
-does the work. Otherwise the rows are sorted and materialised, and their positions give the slices,
-which balances any distribution.
+A Spark window sorts each group in a single task. These operators count the groups first, and leave
+only the ordinary ones to a plain window. A hot group is sorted by many tasks and cut into
+consecutive slices. The window then runs within each slice, and one summary row per slice is carried
+across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,11 +14,9 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import exact_add
 from tidemill.operators.rows import SortKeys
+from tidemill.operators.skew import hot_key_condition
 from tidemill.plans.workspace import materialize
 
-WINDOW_LIMIT_SETTING = "spark.tidemill.windowLimitRows"
-_DEFAULT_WINDOW_LIMIT = 50_000
-
 # How to aggregate a column, and how to combine two aggregates of which either may be null.
 _AGGREGATES = {
     "sum": (F.sum, lambda left, right: F.coalesce(left + right, left, right)),
@@ -31,45 +26,34 @@ _AGGREGATES = {
 
 
 def block_of(position: Column | str) -> Column:
-    """A ``slice_by`` for a unique whole-number column: blocks of 8,192 consecutive values."""
+    """The slice for a unique whole number: blocks of 8,192 consecutive values."""
     return F.shiftright(position, 13)
 
 
 def with_previous(
-    df: DataFrame,
-    name: str,
-    value: str,
-    order_by: SortKeys,
-    partition_by: Sequence[str] = (),
-    slice_by: Column | None = None,
+    df: DataFrame, name: str, value: str, order_by: SortKeys, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the preceding row's ``value`` as ``name``; null on the first row of a group."""
-    if slice_by is None and _groups_are_small(df, partition_by):
-        return df.withColumn(name, F.lag(value).over(_whole_group(partition_by, order_by)))
-    within = _within_slice(order_by)
-    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = _sliced(df, order_by, partition_by, slice_by).withColumns(
-        {
-            name: F.lag(value).over(within),
-            "_opens": F.row_number().over(within) == 1,
-            "_closing": F.last(value).over(whole_slice),
-        }
-    )
-    openers = rows.where("_opens").withColumn(
-        name, F.lag("_closing").over(_across_slices(partition_by))
-    )
-    return rows.where(~F.col("_opens")).unionByName(openers).drop("_slice", "_opens", "_closing")
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        carried = (
+            rows.groupBy("_slice")
+            .agg(F.max_by(value, "_row").alias("_last"))
+            .select("_slice", F.lag("_last").over(_across_slices(partition_by)).alias("_carried"))
+        )
+        within = _within_slice(["_row"])
+        opening = F.when(F.row_number().over(within) == 1, F.col("_carried"))
+        previous = opening.otherwise(F.lag(value).over(within))
+        return rows.join(carried, "_slice").withColumn(name, previous)
+
+    return _over_groups(df, name, F.lag(value).over, in_slices, order_by, partition_by)
 
 
 def lag_delta(
-    df: DataFrame,
-    value: str,
-    order_by: SortKeys,
-    partition_by: Sequence[str] = (),
-    slice_by: Column | None = None,
+    df: DataFrame, value: str, order_by: SortKeys, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the preceding row's number as ``previous`` and the exact difference as ``change``."""
-    rows = with_previous(df, "previous", value, order_by, partition_by, slice_by)
+    rows = with_previous(df, "previous", value, order_by, partition_by)
     return rows.withColumn("change", exact_add(F.col(value), -F.col("previous")))
 
 
@@ -82,57 +66,101 @@ def with_running(
     partition_by: Sequence[str] = (),
     slice_by: Column | None = None,
 ) -> DataFrame:
-    """Add the aggregate of the non-null values from the group's first row to this one."""
+    """Add the aggregate of the non-null values from the group's first row to this one.
+
+    ``slice_by`` saves the counting and the sort. It is an expression that never falls along the
+    order and leaves few rows per value, such as the :func:`block_of` an offset.
+    """
     aggregate, combine = _AGGREGATES[how]
-    if slice_by is None and _groups_are_small(df, partition_by):
-        so_far = _whole_group(partition_by, order_by).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(name, aggregate(value).over(so_far))
-    rows = _sliced(df, order_by, partition_by, slice_by)
-    earlier_slices = _across_slices(partition_by).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy("_slice")
-        .agg(aggregate(value).alias("_total"))
-        .select("_slice", aggregate("_total").over(earlier_slices).alias("_carried"))
-    )
-    so_far = _within_slice(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        rows.withColumn(name, aggregate(value).over(so_far))
-        .join(carried, "_slice")
-        .withColumn(name, combine(F.col("_carried"), F.col(name)))
-        .drop("_slice", "_carried")
-    )
+
+    def so_far(window: WindowSpec) -> Column:
+        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        earlier_slices = _across_slices(partition_by).rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            rows.groupBy("_slice")
+            .agg(aggregate(value).alias("_total"))
+            .select("_slice", aggregate("_total").over(earlier_slices).alias("_carried"))
+        )
+        return (
+            rows.withColumn(name, so_far(_within_slice(order_by)))
+            .join(carried, "_slice")
+            .withColumn(name, combine(F.col("_carried"), F.col(name)))
+        )
+
+    if slice_by is not None:
+        return in_slices(_with_slice(df, partition_by, slice_by)).select(*df.columns, name)
+    return _over_groups(df, name, so_far, in_slices, order_by, partition_by)
 
 
 def with_row_number(
-    df: DataFrame,
-    name: str,
-    order_by: SortKeys,
-    partition_by: Sequence[str] = (),
-    slice_by: Column | None = None,
+    df: DataFrame, name: str, order_by: SortKeys, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group from 1 without gaps, as a bigint."""
-    return with_running(df, name, "sum", F.lit(1), order_by, partition_by, slice_by)
+    return with_running(df, name, "sum", F.lit(1), order_by, partition_by)
 
 
 def rank_by(
     df: DataFrame, name: str, value: str, spread_by: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Rank by ``value`` descending, nulls last. Ties share a rank and leave a gap.
+    """Rank by ``value`` descending, nulls last, as a bigint. Ties share a rank and leave a gap.
 
     ``spread_by`` names a column that differs between rows. It has no effect on the ranks, but lets
     a very large tie span several slices.
     """
     descending = F.col(value).desc_nulls_last()
-    if _groups_are_small(df, partition_by):
-        rank = F.rank().over(_whole_group(partition_by, [descending]))
-        return df.withColumn(name, rank.cast("bigint"))
-    rows = _sliced(df, [descending, spread_by], partition_by, None).withColumn(
-        "_rank", F.rank().over(_within_slice([descending]))
-    )
+
+    def rank(window: WindowSpec) -> Column:
+        return F.rank().over(window.orderBy(descending)).cast("bigint")
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_rank", rank(Window.partitionBy("_slice")))
+        continued_tie = F.when(F.col(value).eqNullSafe(F.col("_open_value")), F.col("_open_rank"))
+        overall = F.coalesce(continued_tie, F.col("_before") + F.col("_rank"))
+        carried = _ranks_at_cuts(rows, value, partition_by)
+        return rows.join(carried, "_slice").withColumn(name, overall)
+
+    return _over_groups(df, name, rank, in_slices, [descending, spread_by], partition_by)
+
+
+def _over_groups(
+    df: DataFrame,
+    name: str,
+    in_window: Callable[[WindowSpec], Column],
+    in_slices: Callable[[DataFrame], DataFrame],
+    order_by: SortKeys,
+    partition_by: Sequence[str],
+) -> DataFrame:
+    """Add the column ``name``: to ordinary groups by ``in_window``, to hot ones by ``in_slices``.
+
+    The latter is given rows with a ``_slice``, and a ``_row`` that rises along the order.
+    """
+
+    def plain(rows: DataFrame) -> DataFrame:
+        whole_group = Window.partitionBy(*partition_by).orderBy(*order_by)
+        return rows.withColumn(name, in_window(whole_group))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        in_order = rows.orderBy(*partition_by, *order_by)
+        numbered = materialize(in_order.withColumn("_row", F.monotonically_increasing_id()))
+        slices = _with_slice(numbered, partition_by, block_of("_row"))
+        return in_slices(slices).select(*df.columns, name)
+
+    if not partition_by:
+        return sliced(df)
+    is_hot = hot_key_condition(df, partition_by)
+    if is_hot is None:
+        return plain(df)
+    return plain(df.where(~is_hot)).unionByName(sliced(df.where(is_hot)))
+
+
+def _ranks_at_cuts(rows: DataFrame, value: str, partition_by: Sequence[str]) -> DataFrame:
+    """Per slice: the number of rows ``_before`` it, and the value and rank of the last of them."""
     across = _across_slices(partition_by)
     same_last_value = Window.partitionBy(*_group_of_slice(partition_by), "_last")
     rank_of_last = F.min(F.col("_before") + F.col("_last_rank")).over(same_last_value)
-    carried = (
+    return (
         rows.groupBy("_slice")
         .agg(
             F.count("*").alias("_rows"),
@@ -148,26 +176,10 @@ def rank_by(
             F.lag("_last_rank").over(across).alias("_open_rank"),
         )
     )
-    continued_tie = F.when(F.col(value).eqNullSafe(F.col("_open_value")), F.col("_open_rank"))
-    rank = F.coalesce(continued_tie, F.col("_before") + F.col("_rank"))
-    return rows.join(carried, "_slice").select(*df.columns, rank.alias(name))
-
-
-def _groups_are_small(df: DataFrame, partition_by: Sequence[str]) -> bool:
-    if not partition_by:
-        return False
-    limit = int(df.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(_DEFAULT_WINDOW_LIMIT)))
-    sizes = df.groupBy(*partition_by).agg(F.count("*").alias("_rows"))
-    return sizes.where(F.col("_rows") > limit).isEmpty()
 
 
-def _sliced(
-    df: DataFrame, order_by: SortKeys, partition_by: Sequence[str], slice_by: Column | None
-) -> DataFrame:
+def _with_slice(df: DataFrame, partition_by: Sequence[str], slice_by: Column) -> DataFrame:
     """Add ``_slice``: group and slice as one struct, which joins even when a key is null."""
-    if slice_by is None:
-        in_order, position = df.orderBy(*partition_by, *order_by), F.monotonically_increasing_id()
-        return materialize(_sliced(in_order, order_by, partition_by, block_of(position)))
     return df.withColumn("_slice", F.struct(*partition_by, slice_by.alias("_position")))
 
 
@@ -175,10 +187,6 @@ def _group_of_slice(partition_by: Sequence[str]) -> list[Column]:
     return [F.col("_slice")[name] for name in partition_by]
 
 
-def _whole_group(partition_by: Sequence[str], order_by: SortKeys) -> WindowSpec:
-    return Window.partitionBy(*partition_by).orderBy(*order_by)
-
-
 def _within_slice(order_by: SortKeys) -> WindowSpec:
     return Window.partitionBy("_slice").orderBy(*order_by)
 

@@ -2,16 +2,21 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 _MAX_ACTIONS_AT_ONCE = 8
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
-    """Run all actions under the caller's job group and tags; then raise the first failure."""
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run all actions under the caller's job group and tags, and return their results in order.
+
+    The first failure is raised once all of them have ended.
+    """
     with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -1,5 +1,6 @@
 """Spark sessions with the settings that the library's results depend on."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -44,6 +45,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def enough_tasks(spark: SparkSession) -> int:
+    """A number of tasks that keeps the whole cluster busy."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, 2 * spark.sparkContext.defaultParallelism)
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10MB`` or ``-1`` as a number of bytes."""
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block, and then put the former values back."""

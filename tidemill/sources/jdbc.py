@@ -3,9 +3,13 @@
 import os
 import re
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemill.session import configure
 
@@ -19,20 +23,37 @@ _ROWS_PER_TRIP = "10000"
 
 @dataclass(frozen=True)
 class Database:
-    """A database at a JDBC ``url`` that is sent at most ``connections`` connections at a time."""
+    """A database at a JDBC ``url`` that is sent at most ``connections`` connections at a time.
+
+    It must take names in double quotes, as standard SQL does.
+    """
 
     spark: SparkSession
     url: str
     connections: int = 8
 
     def append(self, df: DataFrame, table: str) -> None:
-        """Insert all rows, creating the table if it is absent.
+        """Insert all rows or none, creating the table if it is absent.
 
-        Each task is one transaction. A task that is lost just after its commit runs again, so
-        delivery is at least once; give the table a primary key where that matters.
+        A task that is lost just after its commit runs again and commits its rows twice. So the
+        tasks write to a staging table, and one statement moves one attempt of each task from there.
         """
-        writer = df.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_TRIP)
-        writer.jdbc(self.url, table, mode="append", properties=_credentials())
+        self._write(df.limit(0), table)
+        staging = f"{table}_{uuid.uuid4().hex[:8]}"
+        tagged = _with_task_attempt(df.coalesce(self.connections))
+        self._write(tagged.limit(0), staging)
+        try:
+            self._write(tagged, staging)
+            latest = f'SELECT MAX("task_attempt") AS latest FROM {staging} GROUP BY "task_no"'
+            attempts = ", ".join(str(row[0]) for row in self.read_query(latest).collect())
+            columns = ", ".join(map(_quoted, df.columns))
+            if attempts:
+                self._execute(
+                    f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+                    f' WHERE "task_attempt" IN ({attempts})'
+                )
+        finally:
+            self._execute(f"DROP TABLE {staging}")
 
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
         """Scan a table; filters on the result run in the database.
@@ -41,7 +62,8 @@ class Database:
         """
         options = {}
         if split_by:
-            extremes = f'SELECT MIN("{split_by}") AS lo, MAX("{split_by}") AS hi FROM {table}'
+            key = _quoted(split_by)
+            extremes = f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}"
             low, high = self.read_query(extremes).first()
             if low is not None:
                 options = {
@@ -57,6 +79,18 @@ class Database:
         """Scan the result of a query in the database's own dialect."""
         return self.read_table(f"({query}) scanned", split_by)
 
+    def _write(self, df: DataFrame, table: str) -> None:
+        writer = df.write.option("batchsize", _ROWS_PER_TRIP)
+        writer.jdbc(self.url, table, mode="append", properties=_credentials())
+
+    def _execute(self, statement: str) -> None:
+        """Run a statement that returns no rows, which Spark's reader and writer cannot."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(_credentials())
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
 
 def scratch_table(spark: SparkSession, purpose: str) -> tuple[Database, str]:
     """The database named by ``spark.tidemill.jdbcUrl``, and an unused table name in it.
@@ -72,6 +106,21 @@ def scratch_table(spark: SparkSession, purpose: str) -> tuple[Database, str]:
     return Database(spark, url), f"{purpose}_{uuid.uuid4().hex[:12]}"
 
 
+def _with_task_attempt(df: DataFrame) -> DataFrame:
+    """Add which task handles each row, and which attempt at that task."""
+
+    @F.pandas_udf("bigint")
+    def task_attempt(task_no: pd.Series) -> pd.Series:
+        return pd.Series(TaskContext.get().taskAttemptId(), index=task_no.index)
+
+    numbered = df.withColumn("task_no", F.spark_partition_id())
+    return numbered.withColumn("task_attempt", task_attempt("task_no"))
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
 def _credentials() -> dict[str, str]:
     return {
         name: os.environ[variable]

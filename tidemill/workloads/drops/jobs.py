@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.plans.workspace import materialize
-from tidemill.session import session_settings
+from tidemill.session import enough_tasks, session_settings
 from tidemill.sources.folders import ensure_exists
 from tidemill.sources.formats import read_csv
 from tidemill.sources.lines import number_lines, read_arrivals, watch_directory
@@ -50,7 +50,7 @@ def filter_file_drops(
     ensure_exists(spark, watched_dir)
     log.create(screening.VERDICT_SCHEMA)
     drops = watch_directory(spark, watched_dir).where(screening.is_drop(F.col("file_name")))
-    with session_settings(spark, {_LISTING_TASKS: spark.conf.get("spark.sql.shuffle.partitions")}):
+    with session_settings(spark, {_LISTING_TASKS: str(enough_tasks(spark))}):
         run_batches(drops, process, checkpoint, every)
 
 

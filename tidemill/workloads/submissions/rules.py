@@ -68,16 +68,11 @@ def admit_unique(checked: DataFrame, existing: DataFrame) -> DataFrame:
     the earliest. An invalid submission does not reserve its email.
     """
     claims = checked.withColumn("claim", F.when(F.col("reason").isNull(), F.col("form.email")))
-    earliest = F.min(F.struct("received_at", "submission_id"))["submission_id"]
-    winners = claims.groupBy("claim").agg(earliest.alias("winner"))
-    # The store may dwarf the batch, so it is narrowed to the claimed emails without a shuffle.
-    taken = semi_join(existing.select(F.col("email").alias("claim")), claims, ["claim"])
-    verdicts = winners.join(taken.distinct().withColumn("taken", F.lit(True)), "claim", "left")
     repeat = F.when(F.col("taken"), "already_stored").when(
         F.col("submission_id") != F.col("winner"), "repeat_in_batch"
     )
     return (
-        lookup_join(claims, verdicts, ["claim"])
+        lookup_join(claims, _contested(claims, existing), ["claim"])
         .withColumn("reason", F.coalesce("reason", repeat))
         .select(*checked.columns)
     )
@@ -93,5 +88,25 @@ def submission_anomalies(submissions: DataFrame) -> DataFrame:
     )
 
 
+def _contested(claims: DataFrame, existing: DataFrame) -> DataFrame:
+    """The emails that are ``taken`` or claimed more than once, with the earliest as ``winner``."""
+    # The store may dwarf the batch, so it is narrowed to the claimed emails without a shuffle.
+    stored = semi_join(existing.select(F.col("email").alias("claim")), claims, ["claim"])
+    bids = claims.where(F.col("claim").isNotNull()).select(
+        "claim", F.struct("received_at", "submission_id").alias("bid")
+    )
+    return (
+        bids.unionByName(stored, allowMissingColumns=True)
+        .groupBy("claim")
+        .agg(
+            F.count("*").alias("holders"),
+            F.bool_or(F.col("bid").isNull()).alias("taken"),
+            F.min("bid")["submission_id"].alias("winner"),
+        )
+        .where(F.col("holders") > 1)
+        .drop("holders")
+    )
+
+
 def _birth_date() -> Column:
     return parse_date(F.col("birth_date"), padded=False)

@@ -1,6 +1,7 @@
 """Named queries over the user table and its statement log."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.times import instant
 from tidemill.operators.mutation import audit_changes
 from tidemill.operators.reports import stack
+from tidemill.plans.concurrent import run_together
 from tidemill.plans.workspace import work_folder
 from tidemill.sources.datasets import AS_OF, load
 from tidemill.sources.jdbc import scratch_table
@@ -37,7 +39,8 @@ def users_audit_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
     trail = audit_trail(load(spark, data_dir, "app_users"), load(spark, data_dir, "user_writes"))
     audit = write_table(trail, f"{folder}/audit")
     days = [AS_OF.date() - timedelta(days=back) for back in (3, 2, 1)]
-    exports = {str(day): jobs.export_audit_day(audit, day, f"{folder}/exports") for day in days}
+    runs = [partial(jobs.export_audit_day, audit, day, f"{folder}/exports") for day in days]
+    exports = dict(zip(map(str, days), run_together(spark, runs), strict=True))
     return stack(exports, "export_date").withColumn("export_date", F.to_date("export_date"))
 
 
