@@ -21,6 +21,9 @@ _MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file that is moved into place keeps its age.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+# A CSV whose cells may hold line breaks cannot be split between tasks, so its files stay small.
+_CSV_ROWS_PER_FILE = 250_000
+
 # By default Spark's CSV writer trims text, drops microseconds and escapes with a backslash.
 LOSSLESS_CSV = {
     "escape": '"',
@@ -78,7 +81,7 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV that :func:`read_csv` reads back without loss. No rows give a header alone."""
-    df.write.csv(path, header=True, **LOSSLESS_CSV)
+    df.write.option("maxRecordsPerFile", _CSV_ROWS_PER_FILE).csv(path, header=True, **LOSSLESS_CSV)
 
 
 def read_json(

@@ -2,13 +2,14 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import rounded_quotient
 from tidemill.functions.text import is_digits, is_letters, strip_space
-from tidemill.operators.reports import as_figures, count_by, leading, most_frequent, stack
+from tidemill.operators.reports import as_figures, leading, most_frequent, stack
 from tidemill.operators.rows import filter_computed, top_k
+from tidemill.plans.workspace import materialize
 
 
 def clean_words(lines: DataFrame) -> DataFrame:
@@ -17,30 +18,41 @@ def clean_words(lines: DataFrame) -> DataFrame:
     return filter_computed(words, F.col("word") != "")
 
 
-def word_summary(words: DataFrame) -> DataFrame:
-    """The number of words, their lengths, and how many are all digits or all letters."""
-    word, length = F.col("word"), F.length("word")
-    return words.agg(
-        F.count("*").alias("entries"),
-        F.min(length).alias("min_length"),
-        F.max(length).alias("max_length"),
-        rounded_quotient(F.sum(length), F.count("*"), 0, half_even=True).alias("mean_length"),
-        F.count_if(is_digits(word)).alias("digits_only"),
-        F.count_if(is_letters(word)).alias("letters_only"),
+def count_traits(words: DataFrame, affix_length: int = 3) -> DataFrame:
+    """The ``amount`` of words per shape, per ``prefix`` and per ``suffix``, from one pass.
+
+    A shape is a ``length`` and whether the word is all ``digits`` or all ``letters``. Each row
+    counts one of the three and has nulls for the others. A short word is its own prefix and suffix.
+    """
+    word, shape = F.col("word"), ["length", "digits", "letters"]
+    traits = words.select(
+        F.length(word).alias("length"),
+        is_digits(word).alias("digits"),
+        is_letters(word).alias("letters"),
+        F.left(word, F.lit(affix_length)).alias("prefix"),
+        F.right(word, F.lit(affix_length)).alias("suffix"),
     )
+    by_trait = traits.groupingSets([shape, ["prefix"], ["suffix"]], *traits.columns)
+    return by_trait.agg(F.count("*").alias("amount"))
 
 
-def word_length_histogram(words: DataFrame) -> DataFrame:
-    """The ``amount`` of words for each length, as ``label``."""
-    return count_by(words, F.length("word"))
+def word_summary(traits: DataFrame) -> DataFrame:
+    """The number of words, their lengths, and how many are all digits or all letters."""
+    characters = F.sum(F.col("length") * F.col("amount"))
+    return traits.where(F.col("length").isNotNull()).agg(
+        _words().alias("entries"),
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
+        rounded_quotient(characters, _words(), 0, half_even=True).alias("mean_length"),
+        _words("digits").alias("digits_only"),
+        _words("letters").alias("letters_only"),
+    )
 
 
-def top_affixes(
-    words: DataFrame, side: Literal["prefix", "suffix"], length: int = 3, k: int = 5
-) -> DataFrame:
-    """The commonest beginnings or endings. A shorter word counts whole."""
-    cut = {"prefix": F.left, "suffix": F.right}[side]
-    return leading(count_by(words, cut("word", F.lit(length))), k)
+def words_per(traits: DataFrame, trait: str) -> DataFrame:
+    """The ``amount`` of words for each value of a counted trait, as ``label``."""
+    counted = traits.where(F.col(trait).isNotNull())
+    return counted.groupBy(F.col(trait).alias("label")).agg(_words().alias("amount"))
 
 
 def extreme_words(words: DataFrame, end: Literal["longest", "shortest"], k: int = 5) -> DataFrame:
@@ -55,32 +67,33 @@ def palindromes(words: DataFrame) -> DataFrame:
     return words.where(F.col("word") == F.reverse("word"))
 
 
-def password_profile(words: DataFrame) -> DataFrame:
+def password_profile(words: DataFrame, k: int = 5) -> DataFrame:
     """A summary and the commonest lengths, beginnings and endings of a password list."""
-    top_lengths = leading(word_length_histogram(words), 5)
-    return stack(
-        {
-            "summary": as_figures(word_summary(words), "bigint"),
-            "top_length": _with_text_label(top_lengths),
-            "top_prefix": top_affixes(words, "prefix"),
-            "top_suffix": top_affixes(words, "suffix"),
-        }
-    ).drop("place")
+    traits = materialize(count_traits(words))
+    commonest = {
+        f"top_{trait}": _with_text_label(leading(words_per(traits, trait), k)).drop("place")
+        for trait in ("length", "prefix", "suffix")
+    }
+    return stack({"summary": as_figures(word_summary(traits), "bigint"), **commonest})
 
 
 def dictionary_profile(words: DataFrame, letter: str = "ё") -> DataFrame:
     """The size, extreme words and lengths of a dictionary, and its words with ``letter``."""
-    histogram = word_length_histogram(words)
+    word = F.col("word")
+    by_trait = words.groupBy(F.length(word).alias("length"), word.contains(letter).alias("found"))
+    traits = materialize(by_trait.agg(F.count("*").alias("amount")))
+    histogram = words_per(traits, "length")
     # The window sees one row per distinct length.
     by_length = histogram.withColumn("place", F.row_number().over(Window.orderBy("label")))
+    overall = F.lit(1).alias("place"), F.lit("all").alias("label")
     return stack(
         {
             "longest": extreme_words(words, "longest"),
             "shortest": extreme_words(words, "shortest"),
             "length_histogram": _with_text_label(by_length),
             "modal_length": _with_text_label(most_frequent(histogram)),
-            "word_count": _count_of_all(words),
-            "with_letter": _count_of_all(words.where(F.col("word").contains(letter))),
+            "word_count": traits.agg(*overall, _words().alias("amount")),
+            "with_letter": traits.agg(*overall, _words("found").alias("amount")),
         }
     )
 
@@ -89,7 +102,7 @@ def _with_text_label(figures: DataFrame) -> DataFrame:
     return figures.withColumn("label", F.col("label").cast("string"))
 
 
-def _count_of_all(words: DataFrame) -> DataFrame:
-    return words.agg(
-        F.lit(1).alias("place"), F.lit("all").alias("label"), F.count("*").alias("amount")
-    )
+def _words(flag: str | None = None) -> Column:
+    """Aggregate: the number of words behind rows of counts, or behind those with a flag."""
+    amount = F.when(F.col(flag), F.col("amount")) if flag else F.col("amount")
+    return F.coalesce(F.sum(amount), F.lit(0))
