@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tests.support import nulls_last, rows, text_files
-from tidemill.sources.datasets import load
+from tidemill.sources.datasets import SCHEMAS, load
 from tidemill.sources.formats import from_rows
 from tidemill.workloads.retail import cleaning, jobs
 from tidemill.workloads.retail.queries import retail_random_sample
@@ -100,8 +100,17 @@ def test_files_whose_columns_come_in_another_order_are_refused(spark, tmp_path):
         jobs.report_sales(spark, folder, str(tmp_path))
 
 
-def test_the_sample_is_repeatable_and_even_in_every_category(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
+@pytest.fixture(params=["typical", "copies"])
+def data_dir(request, spark, data_root, tmp_path):
+    """The sample's tables. In the second, half of the rows are one sale and half are all null."""
+    if request.param == "typical":
+        return str(data_root / "sf0.1")
+    copies = from_rows(spark, [["x"] * 11, [None] * 11] * 4_000, SCHEMAS["retail_transactions"])
+    copies.write.parquet(str(tmp_path / "retail_transactions.parquet"))
+    return str(tmp_path)
+
+
+def test_the_sample_is_repeatable_and_even_in_every_category(spark, data_dir):
     sales = rows(load(spark, data_dir, "retail_transactions"))
     sample = rows(retail_random_sample(spark, data_dir))
     assert sample == rows(retail_random_sample(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from tests.support import NOW, rows, run_with_stops
+from tests.support import NOW, Feed, rows, run_with_stops
 from tidemill.workloads.receipts.queries import receipt_console_preview
 from tidemill.workloads.topics import jobs
 
@@ -46,9 +46,10 @@ def test_a_preview_prints_the_first_messages_of_each_batch_in_full(feed, checkpo
     assert "third" not in printed
 
 
-def test_the_receipt_preview_returns_the_ten_messages_that_it_printed(spark, data_root, capsys):
-    shown = rows(receipt_console_preview(spark, str(data_root / "sf0.001")))
+def test_the_receipt_preview_returns_the_ten_messages_that_it_printed(spark, tmp_path, capsys):
+    payloads = [None, "", '{"items": [', "x" * 500, *["я"] * 9]
+    Feed(spark, tmp_path / "receipt_messages.parquet").send(*payloads)
+    shown = rows(receipt_console_preview(spark, str(tmp_path)), "msg_offset", "payload")
+    assert shown == list(enumerate(payloads[:10]))
     printed = capsys.readouterr().out
-    stored = spark.read.parquet(str(data_root / "sf0.001" / "receipt_messages.parquet"))
-    assert shown == rows(stored, "arrived_at", "partition_id", "msg_offset", "payload")[:10]
-    assert all(payload in printed for *_, payload in shown if payload)
+    assert "x" * 500 in printed and printed.count("я") == 6

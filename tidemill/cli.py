@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill import catalog
 from tidemill.plans.inspection import summarize_plan
-from tidemill.session import build_session
+from tidemill.session import build_session, enough_tasks
 from tidemill.sources.jdbc import Database
 from tidemill.sources.tables import StoredTable, read_table, write_table
 from tidemill.sources.topics import Topic, open_topic
@@ -54,6 +54,17 @@ def read(table: DataFrame) -> DataFrame:
     return table
 
 
+def compact(table: StoredTable) -> None:
+    """Rewrite a table that many small batches have filled, between two runs of its job."""
+    table.replace(table.read().coalesce(enough_tasks(table.spark)))
+
+
+def list_superseded(table: StoredTable) -> None:
+    """Print the folders of a table that its latest version no longer reads."""
+    for folder in table.superseded_folders():
+        print(folder)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Spark's own settings come from ``spark-submit``."""
     options = build_parser().parse_args(arguments)
@@ -82,7 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemill", description="Run a job or a named query.")
     parser.add_argument("--quiet", action="store_true", help="do not log what is written")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for job in (query, list_queries, read, *catalog.jobs().values()):
+    for job in (query, list_queries, read, compact, list_superseded, *catalog.jobs().values()):
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job)
         )

@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tidemill.operators.skew import hot_key_condition
 from tidemill.plans.workspace import materialize
@@ -15,6 +16,8 @@ logger = logging.getLogger(__name__)
 # Spark's broadcast threshold is meant for compressed bytes, while lookups are measured as text.
 _TEXT_BYTES_PER_STORED_BYTE = 3
 
+_FEW_KEYS = 200
+
 
 def lookup_join(
     df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -56,7 +59,19 @@ def within_range_of(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     skips all files and row groups outside it.
     """
     ends = other.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    return df.where(F.col(key).between(*(F.lit(end).cast(df.schema[key].dataType) for end in ends)))
+    return df.where(F.col(key).between(*_literals(ends, df.schema[key].dataType)))
+
+
+def with_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A :func:`semi_join` that lets the scan of a long history skip what a batch does not touch.
+
+    A batch with few keys needs no join at all: they become a filter.
+    """
+    keys = batch.select(key).distinct().select(F.col(key).cast("string")).take(_FEW_KEYS + 1)
+    if len(keys) > _FEW_KEYS:
+        return semi_join(within_range_of(history, batch, key), batch, [key])
+    wanted = _literals([text for (text,) in keys], history.schema[key].dataType)
+    return history.where(F.col(key).isin(wanted))
 
 
 def join_within_days(
@@ -81,6 +96,11 @@ def join_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return before.join(new.select(key, F.struct(*new.columns).alias("new")), key)
 
 
+def _literals(texts: Sequence[str | None], data_type: DataType) -> list[Column]:
+    """Values pass through Python as text, which keeps times out of the machine's own zone."""
+    return [F.lit(text).cast(data_type) for text in texts]
+
+
 def _size_in_bytes(df: DataFrame) -> int:
     """The size of the rows as JSON. Spark's own estimates go by compressed files, or are absent."""
     as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.operators.joins import semi_join, within_range_of
+from tidemill.operators.joins import with_keys_of
 from tidemill.sources.formats import from_rows
 from tidemill.sources.tables import StoredTable
 
@@ -55,8 +55,7 @@ class RevisedReport:
     def _totals_of_periods_in(self, fresh: DataFrame) -> DataFrame:
         if self._totals.version() == 1:
             return fresh
-        nearby = within_range_of(self._totals.read(), fresh, self._period)
-        return semi_join(nearby, fresh, [self._period])
+        return with_keys_of(self._totals.read(), fresh, self._period)
 
     def _revision(self, fresh: DataFrame, totals: DataFrame) -> DataFrame:
         # A row without a place stands for each touched period, so that a report can become empty.
