@@ -124,6 +124,7 @@ def _receipt_messages() -> list[tuple]:
             receipt("d", "West", "clock not set", ("tv", 300.0, 2)),
             receipt("e", "West", "2025-02-30T10:00:00", ("tea", 1.0, 0)),
             receipt("f", "West", "2025-06-17T11:50:29.5", *((f"n{n}", 1.0, 1) for n in range(12))),
+            receipt("h", "West", "2025-06-17T1:50:00", ("tv", 600.0, 1), ("tv", 1.0, 1.5)),
             receipt("g", "West", "2025-06-17T11:59:00"),
             {"store_id": "not a number", "items": [{"price": 2, "quantity": 2}, {}]},
         ],

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from tidemill.operators.rows import deduplicate, drop_incomplete, sample_rows, top_k
+from tidemill.operators.rows import deduplicate, drop_incomplete, least_per_key, sample_rows, top_k
 from tidemill.plans.inspection import summarize_plan
 from tidemill.sources.formats import from_rows
 
@@ -32,6 +32,14 @@ def test_a_large_group_is_cut_down_before_the_shuffle(scores):
         assert operators.index("WindowGroupLimit") < operators.index("Exchange")
 
 
+def test_the_least_text_is_found_without_sorting_the_input(spark):
+    df = from_rows(spark, [[1, "b"], [1, "a"], [1, "b"], [2, None], [None, "c"]], "k int, v string")
+    least = least_per_key(df, ["k"], "v")
+    operators = summarize_plan(least).operators
+    assert operators.index("Exchange") < operators.index("Sort")
+    assert rows(least) == [(1, "a")]
+
+
 def test_nan_is_as_incomplete_as_null(spark):
     df = from_rows(spark, [["NaN", 1.0], ["a", nan], [None, 1.0]], "name string, score double")
     assert rows(drop_incomplete(df, df.columns)) == [("NaN", 1.0)]

@@ -52,6 +52,24 @@ def test_a_file_that_was_written_long_before_it_arrived_is_taken(process, tmp_pa
     assert names_in(tmp_path / "archive") == ["new.csv", "old.csv"]
 
 
+def test_the_log_names_the_first_defect_of_a_file(process, table, tmp_path):
+    files = {
+        "a.csv": ["t,1,A"],
+        "b.csv": [HEADER, "", "t,1,A,x", "t,many,A"],
+        "c.csv": [HEADER, "t,many,A", "t,1,A,x"],
+        "d.csv": [HEADER, HEADER],
+        "unread at 12:00.csv": [HEADER],
+    }
+    text_files(tmp_path / "watched", files)
+    process()
+    assert rows(table("output/_log").read(), "file_name", "error") == [
+        ("a.csv", f"the first line is not {HEADER}"),
+        ("b.csv", "line 3: too many fields"),
+        ("c.csv", "line 2: the value is not a number"),
+        ("d.csv", "line 2: the header comes again"),
+    ]
+
+
 def test_a_long_source_is_published_in_parts(process, tmp_path, monkeypatch):
     monkeypatch.setattr(screening, "LINES_PER_PART", 3)
     text_files(tmp_path / "watched", {"a.csv": [HEADER, *(f"t,{n},A" for n in range(1, 6))]})

@@ -16,6 +16,7 @@ logger = logging.getLogger(__name__)
 # Spark's broadcast threshold is meant for compressed bytes, while lookups are measured as text.
 _TEXT_BYTES_PER_STORED_BYTE = 3
 
+# Up to this many keys are written into a filter.
 _FEW_KEYS = 200
 
 
@@ -24,8 +25,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows per key. Null keys match nothing.
 
-    The lookup is computed at once and measured. Up to the session's broadcast threshold it is
-    broadcast, so that ``df`` is not shuffled at all. Beyond it, the rows of each hot key are spread
+    The lookup is computed at once and measured. If it fits the session's broadcast threshold it is
+    broadcast, so that ``df`` is not shuffled at all. Otherwise the rows of each hot key are spread
     over all tasks, and only the lookup rows of those keys are copied.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):

@@ -54,6 +54,17 @@ def deduplicate(df: DataFrame, keys: Sequence[str], order_by: SortKeys) -> DataF
     return df.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
+def least_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The least ``value`` of each key, among the rows in which both are complete.
+
+    Spark sorts all rows to take the least of a text, but finds the distinct ones by hashing. Only
+    those are sorted here.
+    """
+    columns = [*keys, value]
+    candidates = drop_incomplete(df.select(*columns).distinct(), columns)
+    return candidates.groupBy(*keys).agg(F.min(value).alias(value))
+
+
 def sample_rows(
     df: DataFrame, fraction: float = 0.01, seed: int = 42, key: str | None = None
 ) -> DataFrame:

@@ -75,6 +75,11 @@ def store_parsed(parsed: DataFrame, folder: str, name: str) -> DataFrame:
     return read_table(parsed.sparkSession, f"{folder}/{name}")
 
 
+def can_open(file_name: Column) -> Column:
+    """Whether Spark can read a file of this name: it skips hidden ones and fails on a colon."""
+    return ~file_name.rlike("^[._]|:")
+
+
 def source_file() -> Column:
     """The name of the file that a row was read from."""
     return _unescaped(F.col("_metadata.file_name"))

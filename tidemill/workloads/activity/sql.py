@@ -24,7 +24,7 @@ FROM {_TIMED} GROUP BY ALL
 
 SESSION_LOG_REPORT = f"""
 WITH purchases AS (
-    SELECT {exact("amount")} AS paid FROM activity_log
+    SELECT {exact("amount", 12)} AS paid FROM activity_log
     WHERE event_type = 'purchase' AND isfinite(amount)
 )
 SELECT (SELECT count(*) FROM (SELECT DISTINCT user_id FROM activity_log)) AS unique_users,

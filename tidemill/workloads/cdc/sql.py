@@ -1,15 +1,15 @@
 """What the change-capture queries return, stated independently in DuckDB's SQL."""
 
-from tidemill.workloads.sql_fragments import iso_time, topic_objects
+from tidemill.workloads.sql_fragments import iso_time, json_integer, topic_objects
 
 _CHANGES = f"""(
-SELECT partition_id, msg_offset, arrived_at, j->>'op' AS op, (j->>'$.source.lsn')::BIGINT AS lsn,
-    (j->>'$.before.id')::BIGINT AS old_id, (j->>'$.after.id')::BIGINT AS new_id,
+SELECT partition_id, msg_offset, arrived_at, j->>'op' AS op,
+    {json_integer("j", "source.lsn")} AS lsn,
+    {json_integer("j", "before.id")} AS old_id, {json_integer("j", "after.id")} AS new_id,
     j->>'$.after.name' AS name,
     CASE json_type(j, '$.after.created_at')
         WHEN 'VARCHAR' THEN {iso_time("(j->>'$.after.created_at')")}
-        WHEN 'UBIGINT' THEN make_timestamp((j->>'$.after.created_at')::BIGINT)
-        WHEN 'BIGINT' THEN make_timestamp((j->>'$.after.created_at')::BIGINT)
+        ELSE make_timestamp({json_integer("j", "after.created_at")})
     END AS created
 FROM {topic_objects("row_changes")}
 )"""

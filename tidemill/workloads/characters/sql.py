@@ -5,7 +5,7 @@ from tidemill.workloads.sql_fragments import exact, json_objects, lines_of, roun
 _CHARACTERS = f"""(
 SELECT file_name, line_no, j->>'name' AS name, j->>'species' AS species,
     j->>'homeworld' AS homeworld, (j->>'year_born')::DOUBLE AS born,
-    (j->>'height')::DECIMAL(9, 3) AS height, (j->>'weight')::DECIMAL(9, 3) AS weight
+    {exact("j->>'height'", 3)} AS height, {exact("j->>'weight'", 3)} AS weight
 FROM {json_objects(lines_of("characters"), "line_text")}
 QUALIFY 1 =
     row_number() OVER (PARTITION BY name, species, homeworld, born ORDER BY file_name, line_no)

@@ -10,6 +10,7 @@ from tidemill.functions.text import split_at
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.rows import filter_computed
 from tidemill.sources.formats import LOSSLESS_CSV, from_rows
+from tidemill.sources.lines import can_open
 
 # The columns of a drop, as its header names them.
 FIELDS = ("timestamp", "value", "category")
@@ -23,19 +24,19 @@ VERDICT_SCHEMA = (
 LINES_PER_PART = 1_000_000
 
 _NO_HEADER = f"the first line is not {HEADER}"
+_TOO_WIDE, _NOT_A_NUMBER = "too many fields", "the value is not a number"
 
 
 def is_drop(file_name: Column) -> Column:
-    """Whether a file is a CSV that Spark can open: neither hidden nor with a colon in its name."""
-    return file_name.endswith(".csv") & ~file_name.rlike("^[._]|:")
+    """Whether a file is a CSV that can be opened."""
+    return file_name.endswith(".csv") & can_open(file_name)
 
 
 def parse_drops(lines: DataFrame, limit: float) -> DataFrame:
     """Add to numbered lines their fields, whether they are ``kept``, and any ``defect``."""
     fields = {name: F.nullif(F.get("cells", at), F.lit("")) for at, name in enumerate(FIELDS)}
-    defect = F.when(F.size("cells") > len(FIELDS), "too many fields").when(
-        F.col("reading").isNull() & (F.col("value") != "NaN"), "the value is not a number"
-    )
+    not_a_number = F.col("reading").isNull() & (F.col("value") != "NaN")
+    defect = F.when(F.size("cells") > len(FIELDS), _TOO_WIDE).when(not_a_number, _NOT_A_NUMBER)
     return (
         lines.withColumn("cells", split_at(F.col("line_text"), ","))
         .withColumns(fields)
@@ -49,11 +50,13 @@ def judge_files(parsed: DataFrame) -> DataFrame:
     # Empty lines are passed over, but a file of nothing else still gets its verdict.
     line_no = F.when(F.col("line_text") != "", F.col("line_no"))
     is_header = F.col("line_text") == HEADER
-    bad_line = F.when(F.col("defect").isNotNull() & ~is_header, F.struct("line_no", "defect"))
-    first_bad, header_no = F.min(bad_line), F.when(is_header, line_no)
+    header_no = F.when(is_header, line_no)
+    first_bad = F.min(F.when(F.col("defect").isNotNull() & ~is_header, line_no))
+    first_wide = F.min(F.when(F.col("defect") == _TOO_WIDE, line_no))
+    first_defect = F.when(first_bad == first_wide, _TOO_WIDE).otherwise(_NOT_A_NUMBER)
     error = (
         F.when(~(F.min(header_no) == F.min(line_no)).eqNullSafe(True), _NO_HEADER)
-        .when(first_bad.isNotNull(), _at_line(first_bad["line_no"], first_bad["defect"]))
+        .when(first_bad.isNotNull(), _at_line(first_bad, first_defect))
         .when(F.count(header_no) > 1, _at_line(F.max(header_no), F.lit("the header comes again")))
     )
     sound = error.isNull()

@@ -63,7 +63,10 @@ FROM user_events GROUP BY ALL
 
 ORDERS_MONTHLY_TABLE_LOAD = """
 SELECT strftime(o_orderdate, '%Y%m')::INT AS order_month, count(*) AS orders,
-    count(DISTINCT o_custkey) AS buyers, sum(o_totalprice::DECIMAL(18, 4))::DOUBLE AS turnover
+    count(DISTINCT o_custkey) AS buyers,
+    if(bool_and(isfinite(o_totalprice)),
+        sum(try_cast(o_totalprice::VARCHAR AS DECIMAL(27, 12)))::DOUBLE, sum(o_totalprice))
+        AS turnover
 FROM orders GROUP BY ALL
 """
 

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import instant, parse_date
 from tidemill.operators.documents import decode_json
+from tidemill.operators.joins import lookup_join
 from tidemill.operators.ordered import block_of, with_running
 from tidemill.sources.formats import from_rows
 
@@ -45,6 +46,23 @@ def decode_markers(messages: DataFrame) -> DataFrame:
     return decode_imports(candidates).where("is_marker")
 
 
+def pending_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The entries after the last marker that the ledger has for their partition."""
+    with_ends = lookup_join(entries, _loaded_to(ledger), ["partition_id"])
+    return with_ends.where(_is_pending()).select(*entries.columns)
+
+
+def closed_entries(entries: DataFrame, markers: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The pending entries up to the last of some new markers in their partition."""
+    last = markers.groupBy("partition_id").agg(F.max("msg_offset").alias("last_marker"))
+    ranges = last.join(_loaded_to(ledger), "partition_id", "left")
+    return (
+        lookup_join(entries, ranges, ["partition_id"], "inner")
+        .where(_is_pending() & (F.col("msg_offset") <= F.col("last_marker")))
+        .select(*entries.columns)
+    )
+
+
 def frame_imports(entries: DataFrame) -> DataFrame:
     """Add ``marker_offset``, where the entry's import ends; null while it is still pending."""
     return with_running(
@@ -102,3 +120,11 @@ def freshness_alerts(ledger: DataFrame, expected: Sequence[str], check_date: dat
         .where(~F.col("fresh"))
         .select("table_name", F.lit(check_date).alias("check_date"), message.alias("message"))
     )
+
+
+def _loaded_to(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("partition_id").agg(F.max("marker_offset").alias("loaded_to"))
+
+
+def _is_pending() -> Column:
+    return F.col("loaded_to").isNull() | (F.col("msg_offset") > F.col("loaded_to"))

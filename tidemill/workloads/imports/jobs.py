@@ -4,20 +4,20 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidemill.operators.joins import lookup_join
 from tidemill.plans.workspace import materialize
 from tidemill.sources.tables import StoredTable
 from tidemill.sources.topics import Topic
 from tidemill.streaming.runs import run_batches
 from tidemill.workloads.imports.framing import (
     SALE_COLUMNS,
+    closed_entries,
     completed_sales,
     decode_imports,
     frame_imports,
     freshness_alerts,
     ledger_entries,
+    pending_entries,
 )
 
 
@@ -41,11 +41,11 @@ def load_marked_imports(
         staged.append(batch, label)
         markers = staged.read_labelled(label).where("is_marker")
         if not markers.isEmpty():
-            waiting = _not_loaded(staged.read(), ledger.read_before(label))
-            framed = materialize(frame_imports(_up_to_last(waiting, markers)))
+            closed = closed_entries(staged.read(), markers, ledger.read_before(label))
+            framed = materialize(frame_imports(closed))
             sales.append(completed_sales(framed), label)
             ledger.append(ledger_entries(framed, as_of), label)
-        staged.compact(lambda rows: _not_loaded(rows, ledger.read()))
+        staged.compact(lambda rows: pending_entries(rows, ledger.read()))
 
     staged.create(entries.schema)
     outline = frame_imports(staged.read())
@@ -66,15 +66,3 @@ def check_freshness(
 ) -> None:
     """Write an alert for every table without an import on the check date. No mail is sent."""
     alerts.replace(freshness_alerts(ledger, expected_tables, check_date))
-
-
-def _not_loaded(entries: DataFrame, ledger: DataFrame) -> DataFrame:
-    ends = ledger.groupBy("partition_id").agg(F.max("marker_offset").alias("loaded_to"))
-    beyond = F.col("loaded_to").isNull() | (F.col("msg_offset") > F.col("loaded_to"))
-    return lookup_join(entries, ends, ["partition_id"]).where(beyond).drop("loaded_to")
-
-
-def _up_to_last(entries: DataFrame, markers: DataFrame) -> DataFrame:
-    ends = markers.groupBy("partition_id").agg(F.max("msg_offset").alias("last_marker"))
-    closed = lookup_join(entries, ends, ["partition_id"], "inner")
-    return closed.where(F.col("msg_offset") <= F.col("last_marker")).drop("last_marker")

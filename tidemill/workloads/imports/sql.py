@@ -1,6 +1,6 @@
 """What the import queries return, stated independently in DuckDB's SQL."""
 
-from tidemill.workloads.sql_fragments import real_date, topic_objects
+from tidemill.workloads.sql_fragments import json_integer, real_date, topic_objects
 
 _FRAMED = f"""
 WITH entries AS {topic_objects("sales_imports")},
@@ -14,7 +14,7 @@ records AS (
 
 IMPORT_MARKED_LOAD = f"""
 {_FRAMED}
-SELECT partition_id, msg_offset, marker_offset, (j->>'id')::BIGINT AS sale_id,
+SELECT partition_id, msg_offset, marker_offset, {json_integer("j", "id")} AS sale_id,
     j->>'product' AS product, (j->>'amount')::DOUBLE AS amount, j->>'region' AS region
 FROM records
 """
@@ -23,7 +23,8 @@ IMPORT_LEDGER = f"""
 {_FRAMED}
 SELECT partition_id, msg_offset AS marker_offset, j->>'table' AS table_name,
     {real_date("(j->>'import_date')")} AS last_import_date,
-    TIMESTAMP '2025-06-17 12:00' AS load_timestamp, (j->>'row_count')::BIGINT AS declared_rows,
+    TIMESTAMP '2025-06-17 12:00' AS load_timestamp,
+    {json_integer("j", "row_count")} AS declared_rows,
     coalesce(came, 0) AS actual_rows, coalesce(declared_rows = actual_rows, false) AS counts_match
 FROM markers LEFT JOIN (
     SELECT partition_id, marker_offset AS msg_offset, count(*) AS came FROM records GROUP BY 1, 2

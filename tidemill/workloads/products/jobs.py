@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.mutation import delete_where, update_first
 from tidemill.plans.workspace import materialize
-from tidemill.sources.lines import number_lines, read_lines
+from tidemill.sources.lines import can_open, number_lines, read_lines
 from tidemill.sources.named_files import list_files
 from tidemill.sources.tables import StoredTable, write_table, write_tables
 from tidemill.workloads.products.collection import (
@@ -25,10 +25,12 @@ def reload_products(input_dir: str, collection: StoredTable, report_dir: str) ->
     A file that cannot be read loads nothing and is listed in the table unreadable_files.
     """
     spark = collection.spark
-    parsed = materialize(parse_product_files(number_lines(read_lines(spark, input_dir))))
+    openable = can_open(F.col("file_name"))
+    lines = number_lines(read_lines(spark, input_dir).where(openable))
+    parsed = materialize(parse_product_files(lines))
     collection.replace(loaded_products(parsed))
-    empty = list_files(spark, {"input": input_dir}).where(F.col("size_bytes") == 0)
-    unreadable = unreadable_files(parsed).union(empty.select("file_name"))
+    unread = list_files(spark, {"input": input_dir}).where(~openable | (F.col("size_bytes") == 0))
+    unreadable = unreadable_files(parsed).union(unread.select("file_name"))
     write_table(unreadable, f"{report_dir}/unreadable_files")
 
 

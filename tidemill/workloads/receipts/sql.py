@@ -1,13 +1,13 @@
 """What the receipt queries return, stated independently in DuckDB's SQL."""
 
-from tidemill.workloads.sql_fragments import exact, iso_time, json_objects
+from tidemill.workloads.sql_fragments import exact, iso_time, json_integer, json_objects
 
 _ITEMS = f"""
 SELECT partition_id, msg_offset, arrived_at, item_no::INT AS item_no,
     j->>'store_name' AS store_name, j->>'check_id' AS check_id,
     {iso_time("(j->>'timestamp')")} AS ts,
     item->>'category' AS category, item->>'item_name' AS item_name,
-    (item->>'price')::DOUBLE AS price, (item->>'quantity')::INT AS quantity,
+    (item->>'price')::DOUBLE AS price, {json_integer("item", "quantity", "INT")} AS quantity,
     price * quantity AS item_total
 FROM (
     SELECT *, unnest(j->'$.items[*]') AS item, generate_subscripts(j->'$.items[*]', 1) AS item_no

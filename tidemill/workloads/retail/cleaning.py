@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.numbers import parse_decimal, rounded_quotient
 from tidemill.operators.columns import cast_columns, normalize_column_names, nullify_tokens
 from tidemill.operators.joins import lookup_join
-from tidemill.operators.rows import drop_incomplete, filter_computed, is_complete
+from tidemill.operators.rows import drop_incomplete, filter_computed, is_complete, least_per_key
 
 TEXT_COLUMNS = (
     "transaction_id",
@@ -38,9 +38,7 @@ def impute_from_peers(
     sales: DataFrame, target: str = "item", keys: Sequence[str] = ("category", "price_per_unit")
 ) -> DataFrame:
     """Fill ``target`` with its least value among the rows that have the same ``keys``."""
-    # Spark sorts all rows to take the least of a text, but finds distinct ones by hashing.
-    candidates = sales.select(*keys, target).distinct()
-    peers = drop_incomplete(candidates.groupBy(*keys).agg(F.min(target).alias("_peer")), keys)
+    peers = least_per_key(sales, keys, target).withColumnRenamed(target, "_peer")
     filled = F.coalesce(target, "_peer")
     return lookup_join(sales, peers, keys).withColumn(target, filled).drop("_peer")
 

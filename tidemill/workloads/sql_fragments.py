@@ -19,6 +19,12 @@ def topic_objects(topic: str) -> str:
     return json_objects(f"(FROM topic_messages WHERE topic = '{topic}')", "payload")
 
 
+def json_integer(document: str, path: str, data_type: str = "BIGINT") -> str:
+    """A field that is a JSON integer, or null. A plain cast would round a fraction."""
+    number = f"try_cast({document}->>'$.{path}' AS {data_type})"
+    return f"if(json_type({document}, '$.{path}') LIKE '%BIGINT', {number}, NULL)"
+
+
 def stripped(text: str) -> str:
     """The text without white space at its ends."""
     return f"regexp_replace({text}, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g')"
@@ -47,12 +53,14 @@ def iso_time(text: str) -> str:
     """The text as a time in UTC, whether or not it names an offset, or null."""
     has_offset = rf"regexp_matches({text}, 'T.*(Z|[+-][\d:]+)$')"
     with_offset = f"make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ)))"
-    return f"if({has_offset}, {with_offset}, try_cast({text} AS TIMESTAMP))"
+    time = f"if({has_offset}, {with_offset}, try_cast({text} AS TIMESTAMP))"
+    shape = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?"
+    return f"if(regexp_full_match({text}, '{shape}'), {time}, NULL)"
 
 
-def exact(number: str) -> str:
+def exact(number: str, places: int = 6) -> str:
     """A double as the decimal that it is written as; null for NaN."""
-    return f"try_cast(({number})::VARCHAR AS DECIMAL(26, 6))"
+    return f"try_cast(({number})::VARCHAR AS DECIMAL(26, {places}))"
 
 
 def rounded(numerator: str, denominator: str, places: int, function: str = "round") -> str:

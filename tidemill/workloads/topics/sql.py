@@ -1,5 +1,7 @@
 """What the topic queries return, stated independently in DuckDB's SQL."""
 
+from tidemill.workloads.sql_fragments import json_integer
+
 TOPIC_REPLAY_FROM_START = """
 SELECT run_no, topic, partition_id, count(*) AS messages, min(msg_offset) AS first_offset,
     max(msg_offset) AS last_offset, coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes
@@ -9,8 +11,7 @@ FROM (
 ) GROUP BY ALL
 """
 
-TOPIC_DECODE_INTEGER_STREAM = """
-SELECT event_id,
-    if(json_type(j, '$.k') LIKE '%BIGINT', try_cast(j->>'k' AS INT), NULL) AS decoded_value
+TOPIC_DECODE_INTEGER_STREAM = f"""
+SELECT event_id, {json_integer("j", "k", "INT")} AS decoded_value
 FROM (SELECT event_id, CASE WHEN json_valid(props) THEN props END::JSON AS j FROM events)
 """
