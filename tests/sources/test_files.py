@@ -1,7 +1,8 @@
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import rows, text_files
 from tidemill.session import session_settings
 from tidemill.sources.formats import from_rows
 from tidemill.sources.lines import number_lines, read_arrivals, read_lines, watch_directory
@@ -39,6 +40,14 @@ def test_lines_keep_their_numbers_when_the_cluster_changes_size(spark, tmp_path)
         assert rows(numbered) == [("a.txt", number, str(number)) for number in range(1, 501)]
 
 
+def test_a_long_file_among_many_small_ones_is_numbered_by_many_tasks(spark, tmp_path):
+    files = {f"{number}.txt": ["x"] for number in range(150)} | {"long.txt": ["x"] * 2_000}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        numbered = number_lines(read_lines(spark, text_files(tmp_path, files)))
+    per_task = numbered.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 2_000 / 3
+
+
 def test_a_long_file_is_put_together_from_pieces_in_order(spark, tmp_path):
     lines = [("long", number * 20_000, str(number)) for number in range(-20, 60)]
     assert write_files(from_rows(spark, lines[::-1], LINES), str(tmp_path)) == 1

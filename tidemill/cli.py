@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill import catalog
 from tidemill.plans.inspection import summarize_plan
-from tidemill.session import build_session, enough_tasks
+from tidemill.session import build_session
 from tidemill.sources.jdbc import Database
 from tidemill.sources.tables import StoredTable, read_table, write_table
 from tidemill.sources.topics import Topic, open_topic
@@ -56,7 +56,7 @@ def read(table: DataFrame) -> DataFrame:
 
 def compact(table: StoredTable) -> None:
     """Rewrite a table that many small batches have filled, between two runs of its job."""
-    table.replace(table.read().coalesce(enough_tasks(table.spark)))
+    table.replace(table.read())
 
 
 def list_superseded(table: StoredTable) -> None:

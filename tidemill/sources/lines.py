@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.parsing import accepted_lines, rejected_lines
 from tidemill.plans.workspace import materialize
-from tidemill.session import configure, enough_tasks
+from tidemill.session import configure
 from tidemill.sources.formats import FILES_OF_ANY_AGE
 from tidemill.sources.tables import read_table, write_tables
 
@@ -47,10 +47,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Give ``file_name``, ``line_no`` (from 1) and ``line_text`` for lines just as they were read.
 
     The lines of each split are counted, so the text itself need not be sorted. The files are read
-    once, at once: a second read would be split differently if executors had come or gone.
+    only once, as a second read would be split differently if executors had come or gone.
     """
-    # Many small files would otherwise leave every later step with as many nearly empty tasks.
-    lines = lines.coalesce(enough_tasks(lines.sparkSession))
     lines = materialize(lines.withColumn("read_order", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("file_name").orderBy("split_start")
     first_line_no = F.sum("lines").over(so_far) - F.col("lines") + 1
