@@ -5,8 +5,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark otherwise keeps the shuffle files of a finished action until its next garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -34,3 +39,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder, for plans that read it several times."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def spool(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, for large results: readers can skip columns and know the size.
+
+    The shuffle files that led to the result are released as soon as it is stored.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, purpose)
+    with session_settings(spark, RELEASE_SHUFFLES):
+        df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)

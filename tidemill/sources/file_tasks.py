@@ -6,9 +6,11 @@ This module imports nothing from the library, because it travels to the executor
 import posixpath
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,13 +18,41 @@ from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
 
+S3_SCHEMES = ("s3", "s3a")
+
 _DRAFTS = "_drafts"
 _COPY_BUFFER_BYTES = 2**22
 
 
-def write_pieces(folder_uri: str, batches: Batches) -> Batches:
+@dataclass(frozen=True)
+class Location:
+    """A folder, with all that a task needs to reach its storage."""
+
+    uri: str
+    s3_options: Mapping[str, object] = field(default_factory=dict, repr=False)
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        """The file system, and the folder's path in it."""
+        scheme, _, path = self.uri.partition("://")
+        if scheme in S3_SCHEMES:
+            return fs.S3FileSystem(**self.s3_options), unquote(path).rstrip("/")
+        return fs.FileSystem.from_uri(self.uri)
+
+    def add(self, name: str, content: bytes | memoryview) -> None:
+        """Write a file that appears whole or not at all, unless it exists already."""
+        files, folder = self.open()
+        target = _inside(folder, name)
+        if not _exists(files, target):
+            files.create_dir(f"{folder}/{_DRAFTS}")
+            draft = _new_draft(folder)
+            with files.open_output_stream(draft) as stream:
+                stream.write(content)
+            files.move(draft, target)
+
+
+def write_pieces(location: Location, batches: Batches) -> Batches:
     """Write each piece of sorted ``(piece, line_text)`` batches to a draft, and name the drafts."""
-    files, folder = _open(folder_uri)
+    files, folder = location.open()
     files.create_dir(f"{folder}/{_DRAFTS}")
     drafts = {}
     for piece, texts in groupby(_texts_by_piece(batches), key=itemgetter(0)):
@@ -34,9 +64,9 @@ def write_pieces(folder_uri: str, batches: Batches) -> Batches:
         yield pa.record_batch({"piece": list(drafts), "draft": list(drafts.values())})
 
 
-def join_pieces(folder_uri: str, batches: Batches) -> Batches:
+def join_pieces(location: Location, batches: Batches) -> Batches:
     """Turn the drafts of sorted ``(file_name, draft)`` batches into the files of those names."""
-    files, folder = _open(folder_uri)
+    files, folder = location.open()
     rows = (row for batch in batches for row in batch.to_pylist())
     written = 0
     for name, pieces in groupby(rows, key=itemgetter("file_name")):
@@ -48,9 +78,9 @@ def join_pieces(folder_uri: str, batches: Batches) -> Batches:
     yield _count(written)
 
 
-def move_files(source_uri: str, target_uri: str, batches: Batches) -> Batches:
+def move_files(origin: Location, destination: Location, batches: Batches) -> Batches:
     """Move the files named in ``(file_name)`` batches, unless the target holds them already."""
-    (files, source), (_, target) = _open(source_uri), _open(target_uri)
+    (files, source), (_, target) = origin.open(), destination.open()
     files.create_dir(target)
     moved = 0
     for batch in batches:
@@ -61,11 +91,11 @@ def move_files(source_uri: str, target_uri: str, batches: Batches) -> Batches:
     yield _count(moved)
 
 
-def list_files(batches: Batches) -> Batches:
-    """List the files directly in each folder of ``(location, uri)`` batches."""
+def list_files(locations: Mapping[str, Location], batches: Batches) -> Batches:
+    """List the files directly in each folder that ``(location)`` batches name."""
     for batch in batches:
         for row in batch.to_pylist():
-            files, folder = _open(row["uri"])
+            files, folder = locations[row["location"]].open()
             entries = files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
             found = [entry for entry in entries if entry.is_file]
             yield pa.record_batch(
@@ -101,10 +131,6 @@ def _publish(files: fs.FileSystem, folder: str, drafts: Sequence[str], target: s
         files.delete_file(draft)
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _new_draft(folder: str) -> str:
     return f"{folder}/{_DRAFTS}/{uuid.uuid4().hex}"
 

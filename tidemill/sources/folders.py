@@ -61,6 +61,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).isFile(_hadoop_path(spark, path))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all that lies in a folder."""
+    return _file_system(spark, path).getContentSummary(_hadoop_path(spark, path)).getLength()
+
+
+def storage_setting(spark: SparkSession, name: str) -> str | None:
+    """A Hadoop setting as Spark's readers see it: the session's own, or else the cluster's."""
+    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name)
+
+
 def ensure_exists(spark: SparkSession, path: str) -> None:
     """Create a folder at the path unless something is there already."""
     files, target = _file_system(spark, path), _hadoop_path(spark, path)

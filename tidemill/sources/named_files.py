@@ -4,8 +4,9 @@ The executors do the work, through Arrow's file systems (local, HDFS, S3, GCS an
 existing file is ever overwritten, which also makes every task safe to run again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.text import matches
 from tidemill.sources import file_tasks
-from tidemill.sources.folders import absolute_uri, ensure_exists
+from tidemill.sources.file_tasks import S3_SCHEMES, Location
+from tidemill.sources.folders import absolute_uri, ensure_exists, storage_setting
 
 # Executors then need Arrow, but not this library.
 cloudpickle.register_pickle_by_value(file_tasks)
@@ -24,6 +26,37 @@ _PIECE_BITS = 14
 # Checksums and markers that Hadoop-compatible storage keeps beside the files.
 _STORAGE_FILES = r"\..*\.crc|_SUCCESS|.*_\$folder\$"
 
+# Arrow's name for each of Hadoop's ``fs.s3a`` settings.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
+
+def locate(spark: SparkSession, folder: str) -> Location:
+    """A folder for tasks to open, at the endpoint and with the keys that Spark itself uses."""
+    uri = absolute_uri(spark, folder)
+    return Location(uri, s3_options(uri, partial(storage_setting, spark)))
+
+
+def s3_options(uri: str, setting: Callable[[str], str | None]) -> dict[str, object]:
+    """Arrow's options for a bucket, from Hadoop's settings; those of the bucket itself win."""
+    address = urlsplit(uri)
+    if address.scheme not in S3_SCHEMES:
+        return {}
+
+    def value(name: str) -> str:
+        return setting(f"fs.s3a.bucket.{address.netloc}.{name}") or setting(f"fs.s3a.{name}") or ""
+
+    options = {option: value(name) for name, option in _S3_OPTIONS.items() if value(name)}
+    return options | {
+        "scheme": "http" if value("connection.ssl.enabled").lower() == "false" else "https",
+        "force_virtual_addressing": value("path.style.access").lower() != "true",
+    }
+
 
 def write_files(lines: DataFrame, folder: str) -> int:
     """Write each ``file_name`` with its ``line_text`` in ``line_no`` order; return how many.
@@ -33,14 +66,14 @@ def write_files(lines: DataFrame, folder: str) -> int:
     give a very large output several names, such as ``name/part-1``.
     """
     ensure_exists(lines.sparkSession, folder)
-    uri = absolute_uri(lines.sparkSession, folder)
+    target = locate(lines.sparkSession, folder)
     piece = F.concat_ws("/", F.shiftright("line_no", _PIECE_BITS), "file_name")
     drafts = (
         lines.select(piece.alias("piece"), "line_no", "line_text")
         .repartition("piece")
         .sortWithinPartitions("piece", "line_no")
         .drop("line_no")
-        .mapInArrow(partial(file_tasks.write_pieces, uri), "piece string, draft string")
+        .mapInArrow(partial(file_tasks.write_pieces, target), "piece string, draft string")
     )
     position, name = (F.split("piece", "/", 2)[at] for at in range(2))
     in_order = (
@@ -48,7 +81,7 @@ def write_files(lines: DataFrame, folder: str) -> int:
         .repartition("file_name")
         .sortWithinPartitions("file_name", position.cast("bigint"))
     )
-    return _total(in_order.mapInArrow(partial(file_tasks.join_pieces, uri), "files bigint"))
+    return _total(in_order.mapInArrow(partial(file_tasks.join_pieces, target), "files bigint"))
 
 
 def move_files(names: DataFrame, source: str, target: str) -> int:
@@ -57,7 +90,7 @@ def move_files(names: DataFrame, source: str, target: str) -> int:
     A file whose name is taken in the target stays where it is.
     """
     spark = names.sparkSession
-    move = partial(file_tasks.move_files, absolute_uri(spark, source), absolute_uri(spark, target))
+    move = partial(file_tasks.move_files, locate(spark, source), locate(spark, target))
     return _total(names.select("file_name").mapInArrow(move, "files bigint"))
 
 
@@ -66,15 +99,13 @@ def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
 
     Unlike Spark's ``binaryFile`` source, this also shows empty and hidden files.
     """
-    entries = [
-        F.struct(F.lit(location).alias("location"), F.lit(absolute_uri(spark, path)).alias("uri"))
-        for location, path in folders.items()
-    ]
-    one_per_task = spark.range(len(entries), numPartitions=len(entries)).select(
-        F.get(F.array(*entries), F.col("id").cast("int")).alias("folder")
+    locations = {name: locate(spark, path) for name, path in folders.items()}
+    one_per_task = spark.range(len(locations), numPartitions=len(locations)).select(
+        F.get(F.lit(list(locations)), F.col("id").cast("int")).alias("location")
     )
-    listing = one_per_task.select("folder.*").mapInArrow(
-        file_tasks.list_files, "location string, file_name string, size_bytes bigint"
+    listing = one_per_task.mapInArrow(
+        partial(file_tasks.list_files, locations),
+        "location string, file_name string, size_bytes bigint",
     )
     return listing.where(~matches(F.col("file_name"), _STORAGE_FILES))
 
