@@ -1,5 +1,8 @@
+import random
+from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
+from itertools import pairwise
 from math import floor, inf, isnan, nan
 
 from hypothesis import example, given
@@ -68,3 +71,44 @@ def test_rounded_quotient_at_the_extremes(spark):
     df = from_rows(spark, [[1.0, 0.0], [1e300, 2.0], [1.0, 2.0**-70]], "a double, b double")
     found = df.select(numbers.rounded_quotient(df.a, df.b, 0).alias("quotient"))
     assert ordered_rows(found) == [(None,), (5e299,), (2.0**70,)]
+
+
+def written(number):
+    return Fraction(Decimal(repr(number)))
+
+
+def long_numbers(count):
+    chance = random.Random(count)
+    return [chance.uniform(-9, 9) * 10 ** chance.randint(-4, 14) for _ in range(count)]
+
+
+def test_sums_and_products_keep_all_seventeen_digits(spark):
+    lines = [(n // 3, price, n % 2_001 - 1_000) for n, price in enumerate(long_numbers(900))]
+    lines += [(-1, price, 1) for price in (1e15, 0.001, 123456789012345.67, -1e15, 2.5e22, -2.5e22)]
+    df = from_rows(spark, lines, "key int, price double, quantity int").repartition(3)
+    total = numbers.sum_amounts(numbers.to_amount(df.price, times=df.quantity))
+    expected = Counter()
+    for key, price, quantity in lines:
+        expected[key] += written(price) * quantity
+    found = df.groupBy("key").agg(total.alias("total"), numbers.amount_value(total)).collect()
+    assert {key: Fraction(t.whole) + Fraction(t.fraction) for key, t, _ in found} == expected
+    assert all(value == float(expected[key]) for key, _, value in found)
+
+
+def test_exact_add_keeps_small_and_long_numbers(spark):
+    pairs = [(4e-13, -1e-13), (0.1, 0.2), (1e300, 1.0), (1e-30, 0.0), *pairwise(long_numbers(300))]
+    df = from_rows(spark, pairs, "a double, b double")
+    found = ordered_rows(df.select(numbers.exact_add(df.a, df.b).alias("sum")))
+    assert found == [(float(written(a) + written(b)),) for a, b in pairs]
+
+
+def test_the_last_digit_decides_a_threshold_and_a_rounding(spark):
+    def figures(*values):
+        df = from_rows(spark, [[value] for value in values], "x double")
+        above = numbers.amount_exceeds(numbers.sum_amounts(numbers.to_amount(df.x)), 2.01)
+        return tuple(df.agg(above, numbers.rounded_mean(df.x, 2)).first())
+
+    assert figures(2.01, 0.0) == (False, 1.01)
+    assert figures(2.01, 1e-20) == (True, 1.01)
+    assert figures(2.01, -1e-20) == (False, 1.0)
+    assert figures(1e300) == (True, 1e300) and not figures(nan)[0] and not figures(None)[0]

@@ -2,10 +2,11 @@
 
 Adding doubles gives a slightly different result for every order of the rows, which is enough to
 move a total across a threshold or to break a tie. The sums here take each number as it is written
-(0.1 + 0.2 is 0.3) to twelve decimal places.
+(0.1 + 0.2 is 0.3), with up to 24 digits on either side of the point.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from tidemill.functions.text import matches
 _WHOLE_NUMBER = r" *[+-]?[0-9]+ *"
 _DECIMAL_NUMBER = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 
-# These widths leave room for the products below, so that Spark never lowers their scale.
-_ADDEND = "decimal(27,12)"
-_OPERAND = "decimal(32,12)"
-_EXACT_LIMIT = 1e15
+# All widths in this module leave room for what is done with them, so Spark never lowers a scale.
+_WHOLE = "decimal(36,0)"
+_FRACTION = "decimal(28,24)"
+_EXACT_LIMIT = 1e24
 
 
 def is_finite(number: Column) -> Column:
@@ -45,25 +46,41 @@ def parse_decimal(text: Column) -> Column:
 def to_amount(number: Column, times: Column | None = None) -> Column:
     """Turn a double, or its product with an int, into an amount that adds up exactly.
 
-    An amount is a struct. Its ``excess`` field takes what no decimal can hold, so one absurd value
-    neither fails the job nor vanishes from the total.
+    An amount is a struct of a ``whole`` part and a ``fraction``, as no one decimal has room for
+    both. Its ``excess`` takes what is larger still, so one absurd value neither fails the job nor
+    vanishes from the total.
     """
-    exact, fits = number.try_cast(_ADDEND), F.abs(number) < _EXACT_LIMIT
+    small, truncated = F.abs(number) < 1e13, number.try_cast("bigint").try_cast("decimal(13,0)")
+    large = number.try_cast("decimal(28,4)")
+    whole = F.when(small, truncated).otherwise((large - large % 1).try_cast("decimal(24,0)"))
+    exact_fraction = (number.try_cast("decimal(37,24)") - truncated).cast("decimal(25,24)")
+    fraction = F.when(small, exact_fraction).otherwise(large % 1)
+    fits = F.abs(number) < _EXACT_LIMIT
     if times is not None:
-        exact, number = exact * times, number * times
+        whole, fraction = _carried(whole * times, fraction * times, "decimal(10,0)")
+        number = number * times
         fits &= F.abs(number) < _EXACT_LIMIT
-    return F.struct(F.when(fits, exact).alias("exact"), F.when(~fits, number).alias("excess"))
+    return _amount(F.when(fits, whole), F.when(fits, fraction), F.when(~fits, number))
 
 
 def sum_amounts(amount: Column) -> Column:
     """Aggregate amounts into an amount, which can be stored and summed again."""
-    return F.struct(F.sum(amount["exact"]).alias("exact"), F.sum(amount["excess"]).alias("excess"))
+    fractions = F.sum(amount["fraction"]).cast("decimal(37,24)")
+    whole, fraction = _carried(F.sum(amount["whole"]), fractions, "decimal(13,0)")
+    return _amount(whole, fraction, F.sum(amount["excess"]))
 
 
 def amount_value(amount: Column) -> Column:
-    """An amount as a double; null if only nulls went into it."""
-    exact, excess = amount["exact"].cast("double"), amount["excess"]
-    return F.coalesce(excess + exact, excess, exact)
+    """An amount as the nearest double; null if only nulls went into it."""
+    return _evaluate(amount, lambda total: total)
+
+
+def amount_exceeds(amount: Column, limit: float) -> Column:
+    """Whether an amount is above the limit, if only by less than a double could show."""
+    bound = to_amount(F.lit(float(limit)))
+    parts = (amount[name] - bound[name] for name in ("whole", "fraction"))
+    margin = amount_value(_amount(*parts, amount["excess"]))
+    return is_above(margin if abs(limit) < _EXACT_LIMIT else amount_value(amount) - limit, 0)
 
 
 def exact_sum(number: Column) -> Column:
@@ -73,15 +90,20 @@ def exact_sum(number: Column) -> Column:
 
 def exact_mean(number: Column) -> Column:
     """Aggregate: the unrounded mean. Groups with equal means get the very same double."""
-    total, count = sum_amounts(to_amount(number)), F.count(number)
-    in_decimals = F.try_divide(total["exact"], count).cast("double")
-    return F.when(total["excess"].isNull(), in_decimals).otherwise(amount_value(total) / count)
+    return amount_mean(sum_amounts(to_amount(number)), F.count(number))
+
+
+def amount_mean(amount: Column, count: Column) -> Column:
+    """An amount divided by a count, as a double."""
+    return _evaluate(amount, lambda total: F.try_divide(total, count))
 
 
 def exact_add(left: Column, right: Column) -> Column:
     """``left + right`` as a double, without the residue of binary addition."""
-    in_decimals = left.try_cast(_OPERAND) + right.try_cast(_OPERAND)
-    return F.coalesce(in_decimals.cast("double"), left + right)
+    widths = (f"decimal(37,{places})" for places in (32, 24, 12))
+    sums = ((left.try_cast(width) + right.try_cast(width)).cast("double") for width in widths)
+    within_reach = F.greatest(F.abs(left), F.abs(right)) >= 1e-15
+    return F.coalesce(F.when(within_reach, F.coalesce(*sums)), left + right)
 
 
 def rounded_quotient(
@@ -93,16 +115,57 @@ def rounded_quotient(
     integer division, as a floating-point quotient can fall on either side of it.
     """
     estimate = F.try_divide(numerator.cast("double"), denominator.cast("double"))
-    top, bottom = F.abs(numerator.try_cast(_OPERAND)), F.abs(denominator.try_cast(_OPERAND))
-    shifted, step = top * (2 * 10**places) + bottom, bottom * 2
-    units = F.call_function("div", shifted, step)
-    if half_even:
-        units = F.when(shifted % step == 0, units - units % 2).otherwise(units)
-    in_range = (bottom > 0) & (F.abs(estimate) < _EXACT_LIMIT / 10**places)
-    exact = F.when(in_range, F.signum(estimate).cast("bigint") * units / 10**places)
+
+    def units(width: str) -> Column:
+        top, bottom = F.abs(numerator.try_cast(width)), F.abs(denominator.try_cast(width))
+        shifted, step = top * (2 * 10**places) + bottom, bottom * 2
+        found = F.call_function("div", shifted, step)
+        if half_even:
+            found = found - (shifted % (step * 2) == step).cast("int")
+        return F.when(bottom > 0, found)
+
+    signed = F.signum(estimate).cast("bigint") * F.coalesce(
+        units("decimal(31,24)"), units("decimal(31,12)")
+    )
+    exact = F.when(F.abs(estimate) < 10 ** (15 - places), signed / 10**places)
     return F.coalesce(exact, F.round(estimate, places))
 
 
 def rounded_mean(number: Column, places: int, *, half_even: bool = False) -> Column:
     """Aggregate: the mean of the non-null numbers, rounded as by :func:`rounded_quotient`."""
-    return rounded_quotient(exact_sum(number), F.count(number), places, half_even=half_even)
+    return rounded_share(sum_amounts(to_amount(number)), F.count(number), places, half_even)
+
+
+def rounded_share(amount: Column, count: Column, places: int, half_even: bool = False) -> Column:
+    """An amount divided by a count, rounded as by :func:`rounded_quotient`."""
+    return _evaluate(
+        amount, lambda total: rounded_quotient(total, count, places, half_even=half_even)
+    )
+
+
+def _amount(whole: Column, fraction: Column, excess: Column) -> Column:
+    return F.struct(
+        whole.cast(_WHOLE).alias("whole"),
+        fraction.cast(_FRACTION).alias("fraction"),
+        excess.cast("double").alias("excess"),
+    )
+
+
+def _carried(whole: Column, fraction: Column, carry_type: str) -> tuple[Column, Column]:
+    carry = fraction.cast("bigint").cast(carry_type)
+    return whole + carry, fraction - carry
+
+
+def _evaluate(amount: Column, function: Callable[[Column], Column]) -> Column:
+    """A function of an amount's total, given as the finest decimal that holds it, or a double."""
+
+    def of(parts: Column) -> Column:
+        whole, fraction, excess = parts["whole"], parts["fraction"], parts["excess"]
+        fine = whole.try_cast("decimal(13,0)") + fraction
+        coarse = whole.try_cast("decimal(25,0)") + fraction.cast("decimal(14,12)")
+        rough = F.coalesce(whole.cast("double") + excess, excess, whole.cast("double"))
+        exact = F.coalesce(function(fine).cast("double"), function(coarse).cast("double"))
+        return F.coalesce(F.when(excess.isNull(), exact), function(rough))
+
+    # The amount is mentioned many times, and may be a long expression itself.
+    return F.transform(F.array(amount), of)[0]

@@ -82,7 +82,11 @@ def age_and_bmi_extremes(characters: DataFrame, k: int = 5) -> DataFrame:
         )
         for name, (figure, direction) in lists.items()
     ]
-    bmi = rounded_quotient(F.col("weight"), F.col("height") * F.col("height"), 2)
+    height = F.col("height").try_cast("decimal(18,16)")
+    bmi = F.coalesce(
+        rounded_quotient(F.col("weight"), height * height, 2),
+        rounded_quotient(F.col("weight"), F.col("height") * F.col("height"), 2),
+    )
     candidates = (
         characters.withColumn("bmi", bmi)
         .select("*", F.inline(F.array(*candidacies)))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.numbers import amount_value, is_above, sum_amounts, to_amount
+from tidemill.functions.numbers import amount_exceeds, amount_value, sum_amounts, to_amount
 from tidemill.functions.times import floor_time, parse_iso_time
 from tidemill.operators.documents import decode_json
 from tidemill.operators.rows import filter_computed, top_k
@@ -87,8 +87,8 @@ def large_receipts(
     lines: DataFrame, threshold: float = 500, k: int | None = 10, per: Sequence[str] = ()
 ) -> DataFrame:
     """The ``k`` earliest receipts whose ``check_total`` is above the threshold, or all of them."""
-    receipts = _with_value(receipt_totals(lines, per), "check_total")
-    large = receipts.where(is_above(F.col("check_total"), threshold))
+    above = receipt_totals(lines, per).where(amount_exceeds(F.col("revenue"), threshold))
+    large = _with_value(above, "check_total")
     if k is None:
         return large
     return _leaders(large, k, per, "ts", "check_total", ["check_id", "store_name"])
