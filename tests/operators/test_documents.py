@@ -7,10 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import ordered_rows, rows
-from tidemill.operators.documents import decode_json, json_array_documents
+from tidemill.operators.documents import (
+    cut_between_documents,
+    decode_json,
+    json_array_documents,
+)
 from tidemill.plans.inspection import summarize_plan
 from tidemill.sources.formats import from_rows
 
+# Each of these closes brackets that it did not open, and then opens new ones.
+BREAKOUTS = [
+    '{"n":1}],"x":[1',
+    '{"n":2}],"complete":true} junk',
+    '{"n":3}],"body":[{"n":4}',
+    '{"n":5},{"end":true}],"x":[1',
+    '[{"n":6}]],"z":[1',
+]
+
 
 def damaged(text: str, chance: random.Random) -> str:
     """The text cut short, or with one character lost or added."""
@@ -29,7 +42,8 @@ def parsed_or_none(text: str) -> object:
 def test_exactly_the_well_formed_objects_are_decoded(spark):
     chance = random.Random(2)
     sound = json.dumps({"n": 1, "s": 'a"}', "in": {"l": [{"x": 1.5}, {}], "t": True}, "more": [[]]})
-    texts = sorted({sound, "null", "[]", "{}{}", *(damaged(sound, chance) for _ in range(3_000))})
+    others = ["null", "[]", "{}{}", "{},{}", "", *BREAKOUTS]
+    texts = sorted({sound, *others, *(damaged(sound, chance) for _ in range(3_000))})
     schema = "struct<n: int, s: string, in: struct<l: array<struct<x: double>>, t: boolean>>"
     decoded = decode_json(from_rows(spark, [[t] for t in texts], "text string"), "text", schema)
     assert rows(decoded, "text") == [(t,) for t in texts if isinstance(parsed_or_none(t), dict)]
@@ -57,9 +71,11 @@ def test_array_files_load_whole_or_not_at_all(spark, whole_file_bytes):
         json.dumps(documents, indent=1),
         "[\n" + ",\n".join(map(json.dumps, documents)) + "\n]\n",
         "\n[" + "\n,\n".join(map(json.dumps, documents)) + "]",
+        "[" + "\n, ".join(map(json.dumps, documents)) + "]",
+        "[" + ", ".join(json.dumps(each, indent=1) for each in documents) + "]",
     ]
     texts = [*layouts, "[\n]", "[\n{},\n1,\n{}]", "[\n{}\n]\n[\n{}\n]", "[\n{},\n]", "{\n{}\n}"]
-    texts += [damaged(chance.choice(layouts), chance) for _ in range(400)]
+    texts += BREAKOUTS + [damaged(chance.choice(layouts), chance) for _ in range(400)]
     lines = [
         (f"{name:03}", number * 3_000, line)
         for name, text in enumerate(texts)
@@ -75,3 +91,15 @@ def test_array_files_load_whole_or_not_at_all(spark, whole_file_bytes):
             expected.append((f"{name:03}", None, None))
     found = json_array_documents(df, "struct<n: int>", whole_file_bytes)
     assert rows(found, "file_name", "doc_no", "body.n") == expected
+    first_file = rows(found.where("file_name = '000'"), "doc_no", "document")
+    assert [json.loads(text) for _, text in first_file] == documents
+
+
+@pytest.mark.parametrize("between", ["\n}, {\n", "}\n, {", "},{"])
+def test_an_array_of_any_layout_is_cut_at_every_document(spark, between):
+    text = "[{" + between.join(f'"n": {n}, "s": "}}, {{", "in": {{}}' for n in range(201)) + "}]"
+    lines = [("a", number, line) for number, line in enumerate(text.split("\n"))]
+    df = from_rows(spark, lines, "file_name string, line_no bigint, line_text string")
+    assert cut_between_documents(df).count() == 1 + 201
+    found = json_array_documents(df, "struct<n: int>", whole_file_bytes=0)
+    assert rows(found, "doc_no", "body.n") == [(n + 1, n) for n in range(201)]

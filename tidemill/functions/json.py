@@ -5,9 +5,14 @@ messages that were cut short, while its corrupt-record column also flags sound m
 field of another type. Here malformed text gives null, and a mistyped field is null by itself.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No text can hold these names, so none can pass itself off as a part of the envelope.
+_BODY, _END = (f"{name}_{secrets.token_hex(8)}" for name in ("body", "end"))
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -15,18 +20,22 @@ _STRICT = {
 }
 
 
-def attempt_json(text: Column, data_type: str) -> Column:
-    """Parse the text as ``data_type``. Name the result, then read it with :func:`json_values`.
+def attempt_json(text: Column, struct_type: str, *, in_array: bool = False) -> Column:
+    """Parse the text as an object, or an array of them. Name the result for :func:`json_values`.
 
-    The text is parsed inside an envelope whose last field is only reached if nothing is left over.
+    The text is parsed inside an envelope, as the first of two elements. The second is a marker,
+    which arrives in its place only if the text is one whole value and nothing more.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
-    return F.from_json(
-        envelope, f"body array<{data_type}>, complete boolean, suspect string", _STRICT
-    )
+    element = f"{struct_type.rstrip().removesuffix('>')}, {_END}: boolean>"
+    marker = f'{{"{_END}":true}}'
+    if in_array:
+        element, marker = f"array<{element}>", f"[{marker}]"
+    envelope = F.concat(F.lit(f'{{"{_BODY}":['), text, F.lit(f',{marker}],"complete":true}}'))
+    schema = f"{_BODY} array<{element}>, complete boolean, suspect string"
+    return F.from_json(envelope, schema, _STRICT)
 
 
-def json_values(attempt: Column) -> Column:
+def json_values(attempt: Column, *, in_array: bool = False) -> Column:
     """An array of the one value that :func:`attempt_json` found, or null. Meant to be exploded.
 
     Filters cannot move below a generator, so they never cause the text to be parsed again. Only
@@ -34,5 +43,11 @@ def json_values(attempt: Column) -> Column:
     """
     syntax_only = F.from_json(attempt["suspect"], "complete boolean", _STRICT)
     well_formed = attempt["complete"] & (attempt["suspect"].isNull() | syntax_only["complete"])
-    values = attempt["body"]
-    return F.when((F.size(values) == 1) & F.get(values, 0).isNotNull() & well_formed, values)
+    value, marker = F.get(attempt[_BODY], 0), F.get(attempt[_BODY], 1)
+    ends_there = (F.get(marker, 0) if in_array else marker)[_END]
+    own = F.transform(value, _without_marker) if in_array else _without_marker(value)
+    return F.when(ends_there & value.isNotNull() & well_formed, F.array(own))
+
+
+def _without_marker(document: Column) -> Column:
+    return document.dropFields(_END)

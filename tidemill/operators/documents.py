@@ -1,5 +1,9 @@
 """Typed rows from JSON text: one object per row, or one array of objects per file."""
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,8 @@ from tidemill.plans.workspace import materialize
 WHOLE_FILE_BYTES = 8 * 2**20
 
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# A line up to its next opening brace outside a string.
+_FRAGMENT = rf"(?s)(?=.)\{{?(?:{_STRING_LITERAL}|[^{{])*+"
 
 
 def decode_json(
@@ -32,9 +38,10 @@ def json_array_documents(
 ) -> DataFrame:
     """Parse files, given as numbered lines, that each hold one JSON array of objects.
 
-    Returns ``file_name``, ``doc_no`` (from 1) and ``body`` per document. A file that is not such an
-    array gives a single row with a null ``doc_no`` instead. Files above ``whole_file_bytes`` are
-    cut between documents and parsed by many tasks.
+    Returns ``file_name``, ``doc_no`` (from 1), the typed ``body`` and the whole ``document`` as
+    JSON. A file that is not such an array gives a single row with a null ``doc_no`` instead. Files
+    above ``whole_file_bytes`` are cut between documents, however they are laid out, and parsed by
+    many tasks.
     """
     sizes = lines.groupBy("file_name").agg(F.sum(F.octet_length("line_text") + 1).alias("bytes"))
     large = sizes.where(F.col("bytes") > whole_file_bytes)
@@ -44,14 +51,74 @@ def json_array_documents(
     return whole.unionByName(_parse_in_pieces(semi_join(lines, large, ["file_name"]), struct_type))
 
 
+def cut_between_documents(lines: DataFrame) -> DataFrame:
+    """Cut files before every object of depth one: the ``text`` of each piece, and its ``place``.
+
+    JSON strings hold no line breaks, so a line's braces can be told from its strings by itself.
+    """
+    with_end = F.concat("line_text", F.lit("\n"))
+    parts = F.posexplode(F.regexp_extract_all(with_end, F.lit(_FRAGMENT), 0))
+    outside_strings = F.regexp_replace("text", _STRING_LITERAL, "")
+    opened = F.regexp_count(outside_strings, F.lit(r"[\[{]"))
+    closed = F.regexp_count(outside_strings, F.lit(r"[\]}]"))
+    fragments = lines.select("file_name", "line_no", parts.alias("part", "text")).select(
+        "file_name",
+        F.struct("line_no", "part").alias("place"),
+        "text",
+        (opened - closed).alias("deepens"),
+    )
+    nested = materialize(_running_in_file(fragments, "depth", "sum", F.col("deepens")))
+    begins_document = (F.col("depth") - F.col("deepens") == 1) & F.col("text").startswith("{")
+    return (
+        _running_in_file(nested, "piece_start", "max", F.when(begins_document, F.col("place")))
+        .groupBy("file_name", "piece_start")
+        .agg(_joined("place", "text", "").alias("text"), F.min("place").alias("place"))
+    )
+
+
+def json_leaves(document: Column) -> Column:
+    """Every value of a JSON text that holds no other, at whatever depth, as an array of structs.
+
+    ``field_path`` is its JSON Pointer. ``text_value`` holds a string or a boolean, and
+    ``number_value`` a number. Of a name that is repeated in one object, the last counts.
+    """
+    kinds = {str: "string", float: "number", bool: "boolean", list: "array", dict: "object"}
+    fields = {"field_path": "string", "value_type": "string", "text_value": "string"}
+    fields["number_value"] = "double"
+
+    def encodable(text: str) -> bytes:
+        return text.encode(errors="replace")
+
+    def leaves(text: str) -> Iterator[tuple]:
+        waiting = [("", json.loads(text, parse_int=float))]
+        while waiting:
+            path, value = waiting.pop()
+            kind = kinds.get(type(value), "null")
+            if kind in ("array", "object") and value:
+                for name, child in value.items() if kind == "object" else enumerate(value):
+                    step = str(name).replace("~", "~0").replace("/", "~1")
+                    waiting.append((f"{path}/{step}", child))
+            else:
+                words = json.dumps(value) if kind == "boolean" else value
+                as_text = encodable(words) if kind in ("string", "boolean") else None
+                yield encodable(path), kind, as_text, value if kind == "number" else None
+
+    def walk(texts: pa.Array) -> pa.Array:
+        found = [text and list(leaves(text)) for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct(fields.items())))
+
+    declared = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    return F.arrow_udf(walk, f"array<struct<{declared}>>")(document)
+
+
 def _parse_whole(lines: DataFrame, struct_type: str) -> DataFrame:
-    files = lines.groupBy("file_name").agg(_joined_lines().alias("text"))
-    documents = _with_documents(files, F.col("text"), struct_type)
-    one_null_if_broken = F.coalesce("documents", F.array(F.lit(None)))
-    return documents.select(
-        "file_name", F.posexplode(one_null_if_broken).alias("index", "body")
-    ).select(
-        "file_name", F.when(F.col("body").isNotNull(), F.col("index") + 1).alias("doc_no"), "body"
+    files = lines.groupBy("file_name").agg(_joined("line_no", "line_text", "\n").alias("text"))
+    one_null_if_broken = F.coalesce("bodies", F.array(F.lit(None)))
+    number = F.when(F.col("body").isNotNull(), F.col("index") + 1)
+    return (
+        _with_documents(files, F.col("text"), struct_type)
+        .select("file_name", "texts", F.posexplode(one_null_if_broken).alias("index", "body"))
+        .select("file_name", number.alias("doc_no"), "body", _own_text(number - 1))
     )
 
 
@@ -62,28 +129,25 @@ def _parse_in_pieces(lines: DataFrame, struct_type: str) -> DataFrame:
     document must follow, so it is closed with an empty stand-in, which is then left out.
     """
     text = F.col("text")
-    pieces = (
-        _with_piece_start(lines)
-        .groupBy("file_name", "piece_start")
-        .agg(_joined_lines().alias("text"), F.min("line_no").alias("line_no"))
-        .withColumn("closes", F.rtrim(text, F.lit(" \t\n")).endswith("]"))
+    pieces = cut_between_documents(lines).withColumn(
+        "closes", F.rtrim(text, F.lit(" \t\n")).endswith("]")
     )
     completed = F.concat(
         F.when(F.col("piece_start").isNull(), "").otherwise("["),
         text,
         F.when(F.col("closes"), "").otherwise("{}]"),
     )
-    count = F.array_size("documents") - F.when(F.col("closes"), 0).otherwise(1)
+    count = F.array_size("bodies") - F.when(F.col("closes"), 0).otherwise(1)
     pieces = materialize(
         _with_documents(pieces, completed, struct_type).select(
-            "file_name", "line_no", "closes", "documents", count.alias("count")
+            "file_name", "place", "closes", "bodies", "texts", count.alias("count")
         )
     )
 
-    closes_last = F.min(F.when(F.col("closes"), F.col("line_no"))).eqNullSafe(F.max("line_no"))
+    closes_last = F.min(F.when(F.col("closes"), F.col("place"))).eqNullSafe(F.max("place"))
     broken = (
         pieces.groupBy("file_name")
-        .agg((F.bool_and(F.col("documents").isNotNull()) & closes_last).alias("sound"))
+        .agg((F.bool_and(F.col("bodies").isNotNull()) & closes_last).alias("sound"))
         .where(~F.col("sound"))
         .select("file_name")
     )
@@ -91,42 +155,30 @@ def _parse_in_pieces(lines: DataFrame, struct_type: str) -> DataFrame:
     doc_no = (F.col("so_far") - F.col("count") + F.col("index") + 1).cast("int")
     return (
         _running_in_file(sound, "so_far", "sum", F.col("count"))
-        .select("*", F.posexplode(F.slice("documents", 1, F.col("count"))).alias("index", "body"))
-        .select("file_name", doc_no.alias("doc_no"), "body")
+        .select("*", F.posexplode(F.slice("bodies", 1, F.col("count"))).alias("index", "body"))
+        .select("file_name", doc_no.alias("doc_no"), "body", _own_text(F.col("index")))
         .unionByName(broken, allowMissingColumns=True)
     )
 
 
-def _with_piece_start(lines: DataFrame) -> DataFrame:
-    """Add the number of the latest line that begins with a top-level document.
-
-    JSON strings hold no line breaks, so each line's effect on the nesting is known by itself.
-    """
-    outside_strings = F.regexp_replace("line_text", _STRING_LITERAL, "")
-    opened = F.regexp_count(outside_strings, F.lit(r"[\[{]"))
-    closed = F.regexp_count(outside_strings, F.lit(r"[\]}]"))
-    nested = _running_in_file(
-        lines.withColumn("deepens", opened - closed), "depth", "sum", F.col("deepens")
-    )
-    in_top_array = F.col("depth") - F.col("deepens") == 1
-    start = F.when(in_top_array & F.col("line_text").rlike(r"^[ \t]*\{"), F.col("line_no"))
-    return _running_in_file(materialize(nested), "piece_start", "max", start)
+def _running_in_file(df: DataFrame, name: str, how: str, value: Column) -> DataFrame:
+    return with_running(df, name, how, value, ["place"], ["file_name"], block_of("place.line_no"))
 
 
-def _running_in_file(df: DataFrame, name: str, how: str, value: Column) -> DataFrame:
-    return with_running(df, name, how, value, ["line_no"], ["file_name"], block_of("line_no"))
+def _joined(order: str, text: str, separator: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator)
 
 
-def _joined_lines() -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    return F.array_join(in_order["line_text"], "\n")
+def _own_text(index: Column) -> Column:
+    return F.get("texts", index).alias("document")
 
 
 def _with_documents(df: DataFrame, text: Column, struct_type: str) -> DataFrame:
-    """Add ``documents``, which is null unless the text is a well-formed array of objects."""
-    documents = F.col("documents")
+    """Add the documents' ``texts`` and ``bodies``; the latter are null unless all is well."""
+    bodies = F.col("bodies")
     return (
-        df.withColumn("documents", attempt_json(text, f"array<{struct_type}>"))
-        .withColumn("documents", F.explode_outer(json_values(documents)))
-        .withColumn("documents", F.when(F.forall(documents, F.isnotnull), documents))
+        df.withColumn("bodies", attempt_json(text, struct_type, in_array=True))
+        .withColumn("bodies", F.explode_outer(json_values(bodies, in_array=True)))
+        .withColumn("bodies", F.when(F.forall(bodies, F.isnotnull), bodies))
+        .withColumn("texts", F.from_json(text, "array<string>"))
     )
