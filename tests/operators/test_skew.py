@@ -1,15 +1,32 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from tidemill.operators.skew import HOT_KEY_SETTING, hot_key_condition
+from tidemill.operators.joins import lookup_join
+from tidemill.operators.ordered import with_row_number
+from tidemill.operators.skew import HOT_KEY_SETTING, hot_key_marker
 from tidemill.session import session_settings
 from tidemill.sources.formats import from_rows
 
 
 def test_only_keys_above_the_limit_are_hot_and_null_can_be_one(spark):
     df = from_rows(spark, [[1]] * 3 + [[2]] * 2 + [[None]] * 3, "key int")
-    assert hot_key_condition(df, ["key"]) is None
+    assert hot_key_marker(df, ["key"]) is None
     with session_settings(spark, {HOT_KEY_SETTING: "2"}):
-        is_hot = hot_key_condition(df, ["key"])
-    assert rows(df.where(is_hot).distinct()) == [(1,), (None,)]
-    assert rows(spark.range(4).select(F.col("id").alias("key")).where(is_hot)) == [(1,)]
+        mark = hot_key_marker(df, ["key"])
+    assert rows(mark(df).where("_hot").distinct(), "key") == [(1,), (None,)]
+    assert rows(mark(spark.range(4).toDF("key")).where("_hot"), "key") == [(1,)]
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_thousands_of_hot_keys_are_all_split(spark, threshold):
+    # The keys below 2,500 have three rows, the others two.
+    df = spark.range(8_500).withColumn("key", F.col("id") % 3_000)
+    settings = {HOT_KEY_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": threshold}
+    with session_settings(spark, settings):
+        marked = hot_key_marker(df, ["key"])(df)
+        assert rows(marked) == [(n, n % 3_000, n % 3_000 < 2_500) for n in range(8_500)]
+        lookup = spark.range(3_000).select(F.col("id").alias("key"), -F.col("id"))
+        numbered = with_row_number(lookup_join(df, lookup, ["key"]), "place", ["id"], ["key"])
+        expected = [(n, n % 3_000, -(n % 3_000), n // 3_000 + 1) for n in range(8_500)]
+        assert rows(numbered) == expected

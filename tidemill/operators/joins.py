@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tidemill.operators.skew import hot_key_condition
+from tidemill.operators.skew import hot_key_marker, row_salt
 from tidemill.plans.workspace import materialize
 from tidemill.session import enough_tasks, size_setting
 
@@ -109,15 +109,12 @@ def _size_in_bytes(df: DataFrame) -> int:
 
 
 def _salted_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    is_hot = hot_key_condition(df, keys)
-    if is_hot is None:
+    mark = hot_key_marker(df, keys)
+    if mark is None:
         return df.join(lookup, list(keys), how)
-    salts = enough_tasks(df.sparkSession)
-
-    # A retried task salts its rows as before, and the partition tells identical rows apart.
-    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
-    spread = df.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    salts, is_hot = enough_tasks(df.sparkSession), F.col("_hot")
+    spread = mark(df).withColumn("_salt", F.when(is_hot, row_salt(df, salts)).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    copied = mark(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    joined = spread.drop("_hot").join(copied.drop("_hot").hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")

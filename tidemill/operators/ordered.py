@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import exact_add
 from tidemill.operators.rows import SortKeys
-from tidemill.operators.skew import hot_key_condition
+from tidemill.operators.skew import hot_key_marker
 from tidemill.plans.workspace import materialize
 
 # How to aggregate a column, and how to combine two aggregates of which either may be null.
@@ -149,10 +149,11 @@ def _over_groups(
 
     if not partition_by:
         return sliced(df)
-    is_hot = hot_key_condition(df, partition_by)
-    if is_hot is None:
+    mark = hot_key_marker(df, partition_by)
+    if mark is None:
         return plain(df)
-    return plain(df.where(~is_hot)).unionByName(sliced(df.where(is_hot)))
+    ordinary, hot = (mark(df).where(test).drop("_hot") for test in ("NOT _hot", "_hot"))
+    return plain(ordinary).unionByName(sliced(hot))
 
 
 def _ranks_at_cuts(rows: DataFrame, value: str, partition_by: Sequence[str]) -> DataFrame:

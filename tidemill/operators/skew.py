@@ -1,26 +1,61 @@
 """Finding the keys that hold too many rows for one task."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.columns import column
+from tidemill.plans.workspace import materialize
+from tidemill.session import enough_tasks, size_setting
+
 HOT_KEY_SETTING = "spark.tidemill.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Any key beyond the thousand largest holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1_000
+# Up to this many hot keys are written into the plan. More are kept in a table and joined.
+_LISTED_HOT_KEYS = 1_000
+_BYTES_PER_HOT_KEY = 8
 
 
-def hot_key_condition(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the hot keys of ``df``, or None if it has none.
+def hot_key_marker(df: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame] | None:
+    """A transform that adds ``_hot``, true for all hot keys of ``df``; None if it has none.
 
     A key is hot if it has more rows than ``spark.tidemill.hotKeyRows``. The rows are counted at
-    once, by a hash of their key, so each task shuffles only two numbers per key. The condition also
+    once, by a hash of their key, so each task shuffles only two numbers per key. The transform also
     works on another DataFrame with the same key columns.
     """
-    limit = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    spark = df.sparkSession
+    limit = int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fingerprint = F.xxhash64(*(F.col(key).try_cast(df.schema[key].dataType) for key in keys))
-    sizes = df.groupBy(fingerprint.alias("fingerprint")).agg(F.count("*").alias("size"))
-    hot = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
-    return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
+    sizes = df.groupBy(fingerprint.alias("_hot_key")).count()
+    hot = sizes.where(F.col("count") > limit).select("_hot_key")
+    listed = [key for (key,) in hot.orderBy("_hot_key").take(_LISTED_HOT_KEYS + 1)]
+    if not listed:
+        return None
+    if len(listed) <= _LISTED_HOT_KEYS:
+        return lambda rows: rows.withColumn("_hot", fingerprint.isin(listed))
+
+    hot, matches = materialize(hot), fingerprint == F.col("_hot_key")
+    threshold = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    if hot.count() * _BYTES_PER_HOT_KEY <= threshold:
+        hot, copies = F.broadcast(hot.withColumn("_hot_copy", F.lit(0))), 1
+    else:
+        # This join meets the hot keys too, so it is salted itself.
+        copies = enough_tasks(spark)
+        every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        hot = hot.withColumn("_hot_copy", every_copy).hint("merge")
+
+    def mark(rows: DataFrame) -> DataFrame:
+        salted = rows.withColumn("_copy", row_salt(rows, copies))
+        joined = salted.join(hot, matches & (F.col("_copy") == F.col("_hot_copy")), "left")
+        marked = joined.withColumn("_hot", F.col("_hot_key").isNotNull())
+        return marked.drop("_copy", "_hot_key", "_hot_copy")
+
+    return mark
+
+
+def row_salt(df: DataFrame, salts: int) -> Column:
+    """A number below ``salts`` that a retried task gives again; the partition parts equal rows."""
+    hashable = [column(name) for name, kind in df.dtypes if not re.search("map<|variant", kind)]
+    return F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
