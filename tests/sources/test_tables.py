@@ -105,3 +105,18 @@ def test_labels_cannot_leave_the_table(spark, table):
 def test_plain_parquet_reads_as_a_table(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "plain"))
     assert ids(read_table(spark, str(tmp_path / "plain"))) == [0, 1]
+
+
+@pytest.mark.usefixtures("eager_compaction")
+def test_recent_writes_are_folded_in_tiers(spark, table):
+    growing, rewritten = table("t"), []
+
+    def merge(df):
+        rewritten.append(ids(df))
+        return df
+
+    for number in range(10):
+        growing.append(spark.range(number, number + 1, numPartitions=1))
+        growing.compact_recent(merge)
+    assert rewritten == [[0, 1, 2], [3, 4, 5], [6, 7, 8], list(range(9))]
+    assert ids(growing.read()) == list(range(10))

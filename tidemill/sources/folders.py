@@ -1,10 +1,14 @@
-"""Small marker files on any file system that Spark can write to."""
+"""Folders and small marker files on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Hidden sub-folders of a folder of outputs: those being written, and those that were replaced.
+STAGED, SUPERSEDED = "_staged", "_superseded"
+
 
 class MarkerFolder:
     """A folder of short text files, each of which appears whole or not at all."""
@@ -13,18 +17,11 @@ class MarkerFolder:
         self._spark = spark
         self._path = path
         self._files = _file_system(spark, path)
-        self._known: list[str] = []
 
     def names(self) -> list[str]:
         """The names of the markers; none if the folder does not exist yet."""
-        folder = _hadoop_path(self._spark, self._path)
-        listing = self._files.listStatus(folder) if self._files.exists(folder) else []
-        # A stream adds a marker per batch, and fetching every name from the JVM is slow. Markers
-        # are only ever added, so their number tells whether any are new.
-        if len(listing) != len(self._known):
-            names = (status.getPath().getName() for status in listing)
-            self._known = [name for name in names if not name.startswith(".")]
-        return list(self._known)
+        names = _names(self._spark, _listing(self._spark, self._path))
+        return [name for name in names if not name.startswith(".")]
 
     def read(self, name: str) -> str:
         """The text of a marker."""
@@ -44,18 +41,46 @@ class MarkerFolder:
             stream.close()
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not create {self._path}/{name}")
-        self._known.append(name)
 
     def _child(self, name: str) -> JavaObject:
         return _hadoop_path(self._spark, f"{self._path}/{name}")
 
 
+def publish_folder(
+    spark: SparkSession, parent: str, name: str, write: Callable[[str], None]
+) -> str:
+    """Have ``write`` fill a hidden folder, move that to ``parent/name``, and return this path.
+
+    An earlier folder of that name is not deleted, but kept under ``_superseded``.
+    """
+    token, target = uuid.uuid4().hex[:12], f"{parent}/{name}"
+    staged = f"{parent}/{STAGED}/{token}"
+    write(staged)
+    if exists(spark, target):
+        ensure_exists(spark, f"{parent}/{SUPERSEDED}/{token}")
+        _rename(spark, target, f"{parent}/{SUPERSEDED}/{token}/{name}")
+    _rename(spark, staged, target)
+    return target
+
+
+def holds_file(spark: SparkSession, path: str, wanted: Callable[[str], object]) -> bool:
+    """Whether the path is, or directly holds, a file with a wanted name."""
+    listing = _listing(spark, path)
+    names = enumerate(_names(spark, listing))
+    return any(wanted(name) and listing[at].isFile() for at, name in names)
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """The path as Spark resolves it, with its scheme and authority."""
     qualified = _file_system(spark, path).makeQualified(_hadoop_path(spark, path))
     return qualified.toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    return _file_system(spark, path).exists(_hadoop_path(spark, path))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names an existing file, as opposed to a folder."""
     return _file_system(spark, path).isFile(_hadoop_path(spark, path))
@@ -78,6 +103,26 @@ def ensure_exists(spark: SparkSession, path: str) -> None:
         files.mkdirs(target)
 
 
+def _listing(spark: SparkSession, path: str) -> JavaObject | list:
+    files, target = _file_system(spark, path), _hadoop_path(spark, path)
+    return files.listStatus(target) if files.exists(target) else []
+
+
+def _names(spark: SparkSession, listing: JavaObject | list) -> list[str]:
+    """Fetch all names in one text, since a call to the JVM for each would be slow."""
+    if not len(listing):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0")]
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    paths = _hadoop_path(spark, source), _hadoop_path(spark, target)
+    if not _file_system(spark, source).rename(*paths):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

@@ -3,7 +3,7 @@
 Each write goes to a new sub-folder and counts only once its marker exists::
 
     sales/tidemill_commit=<token>_<label>/part-*.parquet
-    sales/_commits/<version>.<replaced version>.<label>.<token>
+    sales/_commits/<version>.<replaced versions>.<label>.<token>
 
 So readers never see half a write, the old version stays readable until the new one is complete,
 and a write whose label is already there is skipped. Nothing is ever deleted: hand
@@ -15,8 +15,9 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import takewhile
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,13 @@ from tidemill.operators.columns import column
 from tidemill.plans.concurrent import run_together
 from tidemill.session import configure
 from tidemill.sources import formats
-from tidemill.sources.folders import MarkerFolder
+from tidemill.sources.folders import MarkerFolder, exists
 
 logger = logging.getLogger(__name__)
 
 COMPACT_AFTER_COMMITS = 64
 
+_COMMIT_COLUMN = "tidemill_commit"
 _NO_FILES = "empty"
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 _TEXT_WRITERS = {"csv": formats.write_csv, "json": formats.write_json}
@@ -40,26 +42,39 @@ _TEXT_READERS = {"csv": formats.read_csv, "json": formats.read_json}
 
 
 class _Commit(NamedTuple):
-    """One write. It takes the place of all versions up to ``replaces``, or else is an append."""
+    """One write. It takes the place of the versions in ``replaces``, or else is an append.
+
+    An append that ``hides`` takes the place of some partitions, which its marker lists.
+    """
 
     version: int
-    replaces: int | None
+    replaces: range | None
     label: str
     token: str
+    hides: bool = False
 
     @classmethod
     def parse(cls, marker: str) -> "_Commit":
         version, replaces, label, token = marker.split(".")
-        return cls(int(version), None if replaces == "none" else int(replaces), label, token)
+        if replaces in ("none", "partitions"):
+            return cls(int(version), None, label, token, hides=replaces == "partitions")
+        first, _, last = replaces.rpartition("-")
+        return cls(int(version), range(int(first or 0), int(last) + 1), label, token)
 
     @property
     def marker(self) -> str:
-        replaces = "none" if self.replaces is None else self.replaces
+        replaces = "partitions" if self.hides else "none"
+        if self.replaces:
+            replaces = f"{self.replaces[0]}-{self.replaces[-1]}"
         return f"{self.version:08d}.{replaces}.{self.label}.{self.token}"
 
+    @property
+    def name(self) -> str:
+        return f"{self.token}_{self.label}".removesuffix("_")
+
     @property
     def folder(self) -> str:
-        return f"tidemill_commit={self.token}_{self.label}".removesuffix("_")
+        return f"{_COMMIT_COLUMN}={self.name}"
 
 
 class Layout(NamedTuple):
@@ -94,9 +109,9 @@ class StoredTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest. Later writes do not change them."""
         commits = [c for c in self._commits() if version is None or c.version <= version]
-        if self._initial is None or any(commit.replaces is not None for commit in commits):
+        if self._initial is None or any(0 in (commit.replaces or ()) for commit in commits):
             return self._scan(_live(commits))
-        return self._initial.unionByName(self._scan(commits)) if commits else self._initial
+        return self._initial.unionByName(self._scan(_live(commits))) if commits else self._initial
 
     def read_before(self, label: str) -> DataFrame:
         """The rows as they stood before the write with this label, whether it is done or not."""
@@ -139,7 +154,18 @@ class StoredTable:
 
         Pass the version that the rows were derived from, and whatever was appended since stays.
         """
-        self._write(df, label, self.version() if version is None else version, layout)
+        self._write(df, label, range((self.version() if version is None else version) + 1), layout)
+
+    def replace_partitions(self, df: DataFrame, values: Sequence[int]) -> None:
+        """Put rows in place of some values of the first partition column; the others stay."""
+        if not self.layout().partition_by or self._initial is not None:
+            raise ValueError(f"{self.path} does not hold all its rows in partitions")
+        self._write(df, None, None, None, hidden=values)
+
+    def layout(self) -> Layout:
+        """How the latest write was laid out."""
+        commits = self._commits()
+        return self._describe(commits[-1])[1] if commits else Layout()
 
     def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Fold the rows into one write by ``merge`` once many small writes have piled up."""
@@ -147,10 +173,41 @@ class StoredTable:
         if len(live) > COMPACT_AFTER_COMMITS:
             self.replace(merge(self.read(live[-1].version)), version=live[-1].version)
 
+    def compact_recent(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Like :meth:`compact`, for a table that keeps growing; ``merge`` must suit any part of it.
+
+        Small writes are folded with each other, and the results only with their like. So a row is
+        rewritten a few times in all, however long the history gets.
+        """
+        span = 1
+        while True:
+            newest_first = reversed(_live(self._commits()))
+            alike = [*takewhile(partial(_stands_for_at_most, span), newest_first)][::-1]
+            if len(alike) <= COMPACT_AFTER_COMMITS:
+                return
+            first = alike[0].replaces[0] if alike[0].replaces else alike[0].version
+            self._write(merge(self._scan(alike)), None, range(first, alike[-1].version + 1), None)
+            span *= 2 * COMPACT_AFTER_COMMITS
+
     def superseded_folders(self) -> list[str]:
         """The folders that the latest version no longer reads."""
         commits = self._commits()
-        return self._folders(commits[: len(commits) - len(_live(commits))])
+        live = _live(commits)
+        partitions = {
+            f"{folder}/{name}={value}"
+            for earlier, name, values in self._hidden_partitions(live)
+            for folder in self._folders(earlier)
+            for value in values
+        }
+        whole = self._folders([commit for commit in commits if commit not in live])
+        return whole + sorted(folder for folder in partitions if exists(self.spark, folder))
+
+    def _hidden_partitions(self, commits: Sequence[_Commit]) -> Iterator[tuple]:
+        """For each write that hides partitions: the writes before it, the column and its values."""
+        for at, commit in enumerate(commits):
+            if commit.hides:
+                description = json.loads(self._markers.read(commit.marker))
+                yield commits[:at], description["layout"]["partition_by"][0], description["hidden"]
 
     def _commits(self) -> list[_Commit]:
         return [_Commit.parse(marker) for marker in sorted(self._markers.names())]
@@ -162,8 +219,10 @@ class StoredTable:
         description = json.loads(self._markers.read(commit.marker))
         return StructType.fromJson(description["schema"]), Layout(**description["layout"])
 
-    def _mark(self, commit: _Commit, schema: StructType, layout: Layout) -> None:
-        description = {"schema": schema.jsonValue(), "layout": layout._asdict()}
+    def _mark(
+        self, commit: _Commit, schema: StructType, layout: Layout, hidden: Sequence[int] = ()
+    ) -> None:
+        description = {"schema": schema.jsonValue(), "layout": layout._asdict(), "hidden": hidden}
         self._markers.add(commit.marker, json.dumps(description))
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
@@ -175,11 +234,20 @@ class StoredTable:
             return formats.from_rows(self.spark, [], schema)
         if layout.file_format != "parquet":
             return _TEXT_READERS[layout.file_format](self.spark, folders, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*map(column, schema.names))
+        with_commit = StructType(list(schema)).add(_COMMIT_COLUMN, "string")
+        rows = self.spark.read.schema(with_commit).option("basePath", self.path).parquet(*folders)
+        for earlier, name, values in self._hidden_partitions(commits):
+            is_earlier = F.col(_COMMIT_COLUMN).isin([commit.name for commit in earlier])
+            rows = rows.where(~(is_earlier & column(name).isin(values)).eqNullSafe(True))
+        return rows.select(*map(column, schema.names))
 
     def _write(
-        self, df: DataFrame, label: str | None, replaces: int | None, layout: Layout | None
+        self,
+        df: DataFrame,
+        label: str | None,
+        replaces: range | None,
+        layout: Layout | None,
+        hidden: Sequence[int] = (),
     ) -> None:
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"a label takes letters, digits, '-' and '_', not {label!r}")
@@ -188,14 +256,14 @@ class StoredTable:
             logger.info("%s holds the write %s already", self.path, label)
             return
         layout = self._fitting_layout(df.schema, layout, commits, replaces)
-        draft = _Commit(0, replaces, label or "", uuid.uuid4().hex[:12])
+        draft = _Commit(0, replaces, label or "", uuid.uuid4().hex[:12], hides=bool(hidden))
         folder = f"{self.path}/{draft.folder}"
         if layout.file_format == "parquet":
             formats.write_parquet(df, folder, layout.partition_by, layout.sort_by)
         else:
             _TEXT_WRITERS[layout.file_format](df, folder)
         commit = draft._replace(version=self.version() + 1)
-        self._mark(commit, df.schema, layout)
+        self._mark(commit, df.schema, layout, list(hidden))
         logger.info("wrote version %d of %s to %s", commit.version, self.path, commit.folder)
 
     def _fitting_layout(
@@ -203,16 +271,16 @@ class StoredTable:
         schema: StructType,
         layout: Layout | None,
         commits: Sequence[_Commit],
-        replaces: int | None,
+        replaces: range | None,
     ) -> Layout:
         """The layout for a write, which is refused if it clashes with the writes that stay."""
         if not commits:
             return layout or Layout()
         stored_schema, stored_layout = self._describe(commits[-1])
         layout = layout or stored_layout
-        kept = [c for c in _live(commits) if replaces is None or c.version > replaces]
-        if replaces is not None and any(commit.replaces is not None for commit in kept):
-            raise ValueError(f"version {replaces} of {self.path} has been replaced already")
+        kept = [commit for commit in _live(commits) if commit.version not in (replaces or ())]
+        if replaces and any(commit.replaces and commit.version > replaces[-1] for commit in kept):
+            raise ValueError(f"version {replaces[-1]} of {self.path} has been replaced already")
         given, stored = _shape(schema, layout), _shape(stored_schema, stored_layout)
         if kept and given != stored:
             raise ValueError(f"{self.path} holds {stored}, not {given}")
@@ -226,8 +294,16 @@ def _shape(schema: StructType, layout: Layout) -> str:
 
 def _live(commits: Sequence[_Commit]) -> list[_Commit]:
     """The writes that no later one has replaced."""
-    replaced = max((commit.replaces or 0 for commit in commits), default=0)
-    return [commit for commit in commits if commit.version > replaced]
+    live: list[_Commit] = []
+    for commit in commits:
+        if commit.replaces:
+            live = [earlier for earlier in live if earlier.version not in commit.replaces]
+        live.append(commit)
+    return live
+
+
+def _stands_for_at_most(versions: int, commit: _Commit) -> bool:
+    return len(commit.replaces or ()) <= versions and not commit.hides
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
