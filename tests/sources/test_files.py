@@ -1,22 +1,34 @@
+import gzip
+
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import rows, text_files
+from tidemill.plans.workspace import materialize
 from tidemill.session import session_settings
+from tidemill.sources import file_tasks
 from tidemill.sources.formats import from_rows
-from tidemill.sources.lines import number_lines, read_arrivals, read_lines, watch_directory
-from tidemill.sources.named_files import list_files, move_files, write_files
-from tidemill.streaming.runs import run_batches
+from tidemill.sources.lines import number_lines, read_lines
+from tidemill.sources.named_files import (
+    list_files,
+    locate,
+    move_files,
+    read_files,
+    s3_options,
+    write_files,
+)
 
 LINES = "file_name string, line_no bigint, line_text string"
 
 
 @pytest.mark.usefixtures("either_path")
 def test_lines_keep_their_numbers_across_splits_and_batches(spark, tmp_path):
+    lengths = {"long.txt": 900, "a b+c%20.txt": 3, "one.txt": 1, "_long": 900, ".a": 2, "9:00": 300}
     lines = sorted(
         (name, number, "я" * (number % 7))
-        for name, length in (("long.txt", 900), ("a b+c%20.txt", 3), ("one.txt", 1))
+        for name, length in lengths.items()
         for number in range(1, length + 1)
     )
     small = {
@@ -26,7 +38,7 @@ def test_lines_keep_their_numbers_across_splits_and_batches(spark, tmp_path):
     }
     folder = str(tmp_path / "my files")
     with session_settings(spark, small):
-        assert write_files(from_rows(spark, lines[::-1], LINES), folder) == 3
+        assert write_files(from_rows(spark, lines[::-1], LINES), folder) == len(lengths)
         assert rows(number_lines(read_lines(spark, folder))) == lines
 
 
@@ -55,17 +67,26 @@ def test_a_long_file_is_put_together_from_pieces_in_order(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["long"]
 
 
-def test_a_name_like_a_pattern_does_not_repeat_the_other_arrivals(spark, tmp_path, checkpoint):
-    watched, seen = tmp_path / "in", []
-    watched.mkdir()
-    for name in ("copy[1].txt", "plain.txt"):
-        (watched / name).write_text("line\n")
+@pytest.mark.parametrize("split_bytes", ["1", "3", "1000"])
+def test_a_refused_name_gives_the_lines_that_spark_would_read(spark, tmp_path, split_bytes):
+    content = "\ufeffone\r\n\ntwo\rthree\n\r\nя".encode()
+    for name in ("plain", "_hidden"):
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "at 12:00.gz").write_bytes(gzip.compress(content))
+
+    def lines_of(name):
+        return rows(number_lines(read_lines(spark, str(tmp_path / name))), "line_no", "line_text")
+
+    expected = lines_of("plain")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert lines_of("_hidden") == lines_of("at 12:00.gz") == expected
 
-    def note(batch, label):
-        seen.extend(rows(read_arrivals(batch, str(watched)), "file_name"))
 
-    run_batches(watch_directory(spark, str(watched)), note, checkpoint)
-    assert seen == [("copy[1].txt",), ("plain.txt",)]
+def test_only_the_listed_files_are_read_even_if_a_name_is_like_a_pattern(spark, tmp_path):
+    names = "copy[1].txt", "copy1.txt", "plain.txt"
+    folder = text_files(tmp_path, dict.fromkeys(names, ["line"]))
+    listed = list_files(spark, folder).where("file_name != 'copy1.txt'")
+    assert rows(read_files(listed, folder), "file_name") == [("copy[1].txt",), ("plain.txt",)]
 
 
 def test_existing_files_are_neither_overwritten_nor_lost(spark, tmp_path):
@@ -75,8 +96,11 @@ def test_existing_files_are_neither_overwritten_nor_lost(spark, tmp_path):
     write_files(fresh, str(source))
 
     assert write_files(fresh.where("file_name = 'taken'"), str(target)) == 0
-    assert move_files(fresh, str(source), str(target)) == 1
-    assert move_files(fresh, str(source), str(target)) == 0
+    (source / "changed").write_text("first")
+    listing = materialize(list_files(spark, str(source)))
+    (source / "changed").write_text("second")
+    assert move_files(listing, str(source), str(target)) == 1
+    assert move_files(listing, str(source), str(target)) == 0
     assert (target / "taken").read_text() == "old\n"
     assert (source / "taken").read_text() == (target / "free").read_text() == "new\n"
 
@@ -90,5 +114,52 @@ def test_a_listing_shows_empty_and_hidden_files_but_not_the_storages_own(spark,
     for name in ("empty", "_notes", "_SUCCESS", ".empty.crc"):
         (tmp_path / name).touch()
     (tmp_path / "folder").mkdir()
-    listing = list_files(spark, {"here": str(tmp_path), "nowhere": str(tmp_path / "missing")})
-    assert rows(listing) == [("here", "_notes", 0), ("here", "empty", 0)]
+    listing = list_files(spark, str(tmp_path))
+    assert rows(listing, "file_name", "size_bytes") == [("_notes", 0), ("empty", 0)]
+    assert not rows(list_files(spark, str(tmp_path / "missing")))
+
+
+def test_a_listing_comes_in_bounded_batches_and_many_tasks_look_up(spark, tmp_path, monkeypatch):
+    folder = text_files(tmp_path, {str(number): [] for number in range(250)})
+    monkeypatch.setattr(file_tasks, "_FILES_AT_ONCE", 100)
+    assert [*map(len, file_tasks.list_names(locate(spark, folder), iter([])))] == [100, 100, 50]
+    tasks = list_files(spark, folder).select(F.spark_partition_id()).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
+def test_a_repeated_swap_leaves_the_new_folder_in_place(spark, tmp_path):
+    (tmp_path / "staged").mkdir()
+    text_files(tmp_path / "out", {"old": []})
+    text_files(tmp_path / "staged" / "out", {"new": []})
+    names = [pa.record_batch({"folder_name": ["out"]})] * 2
+    list(file_tasks.swap_folders(locate(spark, str(tmp_path)), "staged", "retired", iter(names)))
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["new"]
+    assert (tmp_path / "retired" / "out" / "old").exists()
+
+
+def test_tasks_reach_a_bucket_by_the_settings_that_spark_uses():
+    # These hosts and keys are made up for the test.
+    settings = {
+        "fs.s3a.endpoint": "general.example",
+        "fs.s3a.bucket.drops.endpoint": "drops.example:9000",
+        "fs.s3a.endpoint.region": "north",
+        "fs.s3a.access.key": "someone",
+        "fs.s3a.secret.key": "invented",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.connection.ssl.enabled": "false",
+    }
+    options = s3_options("s3a://drops/in", settings.get)
+    assert options == {
+        "endpoint_override": "drops.example:9000",
+        "region": "north",
+        "access_key": "someone",
+        "secret_key": "invented",
+        "scheme": "http",
+        "force_virtual_addressing": False,
+    }
+    assert s3_options("s3a://other/in", settings.get)["endpoint_override"] == "general.example"
+    assert s3_options("hdfs://drops/in", settings.get) == {}
+    location = file_tasks.Location("s3a://drops/my%20files", options)
+    files, folder = location.open()
+    assert (files.region, folder) == ("north", "drops/my files")
+    assert "invented" not in repr(location)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import rows
-from tidemill.streaming.runs import append_stream, fan_out_batches, run_batches
+from tidemill.streaming.runs import append_stream, fan_out_batches, run_batches, run_repeatedly
 
 
 def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(feed, table, tmp_path):
@@ -34,3 +34,17 @@ def test_with_an_interval_a_stream_takes_what_arrives_after_its_start(spark, fee
     with pytest.raises(StreamingQueryException, match="saw the later message"):
         run_batches(feed.topic.stream(), answer, checkpoint, every="100 milliseconds")
     assert not spark.streams.active
+
+
+def test_an_action_runs_once_or_at_every_tick(spark):
+    calls = []
+
+    def act():
+        calls.append(True)
+        if len(calls) == 3:
+            raise InterruptedError("enough")
+
+    run_repeatedly(spark, act, every=None)
+    assert len(calls) == 1
+    with pytest.raises(StreamingQueryException, match="enough"):
+        run_repeatedly(spark, act, every="100 milliseconds")

@@ -16,14 +16,20 @@ def folders(tmp_path):
 
 
 @pytest.fixture
-def process(spark, folders, checkpoint):
-    return partial(jobs.filter_file_drops, spark, *folders, checkpoint)
+def process(spark, folders):
+    return partial(jobs.filter_file_drops, spark, *folders)
 
 
 def names_in(folder):
     return sorted(path.name for path in folder.iterdir() if not path.name.startswith("_"))
 
 
+def published(tmp_path, name):
+    parts = sorted((tmp_path / "output" / f"filtered_{name}").iterdir())
+    assert [part.name for part in parts] == [f"part-{n:05d}.csv" for n in range(len(parts))]
+    return [part.read_text().splitlines() for part in parts]
+
+
 def test_sound_files_are_published_and_archived_once_across_stops(process, table, tmp_path):
     sound = [HEADER, "t1,100,A", "t2,100.5,B", "", "t3,NaN,C"]
     text_files(tmp_path / "watched", {"a.csv": sound, "bad.csv": [HEADER, "t,200,A", "t,many,A"]})
@@ -33,10 +39,12 @@ def test_sound_files_are_published_and_archived_once_across_stops(process, table
 
     assert names_in(tmp_path / "watched") == ["bad.csv"]
     assert names_in(tmp_path / "output") == ["filtered_a.csv", "filtered_b.csv"]
-    assert (tmp_path / "output" / "filtered_a.csv").read_text() == f"{HEADER}\nt2,100.5,B\n"
-    assert (tmp_path / "output" / "filtered_b.csv").read_text() == f"{HEADER}\n"
-    assert (tmp_path / "archive" / "a.csv").read_text().splitlines() == sound
-    assert rows(table("output/_log").read()) == [
+    assert published(tmp_path, "a.csv") == [[HEADER, "t2,100.5,B"]]
+    assert published(tmp_path, "b.csv") == [[HEADER]]
+    (archived,) = (tmp_path / "archive").glob("*/a.csv")
+    assert archived.read_text().splitlines() == sound
+    verdicts = "file_name", "outcome", "rows_read", "rows_kept", "error"
+    assert rows(table("output/_log").read(), *verdicts) == [
         ("a.csv", "processed", 3, 1, None),
         ("b.csv", "processed", 0, 0, None),
         ("bad.csv", "failed", None, None, "line 3: the value is not a number"),
@@ -49,7 +57,7 @@ def test_a_file_that_was_written_long_before_it_arrived_is_taken(process, tmp_pa
     text_files(tmp_path / "watched", {"old.csv": [HEADER]})
     os.utime(tmp_path / "watched" / "old.csv", (1, 1))
     process()
-    assert names_in(tmp_path / "archive") == ["new.csv", "old.csv"]
+    assert sorted(path.name for path in tmp_path.glob("archive/*/*")) == ["new.csv", "old.csv"]
 
 
 def test_the_log_names_the_first_defect_of_a_file(process, table, tmp_path):
@@ -58,7 +66,6 @@ def test_the_log_names_the_first_defect_of_a_file(process, table, tmp_path):
         "b.csv": [HEADER, "", "t,1,A,x", "t,many,A"],
         "c.csv": [HEADER, "t,many,A", "t,1,A,x"],
         "d.csv": [HEADER, HEADER],
-        "unread at 12:00.csv": [HEADER],
     }
     text_files(tmp_path / "watched", files)
     process()
@@ -74,13 +81,50 @@ def test_a_long_source_is_published_in_parts(process, tmp_path, monkeypatch):
     monkeypatch.setattr(screening, "LINES_PER_PART", 3)
     text_files(tmp_path / "watched", {"a.csv": [HEADER, *(f"t,{n},A" for n in range(1, 6))]})
     process(limit=1)
-    parts = sorted((tmp_path / "output" / "filtered_a.csv").iterdir())
-    assert [part.read_text().splitlines() for part in parts] == [
+    assert published(tmp_path, "a.csv") == [
         [HEADER, "t,2,A"],
         [HEADER, "t,3,A", "t,4,A", "t,5,A"],
     ]
 
 
+def test_every_valid_name_is_taken_in_bounded_batches(spark, process, folders, tmp_path):
+    names = sorted(["_a.csv", ".a.csv", "2025-06-17T12:00.csv", "a=1 [b] %41+.csv", ".csv"])
+    text_files(tmp_path / "watched", dict.fromkeys(names, [HEADER, "t,101,A"]))
+    process(files_per_batch=3)
+    assert len(names_in(tmp_path / "archive")) == 2
+    assert rows(screening.read_published(spark, folders[1])) == [
+        (f"filtered_{name}", "t", 101.0, "A") for name in names
+    ]
+    status = rows(jobs.report_file_drops(spark, *folders))
+    assert status == [(name, "processed", 1, 1, "archive", None) for name in names]
+
+
+def test_a_name_that_comes_again_gets_its_own_verdict(spark, process, folders, table, tmp_path):
+    def deliver(**values):
+        files = {f"{name}.csv": [HEADER, f"t,{value},A"] for name, value in values.items()}
+        text_files(tmp_path / "watched", files)
+        os.utime(tmp_path / "watched" / "same.csv", (1, 1))
+        run_with_stops(process)
+
+    deliver(daily=200, mended="many", spoilt=300, same=400)
+    deliver(daily=50, mended=500, spoilt="many", same=400)
+    process()
+
+    assert published(tmp_path, "daily.csv") == [[HEADER]]
+    assert published(tmp_path, "mended.csv") == [[HEADER, "t,500,A"]]
+    assert published(tmp_path, "spoilt.csv") == [[HEADER, "t,300,A"]]
+    assert table("output/_log").read().count() == 8
+    assert len([*tmp_path.glob("archive/*/same.csv")]) == 2
+    assert len([*tmp_path.glob("output/_superseded/*/filtered_daily.csv/part-*")]) == 1
+    status = jobs.report_file_drops(spark, *folders)
+    assert rows(status, "file_name", "outcome", "rows_kept", "source_location") == [
+        ("daily.csv", "processed", 0, "archive"),
+        ("mended.csv", "processed", 1, "archive"),
+        ("same.csv", "processed", 1, "archive"),
+        ("spoilt.csv", "failed", None, "incoming"),
+    ]
+
+
 def test_the_status_covers_files_that_were_never_read(spark, process, folders, tmp_path):
     text_files(tmp_path / "watched", {"a.csv": [HEADER], "empty.csv": [], "notes.txt": ["hello"]})
     process()

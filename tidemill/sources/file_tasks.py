@@ -1,14 +1,17 @@
-"""What executors run to write, move and list files by name; see ``named_files``.
+"""What executors run to list, read, write and move files by name; see ``named_files``.
 
 This module imports nothing from the library, because it travels to the executors with each task.
 """
 
+import codecs
+import io
+import os
 import posixpath
 import shutil
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import unquote
 
@@ -19,9 +22,12 @@ from pyarrow import fs
 Batches = Iterator[pa.RecordBatch]
 
 S3_SCHEMES = ("s3", "s3a")
+COMPRESSED_ENDINGS = (".gz", ".bz2", ".zst")
 
 _DRAFTS = "_drafts"
 _COPY_BUFFER_BYTES = 2**22
+_FILES_AT_ONCE = 10_000
+_ENTRY = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64(), "modified_ns": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,7 @@ class Location:
         target = _inside(folder, name)
         if not _exists(files, target):
             files.create_dir(f"{folder}/{_DRAFTS}")
+            files.create_dir(posixpath.dirname(target))
             draft = _new_draft(folder)
             with files.open_output_stream(draft) as stream:
                 stream.write(content)
@@ -67,9 +74,8 @@ def write_pieces(location: Location, batches: Batches) -> Batches:
 def join_pieces(location: Location, batches: Batches) -> Batches:
     """Turn the drafts of sorted ``(file_name, draft)`` batches into the files of those names."""
     files, folder = location.open()
-    rows = (row for batch in batches for row in batch.to_pylist())
     written = 0
-    for name, pieces in groupby(rows, key=itemgetter("file_name")):
+    for name, pieces in groupby(_rows(batches), key=itemgetter("file_name")):
         target = _inside(folder, name)
         if not _exists(files, target):
             files.create_dir(posixpath.dirname(target))
@@ -78,33 +84,119 @@ def join_pieces(location: Location, batches: Batches) -> Batches:
     yield _count(written)
 
 
+def write_parts(location: Location, batches: Batches) -> Batches:
+    """Write each piece of sorted ``(piece, line_text)`` batches as the file that it names."""
+    written = 0
+    for name, texts in groupby(_texts_by_piece(batches), key=itemgetter(0)):
+        location.add(name, b"".join(text for _, text in texts))
+        written += 1
+    yield _count(written)
+
+
+def swap_folders(location: Location, staged: str, retired: str, batches: Batches) -> Batches:
+    """Bring the folders of ``(folder_name)`` batches up from the sub-folder ``staged``.
+
+    A folder that has the name already goes to the sub-folder ``retired`` first, and is kept there.
+    """
+    files, root = location.open()
+    swapped = 0
+    for row in _rows(batches):
+        places = root, f"{root}/{staged}", f"{root}/{retired}"
+        target, fresh, former = (_inside(place, row["folder_name"]) for place in places)
+        # A task that is run again must not take what it has published for the former folder.
+        cleared = f"{staged}/{_DRAFTS}/cleared/{row['folder_name']}"
+        if not _exists(files, f"{root}/{cleared}"):
+            _move_folder(files, target, former)
+            location.add(cleared, b"")
+        _move_folder(files, fresh, target)
+        swapped += 1
+    yield _count(swapped)
+
+
 def move_files(origin: Location, destination: Location, batches: Batches) -> Batches:
-    """Move the files named in ``(file_name)`` batches, unless the target holds them already."""
+    """Move the listed files that have not changed since, unless the target holds them already."""
     (files, source), (_, target) = origin.open(), destination.open()
-    files.create_dir(target)
     moved = 0
-    for batch in batches:
-        for name in batch["file_name"].to_pylist():
-            if not _exists(files, _inside(target, name)):
-                files.move(_inside(source, name), _inside(target, name))
-                moved += 1
+    for row in _rows(batches):
+        name = row["file_name"]
+        unchanged = _entry(name, files.get_file_info(_inside(source, name))) == row
+        if unchanged and not _exists(files, _inside(target, name)):
+            files.create_dir(target)
+            files.move(_inside(source, name), _inside(target, name))
+            moved += 1
     yield _count(moved)
 
 
-def list_files(locations: Mapping[str, Location], batches: Batches) -> Batches:
-    """List the files directly in each folder that ``(location)`` batches name."""
+def list_names(location: Location, _: Batches) -> Batches:
+    """The files directly in a folder, with their details where these come at no further cost."""
+    entries = _entries(*location.open())
+    while some := list(islice(entries, _FILES_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRY)
+
+
+def describe_files(location: Location, batches: Batches) -> Batches:
+    """Look up the files whose ``size_bytes`` is null, and leave out those that do not exist."""
+    files, folder = location.open()
+
+    def described(row: dict) -> dict:
+        name, known = row["file_name"], row["size_bytes"] is not None
+        return row if known else _entry(name, files.get_file_info(_inside(folder, name)))
+
     for batch in batches:
-        for row in batch.to_pylist():
-            files, folder = locations[row["location"]].open()
-            entries = files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-            found = [entry for entry in entries if entry.is_file]
-            yield pa.record_batch(
-                {
-                    "location": pa.array([row["location"]] * len(found), pa.string()),
-                    "file_name": pa.array([entry.base_name for entry in found], pa.string()),
-                    "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
-                }
-            )
+        yield pa.RecordBatch.from_pylist([*map(described, batch.to_pylist())], _ENTRY).drop_null()
+
+
+def read_splits(location: Location, split_bytes: int, batches: Batches) -> Batches:
+    """The lines that begin within each split of ``(file_name, split_start)`` batches."""
+    files, folder = location.open()
+    for row in _rows(batches):
+        path, start = _inside(folder, row["file_name"]), row["split_start"]
+        for number, text in enumerate(_whole_lines(files, path, start, split_bytes)):
+            lines = (text if start or number else text.removeprefix(codecs.BOM_UTF8)).splitlines()
+            origin = {name: pa.repeat(value, len(lines)) for name, value in row.items()}
+            yield pa.record_batch(origin | {"line_text": pa.array(lines, pa.binary())})
+
+
+def _whole_lines(files: fs.FileSystem, path: str, start: int, size: int) -> Iterator[bytes]:
+    if path.endswith(COMPRESSED_ENDINGS):
+        with io.BufferedReader(files.open_input_stream(path)) as stream:
+            while text := stream.read(size) + stream.readline():
+                yield text
+        return
+    with io.BufferedReader(files.open_input_file(path)) as stream:
+        if start:
+            stream.seek(start - 1)
+            stream.readline()
+        if (left := start + size - stream.tell()) > 0:
+            yield stream.read(left - 1) + stream.readline()
+
+
+def _entries(files: fs.FileSystem, folder: str) -> Iterator[dict]:
+    if not isinstance(files, fs.LocalFileSystem):
+        found = files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from (_entry(info.base_name, info) for info in found if info.is_file)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as found:
+            yield from ({"file_name": entry.name} for entry in found if not entry.is_dir())
+
+
+def _entry(name: str, info: fs.FileInfo) -> dict:
+    return {"file_name": name, "size_bytes": info.size, "modified_ns": info.mtime_ns}
+
+
+def _move_folder(files: fs.FileSystem, source: str, target: str) -> None:
+    if not _exists(files, source):
+        return
+    files.create_dir(posixpath.dirname(target))
+    if files.type_name in ("local", "hdfs"):
+        files.move(source, target)
+    else:
+        for part in files.get_file_info(fs.FileSelector(source)):
+            files.move(part.path, f"{target}/{part.base_name}")
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _texts_by_piece(batches: Batches) -> Iterator[tuple[str, bytes]]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemill.session import configure
+from tidemill.session import configure, enough_tasks, session_settings
 from tidemill.sources.folders import is_file
 
 Schema = StructType | str
@@ -21,6 +21,9 @@ _MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file that is moved into place keeps its age.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+# Unless this is lowered, Spark starts a task for each of many folders only to list it.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # A CSV whose cells may hold line breaks cannot be split between tasks, so its files stay small.
 _CSV_ROWS_PER_FILE = 250_000
 
@@ -71,7 +74,8 @@ def read_csv(
         nullValue=uuid.uuid4().hex,
     )
     if schema is not None:
-        return reader.csv(path, schema=schema, header=True)
+        with session_settings(spark, {_LISTING_TASKS: str(enough_tasks(spark))}):
+            return reader.csv(path, schema=schema, header=True)
     found = reader.csv(path, header=True, inferSchema=infer).schema
     _refuse_repeated_names(found.names, reader, path)
     # Spark cannot compare headers in which it had to name an empty cell.

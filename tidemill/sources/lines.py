@@ -1,5 +1,7 @@
 """UTF-8 text files as rows of lines. Large files are split between tasks."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,40 +9,37 @@ from tidemill.operators.joins import lookup_join
 from tidemill.operators.parsing import accepted_lines, rejected_lines
 from tidemill.plans.workspace import materialize
 from tidemill.session import configure
-from tidemill.sources.formats import FILES_OF_ANY_AGE
+from tidemill.sources.folders import holds_file, is_file
+from tidemill.sources.formats import from_rows
+from tidemill.sources.named_files import STORAGE_FILES, find_files, list_files, read_files
 from tidemill.sources.tables import read_table, write_tables
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark's readers skip hidden files, and fail on a colon.
+_REFUSED_NAMES = "^[._]|:"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: ``file_name``, ``line_text`` and the byte at which its split starts.
 
-    A filter on ``file_name`` keeps the other files from being opened at all.
+    Every file counts but the storage's own checksums and markers. Those that Spark's reader refuses
+    for their names are read by byte range instead.
     """
+    refused = F.col("file_name").rlike(_REFUSED_NAMES)
     text = configure(spark).read.text(path)
-    return text.select(
+    lines = text.select(
         source_file().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
-
-
-def watch_directory(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Stream the ``file_name`` of each file that appears in a folder, but not its later changes.
-
-    Pass a batch to :func:`read_arrivals` for the text. Streaming the text itself is not safe: if
-    one name holds a character such as ``[``, Spark reads all files of that batch repeatedly.
-    """
-    reader = configure(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(maxFilesPerTrigger=files_per_batch, **FILES_OF_ANY_AGE).load(path)
-    return files.select(source_file().alias("file_name"))
-
-
-def read_arrivals(batch: DataFrame, path: str) -> DataFrame:
-    """The lines of the files in a batch of :func:`watch_directory`, which bounds their number."""
-    names = {row.file_name for row in batch.collect()}
-    return read_lines(batch.sparkSession, path).where(F.col("file_name").isin(names))
+    if not holds_file(spark, path, _is_refused):
+        return lines
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        folder = folder or "."
+        listing = find_files(from_rows(spark, [[name]], "file_name string"), folder)
+    else:
+        folder, listing = path, list_files(spark, path).where(refused)
+    return lines.where(~refused).unionByName(read_files(listing, folder))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -73,11 +72,6 @@ def store_parsed(parsed: DataFrame, folder: str, name: str) -> DataFrame:
     return read_table(parsed.sparkSession, f"{folder}/{name}")
 
 
-def can_open(file_name: Column) -> Column:
-    """Whether Spark can read a file of this name: it skips hidden ones and fails on a colon."""
-    return ~file_name.rlike("^[._]|:")
-
-
 def source_file() -> Column:
     """The name of the file that a row was read from."""
     return _unescaped(F.col("_metadata.file_name"))
@@ -88,6 +82,10 @@ def source_folder() -> Column:
     return _unescaped(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
 
 
+def _is_refused(name: str) -> bool:
+    return bool(re.search(_REFUSED_NAMES, name)) and not re.fullmatch(STORAGE_FILES, name)
+
+
 def _unescaped(name: Column) -> Column:
     # Spark gives names as parts of a URI, in which a plus sign does not stand for a space.
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

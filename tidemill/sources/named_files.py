@@ -1,21 +1,30 @@
-"""Files under names that the data chooses, which Spark's own writers cannot produce.
+"""Files under names that the data chooses, which Spark's own sources cannot handle.
 
 The executors do the work, through Arrow's file systems (local, HDFS, S3, GCS and Azure). No
 existing file is ever overwritten, which also makes every task safe to run again.
 """
 
-from collections.abc import Callable, Mapping
+import re
+import uuid
+from collections.abc import Callable
 from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import matches
+from tidemill.session import enough_tasks, size_setting
 from tidemill.sources import file_tasks
-from tidemill.sources.file_tasks import S3_SCHEMES, Location
-from tidemill.sources.folders import absolute_uri, ensure_exists, storage_setting
+from tidemill.sources.file_tasks import COMPRESSED_ENDINGS, S3_SCHEMES, Location
+from tidemill.sources.folders import (
+    STAGED,
+    SUPERSEDED,
+    absolute_uri,
+    ensure_exists,
+    storage_setting,
+)
 
 # Executors then need Arrow, but not this library.
 cloudpickle.register_pickle_by_value(file_tasks)
@@ -23,8 +32,14 @@ cloudpickle.register_pickle_by_value(file_tasks)
 # One task sorts at most 2 ** 14 consecutive lines of a file at a time.
 _PIECE_BITS = 14
 
+# What tells a file from an earlier one of the same name.
+FILE_IDENTITY = ["file_name", "size_bytes", "modified_ns"]
+LISTING_SCHEMA = "file_name string, size_bytes bigint, modified_ns bigint"
+
+_LARGEST_SPLIT_BYTES = 16 * 2**20
+
 # Checksums and markers that Hadoop-compatible storage keeps beside the files.
-_STORAGE_FILES = r"\..*\.crc|_SUCCESS|.*_\$folder\$"
+STORAGE_FILES = r"\..*\.crc|_SUCCESS|.*_\$folder\$"
 
 # Arrow's name for each of Hadoop's ``fs.s3a`` settings.
 _S3_OPTIONS = {
@@ -62,18 +77,14 @@ def write_files(lines: DataFrame, folder: str) -> int:
     """Write each ``file_name`` with its ``line_text`` in ``line_no`` order; return how many.
 
     A file appears whole or not at all, and names that exist already are left alone. A long file is
-    sorted and written in pieces by many tasks, but one task then copies their bytes together. So
-    give a very large output several names, such as ``name/part-1``.
+    sorted and written in pieces by many tasks, but one task then copies their bytes together. For
+    outputs of any size, use :func:`publish_parts`.
     """
     ensure_exists(lines.sparkSession, folder)
     target = locate(lines.sparkSession, folder)
     piece = F.concat_ws("/", F.shiftright("line_no", _PIECE_BITS), "file_name")
-    drafts = (
-        lines.select(piece.alias("piece"), "line_no", "line_text")
-        .repartition("piece")
-        .sortWithinPartitions("piece", "line_no")
-        .drop("line_no")
-        .mapInArrow(partial(file_tasks.write_pieces, target), "piece string, draft string")
+    drafts = _in_pieces(lines, piece).mapInArrow(
+        partial(file_tasks.write_pieces, target), "piece string, draft string"
     )
     position, name = (F.split("piece", "/", 2)[at] for at in range(2))
     in_order = (
@@ -84,30 +95,79 @@ def write_files(lines: DataFrame, folder: str) -> int:
     return _total(in_order.mapInArrow(partial(file_tasks.join_pieces, target), "files bigint"))
 
 
-def move_files(names: DataFrame, source: str, target: str) -> int:
-    """Move each ``file_name`` to another folder of the same storage; return how many moved.
+def publish_parts(lines: DataFrame, names: DataFrame, folder: str) -> None:
+    """Publish each ``folder_name`` of ``names`` with one file for each ``part_name`` of its lines.
+
+    The parts are written out of sight and then moved into place. An earlier folder of the same name
+    is not deleted, but kept under ``_superseded``.
+    """
+    spark, token = lines.sparkSession, uuid.uuid4().hex[:12]
+    staged, retired = f"{STAGED}/{token}", f"{SUPERSEDED}/{token}"
+    write = partial(file_tasks.write_parts, locate(spark, f"{folder}/{staged}"))
+    parts = _in_pieces(lines, F.concat_ws("/", "folder_name", "part_name"))
+    _total(parts.mapInArrow(write, "files bigint"))
+    swap = partial(file_tasks.swap_folders, locate(spark, folder), staged, retired)
+    _total(_spread(names.select("folder_name")).mapInArrow(swap, "files bigint"))
+
+
+def move_files(listing: DataFrame, source: str, target: str) -> int:
+    """Move listed files to another folder of the same storage; return how many moved.
 
-    A file whose name is taken in the target stays where it is.
+    A file stays where it is if it has changed since it was listed, or if its name is taken.
     """
-    spark = names.sparkSession
+    spark = listing.sparkSession
     move = partial(file_tasks.move_files, locate(spark, source), locate(spark, target))
-    return _total(names.select("file_name").mapInArrow(move, "files bigint"))
+    return _total(_spread(listing.select(FILE_IDENTITY)).mapInArrow(move, "files bigint"))
 
 
-def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """List ``location``, ``file_name`` and ``size_bytes`` for folders given by location name.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``FILE_IDENTITY`` of all files directly in a folder, empty and hidden ones included.
 
-    Unlike Spark's ``binaryFile`` source, this also shows empty and hidden files.
+    One task streams the names, as a folder cannot be listed in parts; many look up the files.
     """
-    locations = {name: locate(spark, path) for name, path in folders.items()}
-    one_per_task = spark.range(len(locations), numPartitions=len(locations)).select(
-        F.get(F.lit(list(locations)), F.col("id").cast("int")).alias("location")
+    start = spark.range(1, numPartitions=1)
+    names = start.mapInArrow(partial(file_tasks.list_names, locate(spark, folder)), LISTING_SCHEMA)
+    return _described(names.where(~matches(F.col("file_name"), STORAGE_FILES)), folder)
+
+
+def find_files(names: DataFrame, folder: str) -> DataFrame:
+    """The ``FILE_IDENTITY`` of each ``file_name``, a path within the folder, that exists."""
+    unknown = F.lit(None).cast("bigint")
+    return _described(names.select("file_name", unknown, unknown).toDF(*FILE_IDENTITY), folder)
+
+
+def read_files(listing: DataFrame, folder: str) -> DataFrame:
+    """The ``file_name``, ``split_start`` and ``line_text`` of listed files, and of no others."""
+    spark = listing.sparkSession
+    split = min(size_setting(spark, "spark.sql.files.maxPartitionBytes"), _LARGEST_SPLIT_BYTES)
+    compressed = F.col("file_name").rlike(rf"({'|'.join(map(re.escape, COMPRESSED_ENDINGS))})\z")
+    last = F.when(compressed, 0).otherwise(F.col("size_bytes") - 1)
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(split))).alias("split_start")
+    splits = listing.where(F.col("size_bytes") > 0).select("file_name", starts)
+    lines = splits.repartition(enough_tasks(spark), *splits.columns).mapInArrow(
+        partial(file_tasks.read_splits, locate(spark, folder), split),
+        "file_name string, split_start bigint, line_text binary",
     )
-    listing = one_per_task.mapInArrow(
-        partial(file_tasks.list_files, locations),
-        "location string, file_name string, size_bytes bigint",
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def _described(names: DataFrame, folder: str) -> DataFrame:
+    describe = partial(file_tasks.describe_files, locate(names.sparkSession, folder))
+    return _spread(names).mapInArrow(describe, LISTING_SCHEMA)
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Deal files out to all cores. Their rows are small, but each stands for a call to storage."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, files.columns[0])
+
+
+def _in_pieces(lines: DataFrame, piece: Column) -> DataFrame:
+    return (
+        lines.select(piece.alias("piece"), "line_no", "line_text")
+        .repartition("piece")
+        .sortWithinPartitions("piece", "line_no")
+        .drop("line_no")
     )
-    return listing.where(~matches(F.col("file_name"), _STORAGE_FILES))
 
 
 def _total(counts: DataFrame) -> int:

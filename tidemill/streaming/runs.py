@@ -8,9 +8,10 @@ checkpoint serves both ways.
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.plans.concurrent import run_together
+from tidemill.plans.workspace import work_folder
 from tidemill.sources.tables import StoredTable
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -41,6 +42,15 @@ def run_batches(
         query.stop()
 
 
+def run_repeatedly(spark: SparkSession, action: Callable[[], None], every: str | None) -> None:
+    """Run an action that keeps its own progress: once, or as a stream that ticks at an interval."""
+    if not every:
+        action()
+        return
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    run_batches(ticks, lambda *_: action(), work_folder(spark, "ticks"), every)
+
+
 def append_stream(
     stream: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
 ) -> None:

@@ -1,22 +1,28 @@
 """Jobs on folders of dropped files."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.plans.workspace import materialize
-from tidemill.session import enough_tasks, session_settings
-from tidemill.sources.folders import ensure_exists
 from tidemill.sources.formats import read_csv
-from tidemill.sources.lines import number_lines, read_arrivals, watch_directory
-from tidemill.sources.named_files import list_files, move_files, write_files
+from tidemill.sources.lines import number_lines
+from tidemill.sources.named_files import (
+    FILE_IDENTITY,
+    find_files,
+    list_files,
+    move_files,
+    publish_parts,
+    read_files,
+)
 from tidemill.sources.tables import StoredTable, write_table
-from tidemill.streaming.runs import run_batches
+from tidemill.streaming.runs import run_repeatedly
 from tidemill.workloads.drops import screening
+from tidemill.workloads.drops.screening import is_drop, is_processed
 
-# Unless this is lowered, Spark starts a task for each file of a batch only to look up its size.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BATCH = "batch-"
 
 
 def filter_file_drops(
@@ -24,51 +30,68 @@ def filter_file_drops(
     watched_dir: str,
     output_dir: str,
     archive_dir: str,
-    checkpoint: str,
     limit: float = 100,
     every: str | None = None,
+    files_per_batch: int = 100_000,
 ) -> None:
     """Publish the rows above a limit from each CSV file that arrives, then archive the file.
 
-    A file with a defect publishes nothing and stays where it is. Every verdict goes to the table
-    _log in the output folder. Files should be renamed into place once complete, and a name is taken
-    only once.
+    An output is a folder of CSV parts, which takes the place of that of an earlier file of the same
+    name. The archive has a sub-folder per batch. A file with a defect publishes nothing and stays
+    where it is, until one of another size or time replaces it. Every arrival gets a row in the
+    table _log in the output folder, which is also where a stopped job picks up. Files should be
+    renamed into place once complete.
     """
     log = StoredTable(spark, f"{output_dir}/_log")
 
-    def process(arrivals: DataFrame, label: str) -> None:
-        # Once the verdicts are logged, the sources of a repeated batch may be gone already.
-        if label not in log.labels():
-            lines = number_lines(read_arrivals(arrivals, watched_dir))
-            parsed = screening.parse_drops(lines, limit)
-            verdicts = materialize(screening.judge_files(parsed))
-            write_files(screening.output_lines(parsed, verdicts), output_dir)
-            log.append(verdicts.drop("last_line"), label)
-        processed = log.read_labelled(label).where(F.col("outcome") == "processed")
-        move_files(processed, watched_dir, archive_dir)
-
-    ensure_exists(spark, watched_dir)
-    log.create(screening.VERDICT_SCHEMA)
-    drops = watch_directory(spark, watched_dir).where(screening.is_drop(F.col("file_name")))
-    with session_settings(spark, {_LISTING_TASKS: str(enough_tasks(spark))}):
-        run_batches(drops, process, checkpoint, every)
+    def archive(batch: str) -> None:
+        processed = log.read().where((F.col("batch") == batch) & is_processed())
+        move_files(processed, watched_dir, f"{archive_dir}/{batch}")
+
+    def process(arrivals: DataFrame) -> None:
+        batch = f"{_BATCH}{log.version():08d}"
+        lines = number_lines(read_files(arrivals.where(is_drop()), watched_dir))
+        parsed = screening.parse_drops(lines, limit)
+        verdicts = materialize(screening.judge_arrivals(arrivals, parsed))
+        outputs = screening.outputs_of(verdicts)
+        publish_parts(screening.output_lines(parsed, outputs), outputs, output_dir)
+        log.append(verdicts.drop("last_line").withColumn("batch", F.lit(batch)), batch)
+        archive(batch)
+        log.compact_recent(lambda rows: rows.sortWithinPartitions("outcome", "batch"))
+
+    def take_arrivals() -> None:
+        # A processed file has left the folder, so whatever lies there under its name is new.
+        left_behind = log.read().where(~is_processed())
+        listing = list_files(spark, watched_dir)
+        arrivals = materialize(listing.join(left_behind, FILE_IDENTITY, "left_anti"))
+        batches = math.ceil(arrivals.count() / files_per_batch)
+        for number in range(batches):
+            process(arrivals.where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == number))
+
+    log.create(screening.LOG_SCHEMA)
+    if logged := [label for label in log.labels() if label.startswith(_BATCH)]:
+        archive(logged[-1])
+    run_repeatedly(spark, take_arrivals, every)
 
 
 def report_file_drops(
     spark: SparkSession, watched_dir: str, output_dir: str, archive_dir: str
 ) -> DataFrame:
-    """Store and return what became of every dropped file and where it lies now.
+    """Store and return what became of the latest file of every name, and where it lies now.
 
     The result is the table _status in the output folder.
     """
-    listing = list_files(spark, {"incoming": watched_dir, "archive": archive_dir})
-    verdicts = StoredTable(spark, f"{output_dir}/_log").read()
-    return write_table(screening.file_status(listing, verdicts), f"{output_dir}/_status")
+    log = StoredTable(spark, f"{output_dir}/_log").read()
+    expected = log.where(is_processed()).select(screening.archive_path().alias("file_name"))
+    status = screening.file_status(
+        log, list_files(spark, watched_dir), find_files(expected, archive_dir)
+    )
+    return write_table(status, f"{output_dir}/_status")
 
 
 def take_inventory(spark: SparkSession, folder: str, expected: Sequence[str] = ()) -> DataFrame:
     """List the files of a storage folder with their sizes, and check for expected names."""
-    return screening.inventory(list_files(spark, {"folder": folder}), expected)
+    return screening.inventory(list_files(spark, folder), expected)
 
 
 def sum_csv_columns(spark: SparkSession, path: str, left: str = "a", right: str = "b") -> DataFrame:

@@ -1,23 +1,17 @@
 """Named queries over the archived files of the landing area's incoming folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemill.plans.workspace import work_folder
 from tidemill.sources.datasets import restore_files
-from tidemill.sources.formats import read_csv
-from tidemill.sources.lines import source_file, source_folder
 from tidemill.workloads.drops import jobs
-from tidemill.workloads.drops.screening import OUTPUT_PREFIX
+from tidemill.workloads.drops.screening import read_published
 
 
 def file_drop_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the file-drop job publishes, read back from its output files."""
     _, output_dir, _ = _process_drops(spark, data_dir)
-    schema = "time_text string, reading double, category string"
-    rows = read_csv(spark, output_dir, schema, multi_line=False, recursive=True)
-    name = F.when(source_file().startswith(OUTPUT_PREFIX), source_file())
-    return rows.select(name.otherwise(source_folder()).alias("output_name"), "*")
+    return read_published(spark, output_dir)
 
 
 def file_drop_ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,5 +29,5 @@ def _process_drops(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     """Drop the files and process them; return the watched, output and archive folders."""
     root = work_folder(spark, "drops")
     folders = restore_files(spark, data_dir, "incoming"), f"{root}/output", f"{root}/archive"
-    jobs.filter_file_drops(spark, *folders, checkpoint=f"{root}/checkpoint")
+    jobs.filter_file_drops(spark, *folders)
     return folders

@@ -2,34 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import parse_decimal
 from tidemill.functions.text import split_at
 from tidemill.operators.joins import lookup_join
-from tidemill.operators.rows import filter_computed
-from tidemill.sources.formats import LOSSLESS_CSV, from_rows
-from tidemill.sources.lines import can_open
+from tidemill.operators.rows import deduplicate, filter_computed
+from tidemill.plans.workspace import materialize
+from tidemill.sources.formats import LOSSLESS_CSV, from_rows, read_csv
+from tidemill.sources.lines import source_folder
+from tidemill.sources.named_files import FILE_IDENTITY, LISTING_SCHEMA
 
 # The columns of a drop, as its header names them.
 FIELDS = ("timestamp", "value", "category")
 HEADER = ",".join(FIELDS)
 OUTPUT_PREFIX = "filtered_"
-VERDICT_SCHEMA = (
-    "file_name string, outcome string, rows_read bigint, rows_kept bigint, error string"
+LOG_SCHEMA = (
+    f"{LISTING_SCHEMA}, outcome string, rows_read bigint, rows_kept bigint, error string,"
+    " batch string"
 )
 
-# A longer source is published as a folder of parts, so that no task writes all of it.
-LINES_PER_PART = 1_000_000
+# Each part of an output holds what is kept of so many lines of its source.
+LINES_PER_PART = 250_000
 
 _NO_HEADER = f"the first line is not {HEADER}"
 _TOO_WIDE, _NOT_A_NUMBER = "too many fields", "the value is not a number"
 
 
-def is_drop(file_name: Column) -> Column:
-    """Whether a file is a CSV that can be opened."""
-    return file_name.endswith(".csv") & can_open(file_name)
+def is_drop() -> Column:
+    """Whether the ``file_name`` is that of a CSV."""
+    return F.col("file_name").endswith(".csv")
+
+
+def is_processed() -> Column:
+    """Whether a verdict is that the file is sound."""
+    return F.col("outcome") == "processed"
+
+
+def archive_path() -> Column:
+    """Where in the archive a logged file belongs."""
+    return F.concat_ws("/", "batch", "file_name")
 
 
 def parse_drops(lines: DataFrame, limit: float) -> DataFrame:
@@ -45,9 +58,8 @@ def parse_drops(lines: DataFrame, limit: float) -> DataFrame:
     )
 
 
-def judge_files(parsed: DataFrame) -> DataFrame:
-    """One row per file with the columns of ``VERDICT_SCHEMA``, and its ``last_line``."""
-    # Empty lines are passed over, but a file of nothing else still gets its verdict.
+def judge_arrivals(arrivals: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add to listed files their verdict, as the log has it, and their ``last_line``."""
     line_no = F.when(F.col("line_text") != "", F.col("line_no"))
     is_header = F.col("line_text") == HEADER
     header_no = F.when(is_header, line_no)
@@ -60,44 +72,76 @@ def judge_files(parsed: DataFrame) -> DataFrame:
         .when(F.count(header_no) > 1, _at_line(F.max(header_no), F.lit("the header comes again")))
     )
     sound = error.isNull()
-    return parsed.groupBy("file_name").agg(
-        F.when(sound, "processed").otherwise("failed").alias("outcome"),
+    judged = parsed.groupBy("file_name").agg(
         F.when(sound, F.count(line_no) - 1).alias("rows_read"),
         F.when(sound, F.count_if("kept")).alias("rows_kept"),
         error.alias("error"),
         F.max(line_no).alias("last_line"),
     )
+    failed = is_drop() & F.col("rows_read").isNull()
+    outcome = F.when(failed, "failed").when(is_drop(), "processed").otherwise("ignored")
+    return arrivals.join(judged, "file_name", "left").select(
+        *FILE_IDENTITY,
+        outcome.alias("outcome"),
+        "rows_read",
+        "rows_kept",
+        F.when(failed, F.coalesce("error", F.lit(_NO_HEADER))).alias("error"),
+        "last_line",
+    )
 
 
-def output_lines(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The numbered lines of each sound file's output: a header, then the kept rows."""
-    sound = verdicts.where(F.col("outcome") == "processed").select(
-        "file_name", _part_of("last_line").alias("last_part")
+def outputs_of(verdicts: DataFrame) -> DataFrame:
+    """For each sound ``file_name``: the ``folder_name`` of its output, and its ``last_part``."""
+    return verdicts.where(is_processed()).select(
+        "file_name",
+        F.concat(F.lit(OUTPUT_PREFIX), "file_name").alias("folder_name"),
+        _part_of("last_line").alias("last_part"),
     )
+
+
+def output_lines(parsed: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The numbered lines of every part of the outputs: a header, then the kept rows."""
     row = F.to_csv(F.struct(*FIELDS), LOSSLESS_CSV)
-    kept = lookup_join(filter_computed(parsed, F.col("kept")), sound, ["file_name"], "inner")
-    rows = kept.select(_output_name(_part_of("line_no")), "line_no", row.alias("line_text"))
-    headers = sound.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part"))).select(
-        _output_name(F.col("part")), F.lit(0).alias("line_no"), F.lit(HEADER).alias("line_text")
-    )
-    return rows.unionByName(headers)
+    kept = lookup_join(filter_computed(parsed, F.col("kept")), outputs, ["file_name"], "inner")
+    rows = kept.select("folder_name", _part_of("line_no").alias("part"), "line_no", row)
+    parts = F.explode(F.sequence(F.lit(0), "last_part"))
+    headers = outputs.select("folder_name", parts, F.lit(0), F.lit(HEADER))
+    lines = rows.union(headers).toDF("folder_name", "part", "line_no", "line_text")
+    return lines.withColumn("part_name", part_name(F.col("part")))
+
+
+def part_name(part: Column) -> Column:
+    """The name of a file within an output. Every output has part 0."""
+    return F.format_string("part-%05d.csv", part)
+
 
+def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rows of all outputs, each with the ``output_name`` that holds it."""
+    schema = "time_text string, reading double, category string"
+    rows = read_csv(spark, output_dir, schema, multi_line=False, recursive=True)
+    return rows.select(source_folder().alias("output_name"), "*")
 
-def file_status(listing: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Join a listing of the watched and archive folders to what the job logged.
 
-    Without a log entry a file is ignored (not a drop), failed (no bytes) or still waiting.
+def file_status(log: DataFrame, incoming: DataFrame, archived: DataFrame) -> DataFrame:
+    """The latest file of each name in the listings of the two folders, with its own verdict.
+
+    Without one, a file is still waiting, or will be ignored.
     """
-    is_taken = is_drop(F.col("file_name"))
-    is_empty = is_taken & (F.col("size_bytes") == 0)
-    unlogged = F.when(~is_taken, "ignored").when(is_empty, "failed").otherwise("waiting")
-    return listing.join(verdicts, "file_name", "left").select(
+    found = archived.select(F.col("file_name").alias("path"))
+    entries = materialize(log.join(found, archive_path() == F.col("path"), "left"))
+    in_archive = entries.where(F.col("path").isNotNull())
+    in_folder = incoming.join(entries.where(F.col("path").isNull()), FILE_IDENTITY, "left")
+    is_archived = F.col("path").isNotNull()
+    latest = deduplicate(
+        in_folder.unionByName(in_archive), ["file_name"], [is_archived, F.desc("batch")]
+    )
+    return latest.select(
         "file_name",
-        F.coalesce("outcome", unlogged).alias("outcome"),
+        F.coalesce("outcome", F.when(is_drop(), "waiting").otherwise("ignored")).alias("outcome"),
         "rows_read",
         "rows_kept",
-        F.col("location").alias("source_location"),
-        F.coalesce("error", F.when(is_empty, _NO_HEADER)).alias("error"),
+        F.when(is_archived, "archive").otherwise("incoming").alias("source_location"),
+        "error",
     )
 
 
@@ -119,8 +163,3 @@ def _at_line(line_no: Column, problem: Column) -> Column:
 
 def _part_of(line_no: str) -> Column:
     return F.floor((F.col(line_no) - 1) / LINES_PER_PART)
-
-
-def _output_name(part: Column) -> Column:
-    in_folder = F.when(F.col("last_part") > 0, F.format_string("/part-%05d.csv", part))
-    return F.concat_ws("", F.lit(OUTPUT_PREFIX), "file_name", in_folder).alias("file_name")

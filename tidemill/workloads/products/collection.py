@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import exact_mean
-from tidemill.operators.documents import json_array_documents
+from tidemill.operators.documents import json_array_documents, json_leaves
+from tidemill.operators.joins import semi_join
 
-# The union of the fields of all types of product.
+# The fields that get a column of their own. Any others are kept in the whole document.
 PRODUCT = """struct<
     name: string, type: string, price: double, country: string, available: boolean,
     vintage: bigint, region: string, grape: array<string>,
@@ -21,18 +22,41 @@ def parse_product_files(lines: DataFrame) -> DataFrame:
 
 
 def loaded_products(parsed: DataFrame) -> DataFrame:
-    """The documents of the sound files, with a column per field."""
-    return parsed.where(F.col("doc_no").isNotNull()).select("file_name", "doc_no", "body.*")
+    """The documents of the sound files: a column per known field, and the ``document`` as read."""
+    documents = parsed.where(F.col("doc_no").isNotNull())
+    return documents.select("file_name", "doc_no", "body.*", "document")
+
+
+def unreadable_files(parsed: DataFrame, lines: DataFrame, empty_files: DataFrame) -> DataFrame:
+    """The ``file_name``, ``line_count`` and ``reason`` of each file that is no array of objects."""
+    text = F.btrim("line_text", F.lit(" \t"))
+    filled = F.when(text != "", F.col("line_no"))
+    opens = F.min(F.when(text.startswith("["), filled)).eqNullSafe(F.min(filled))
+    closes = F.max(F.when(text.endswith("]"), filled)).eqNullSafe(F.max(filled))
+    reason = (
+        F.when(F.count(filled) == 0, "it is blank")
+        .when(~opens, "it does not begin with an array")
+        .when(~closes, "it is cut short, or goes on after the array")
+        .otherwise("it is malformed, or has an element that is no object")
+    )
+    broken = parsed.where(F.col("doc_no").isNull())
+    return (
+        semi_join(lines, broken, ["file_name"])
+        .unionByName(empty_files.select("file_name"), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(F.count("line_no").alias("line_count"), reason.alias("reason"))
+    )
 
 
-def unreadable_files(parsed: DataFrame) -> DataFrame:
-    """The names of the files that are not a well-formed array of objects."""
-    return parsed.where(F.col("doc_no").isNull()).select("file_name")
+def product_fields(products: DataFrame) -> DataFrame:
+    """One row for every value in the documents as they were loaded, known field or not."""
+    return products.select("file_name", "doc_no", F.inline(json_leaves(F.col("document"))))
 
 
 def flatten_products(products: DataFrame) -> DataFrame:
     """Give the documents flat, self-explaining columns, for tools that cannot show nesting."""
     flat = {
+        "document": [],
         "name": [F.col("name").alias("product_name")],
         "type": [F.col("type").alias("product_type")],
         "rating": [

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.mutation import delete_where, update_first
 from tidemill.plans.workspace import materialize
-from tidemill.sources.lines import can_open, number_lines, read_lines
+from tidemill.sources.lines import number_lines, read_lines
 from tidemill.sources.named_files import list_files
 from tidemill.sources.tables import StoredTable, write_table, write_tables
 from tidemill.workloads.products.collection import (
@@ -14,6 +14,7 @@ from tidemill.workloads.products.collection import (
     mean_price_by_country,
     parse_product_files,
     price_list,
+    product_fields,
     top_rated_products,
     unreadable_files,
 )
@@ -22,16 +23,20 @@ from tidemill.workloads.products.collection import (
 def reload_products(input_dir: str, collection: StoredTable, report_dir: str) -> None:
     """Replace the collection by the documents in a folder of JSON array files.
 
-    A file that cannot be read loads nothing and is listed in the table unreadable_files.
+    Every document is stored whole, whatever its fields. A file that cannot be read loads nothing
+    and is listed in the table unreadable_files.
     """
     spark = collection.spark
-    openable = can_open(F.col("file_name"))
-    lines = number_lines(read_lines(spark, input_dir).where(openable))
+    lines = number_lines(read_lines(spark, input_dir))
     parsed = materialize(parse_product_files(lines))
     collection.replace(loaded_products(parsed))
-    unread = list_files(spark, {"input": input_dir}).where(~openable | (F.col("size_bytes") == 0))
-    unreadable = unreadable_files(parsed).union(unread.select("file_name"))
-    write_table(unreadable, f"{report_dir}/unreadable_files")
+    empty = list_files(spark, input_dir).where(F.col("size_bytes") == 0)
+    write_table(unreadable_files(parsed, lines, empty), f"{report_dir}/unreadable_files")
+
+
+def list_product_fields(products: DataFrame) -> DataFrame:
+    """List every value of the stored documents with its path and type, declared or not."""
+    return product_fields(products)
 
 
 def revise_products(

@@ -4,20 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.plans.workspace import work_folder
 from tidemill.sources.datasets import archived_lines, restore_files
-from tidemill.sources.tables import StoredTable
+from tidemill.sources.tables import StoredTable, read_table
 from tidemill.workloads.products import collection, jobs
 from tidemill.workloads.products.collection import flatten_products
 
 
 def product_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after a reload from its files, a repricing, a restocking and a clear-out."""
-    folder = work_folder(spark, "catalog-refresh")
-    products = StoredTable(spark, f"{folder}/products")
-    jobs.reload_products(restore_files(spark, data_dir, "products"), products, folder)
+    products, folder = _reload(spark, data_dir)
     jobs.revise_products(products, folder, "Velmora Amber", 2.99)
     return flatten_products(products.read())
 
 
+def products_load_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that the reloaded collection holds, also in fields that nobody declared."""
+    products, _ = _reload(spark, data_dir)
+    return jobs.list_product_fields(products.read())
+
+
+def products_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files from which a reload takes nothing, with their length and what is wrong."""
+    _, folder = _reload(spark, data_dir)
+    return read_table(spark, f"{folder}/unreadable_files")
+
+
 def products_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and the price of every product."""
     return collection.price_list(_products(spark, data_dir))
@@ -41,6 +51,14 @@ def products_distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame
     return collection.distinct_countries(_products(spark, data_dir))
 
 
+def _reload(spark: SparkSession, data_dir: str) -> tuple[StoredTable, str]:
+    """Load the files into a new collection; return it and the folder of the reports."""
+    folder = work_folder(spark, "catalog")
+    products = StoredTable(spark, f"{folder}/products")
+    jobs.reload_products(restore_files(spark, data_dir, "products"), products, folder)
+    return products, folder
+
+
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = collection.parse_product_files(archived_lines(spark, data_dir, "products"))
     return collection.loaded_products(parsed)
