@@ -42,3 +42,14 @@ def test_topics_in_one_folder_stay_apart(spark, tmp_path):
     first.publish(topics.json_messages(spark.range(1), F.col("id"), fields))
     assert rows(first.read(), "msg_key", "payload") == [("0", '{"n":0,"note":null}')]
     assert rows(second.read()) == []
+
+
+def test_a_limit_on_batches_is_added_only_where_there_is_none(spark):
+    def limited(address):
+        return topics.open_topic(spark, address).in_batches()
+
+    assert limited("/log").files_per_batch == topics.FILES_PER_BATCH
+    assert limited("/log?maxFilesPerTrigger=3").files_per_batch == 3
+    assert limited("kafka://a.example/t").options.keys() == {"maxOffsetsPerTrigger"}
+    own = limited("kafka://a.example/t?maxOffsetsPerTrigger=5")
+    assert own.options == {"maxOffsetsPerTrigger": "5"}

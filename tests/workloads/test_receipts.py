@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from tests.support import NOW, rows, run_with_stops
+from tidemill.sources import topics
 from tidemill.sources.topics import FolderTopic
 from tidemill.workloads.receipts import jobs
 
@@ -83,3 +84,19 @@ def test_a_window_stays_open_across_a_restart_and_then_closes_for_good(
     assert run() == [(NOW, "A", 2, 0.3), (at(10), "A", 1, 7.0)]
     state = spark.read.format("statestore").load(checkpoint)
     assert rows(state, "key.window.start") == [(at(20),), (at(30),)]
+
+
+@pytest.mark.usefixtures("eager_compaction")
+def test_a_backlog_comes_in_bounded_batches_and_old_periods_are_left_alone(
+    spark, feed, table, tmp_path, checkpoint, monkeypatch
+):
+    monkeypatch.setattr(topics, "FILES_PER_BATCH", 2)
+    for window in range(12):
+        feed.send(receipt("A", 10 * window, window))
+    ranking = jobs.rank_stores(FolderTopic(spark, feed.topic.path), str(tmp_path), checkpoint)
+    assert rows(ranking) == [(at(10 * window), 1, "A", window) for window in range(12)]
+
+    totals = table("top_stores/totals")
+    assert sum(map(bool, totals.labels())) == 6
+    first_compaction = totals.read(version=4).inputFiles()
+    assert first_compaction and set(first_compaction) < set(totals.read().inputFiles())

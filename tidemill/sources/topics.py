@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,10 @@ MESSAGE_SCHEMA = (
     " msg_key string, payload string"
 )
 
+# The most that one batch takes of a backlog, unless the topic's address says otherwise.
+FILES_PER_BATCH = 1_000
+MESSAGES_PER_BATCH = 20_000_000
+
 
 class Topic(ABC):
     """A log of messages with the columns of ``MESSAGE_SCHEMA``."""
@@ -27,6 +31,10 @@ class Topic(ABC):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
 
+    @abstractmethod
+    def in_batches(self) -> "Topic":
+        """The topic with a limit on its batches, for jobs whose results do not depend on them."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """All messages there are now. No read position is kept."""
@@ -58,6 +66,9 @@ class FolderTopic(Topic):
         messages = stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
         return self._own(messages)
 
+    def in_batches(self) -> "FolderTopic":
+        return replace(self, files_per_batch=self.files_per_batch or FILES_PER_BATCH)
+
     def read(self) -> DataFrame:
         return self._own(read_parquet(self.spark, self.path, MESSAGE_SCHEMA))
 
@@ -82,6 +93,10 @@ class KafkaTopic(Topic):
         reader = configure(self.spark).readStream.format("kafka")
         return from_kafka_records(reader.options(**self._read_options()).load())
 
+    def in_batches(self) -> "KafkaTopic":
+        limit = {"maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH)}
+        return replace(self, options={**limit, **self.options})
+
     def read(self) -> DataFrame:
         reader = configure(self.spark).read.format("kafka")
         return from_kafka_records(reader.options(**self._read_options()).load())

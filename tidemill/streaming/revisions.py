@@ -44,8 +44,9 @@ class RevisedReport:
         self._totals.append(self._summarize(batch), label)
         fresh = self._totals.read_labelled(label)
         self._revisions.append(self._revision(fresh, self._totals_of_periods_in(fresh)), label)
-        self._totals.compact(lambda rows: self._summarize(rows).sortWithinPartitions(self._period))
-        self._revisions.compact(self._latest)
+        # In order of period, so that later batches can skip the files of periods they do not touch.
+        self._totals.compact_recent(lambda rows: self._summarize(rows).orderBy(self._period))
+        self._revisions.compact_recent(self._latest)
 
     def read(self) -> DataFrame:
         """The latest report of every period."""

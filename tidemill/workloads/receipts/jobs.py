@@ -25,7 +25,7 @@ def store_receipt_items(
     topic: Topic, items: StoredTable, checkpoint: str, every: str | None = None
 ) -> None:
     """Append one typed row per item sold to a table."""
-    append_stream(receipt_items(topic.stream()), items, checkpoint, every)
+    append_stream(_items(topic), items, checkpoint, every)
 
 
 def report_receipt_batches(
@@ -42,7 +42,7 @@ def report_receipt_batches(
     A batch is an interval of the broker's clock rather than one of Spark's micro-batches, so its
     reports do not depend on when the job happened to run. Returns all reports so far.
     """
-    lines = sale_lines(receipt_items(topic.stream()), window_seconds).withColumn(
+    lines = sale_lines(_items(topic), window_seconds).withColumn(
         "batch_start", floor_time(F.col("arrived_at"), batch_seconds)
     )
     large_receipts = partial(reports.large_receipts, threshold=large_total)
@@ -77,7 +77,7 @@ def rank_stores(
 
     A receipt revises its own window however late it comes.
     """
-    lines = sale_lines(receipt_items(topic.stream()), window_seconds)
+    lines = sale_lines(_items(topic), window_seconds)
     steps = {"top_stores": (reports.store_totals, partial(reports.top_stores, k=places))}
     stored = _keep_reports(lines, steps, "window_start", report_dir, checkpoint, every)
     return stored["top_stores"].select("window_start", "place", "store_name", "store_revenue")
@@ -95,7 +95,7 @@ def rank_items(
 
     A receipt revises its own window however late it comes.
     """
-    lines = sale_lines(receipt_items(topic.stream()), window_seconds).drop("revenue")
+    lines = sale_lines(_items(topic), window_seconds).drop("revenue")
     steps = {"popular_items": (reports.item_totals, partial(reports.popular_items, k=places))}
     stored = _keep_reports(lines, steps, "window_start", report_dir, checkpoint, every)
     return stored["popular_items"].select(
@@ -123,6 +123,10 @@ def store_closed_windows(
     append_stream(windows, revenue, checkpoint, every)
 
 
+def _items(topic: Topic) -> DataFrame:
+    return receipt_items(topic.in_batches().stream())
+
+
 def _keep_reports(
     lines: DataFrame,
     steps: Mapping[str, _Steps],
