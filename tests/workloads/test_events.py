@@ -1,5 +1,5 @@
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from pathlib import Path
 
@@ -123,7 +123,7 @@ def test_archival_neither_loses_nor_doubles_events_across_stops(spark, table, tm
     run_with_stops(lambda: jobs.archive_inactive_users(events, archive, str(reports), NOW))
     assert rows(archive.read(), "user_id") == [(1,), (1,), (1,), (4,)]
     assert rows(events.read(), "user_id") == [(2,), (2,), (3,)]
-    assert rows(table("reports/2025-06-17").read()) == [("2025-06-17", 2, [1, 4])]
+    assert rows(table("reports/2025-06-17").read()) == [("2025-06-17", 1, 1, 2, [1, 4])]
 
 
 def test_a_days_report_lists_the_users_of_all_its_runs(spark, table, tmp_path):
@@ -131,7 +131,7 @@ def test_a_days_report_lists_the_users_of_all_its_runs(spark, table, tmp_path):
     events.append(events_of(spark, [event(1, 20), event(2, 10), event(3, 0)]))
     for idle_days in (14, 7, 7):
         jobs.archive_inactive_users(events, archive, reports, NOW, idle_days=idle_days)
-    assert rows(table("reports/2025-06-17").read()) == [("2025-06-17", 2, [1, 2])]
+    assert rows(table("reports/2025-06-17").read()) == [("2025-06-17", 1, 1, 2, [1, 2])]
     assert rows(archive.read(), "user_id") == [(1,), (2,)]
     assert events.version() == 3
 
@@ -141,14 +141,44 @@ def test_a_run_that_moves_nobody_reports_so_and_rewrites_nothing(spark, table, t
     jobs.archive_inactive_users(table("events"), table("archive"), str(tmp_path / "reports"), NOW)
     assert report_in(tmp_path / "reports" / "2025-06-17") == {
         "date": "2025-06-17",
+        "page_no": 1,
+        "page_count": 1,
         "archived_users_count": 0,
         "archived_user_ids": [],
     }
     assert table("events").read().count() == 1 and not table("events").superseded_folders()
 
 
-def test_a_long_list_of_archived_users_is_dealt_out_over_several_rows(spark):
-    report = archive_report(spark.range(100).toDF("user_id"), NOW.date(), ids_per_row=30)
-    pages = rows(report, "archived_users_count", "archived_user_ids")
-    assert [count for count, _ in pages] == [100] * 4
-    assert sorted(user for _, users in pages for user in users) == list(range(100))
+@pytest.mark.parametrize("count", [1, 30, 31, 100])
+def test_the_report_has_the_same_pages_at_every_size(spark, count):
+    users = spark.range(count).toDF("user_id").repartition(3)
+    pages = [list(range(count))[first : first + 30] for first in range(0, count, 30)]
+    assert rows(archive_report(users, NOW.date(), page_size=30)) == [
+        ("2025-06-17", number, len(pages), count, page) for number, page in enumerate(pages, 1)
+    ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_unordered_rows_give_few_files_per_month(spark, table):
+    events = events_of(spark, [event(number, number % 240) for number in range(2_400)])
+    jobs.load_by_month(events.repartition(20), table("t"))
+    months = Counter(file.parent.name for file in Path(table("t").path).rglob("*.parquet"))
+    assert len(months) == 9 and max(months.values()) <= 3
+
+
+def test_expiry_rewrites_only_the_month_of_the_cut_off(spark, table):
+    raw, states = table("raw"), table("states")
+    for user in (1, 2):
+        jobs.load_by_month(events_of(spark, [event(user, age) for age in (1, 29, 30, 60)]), raw)
+    states.append(rollup_state(raw.read()))
+    before = set(Path(raw.path).rglob("*.parquet"))
+    for _ in range(2):
+        jobs.expire_events(raw, states, NOW)
+
+    written = set(Path(raw.path).rglob("*.parquet")) - before
+    assert {file.parent.name for file in written} == {"event_month=202505"} and raw.version() == 3
+    assert rows(raw.read(), "event_month") == [(202505,)] * 2 + [(202506,)] * 2
+    superseded = sorted(folder[-6:] for folder in raw.superseded_folders())
+    assert superseded == ["202504"] * 2 + ["202505"] * 2 and raw.read(2).count() == 8
+    jobs.load_by_month(events_of(spark, [event(3, 60)]), raw)
+    assert rows(raw.read().where("event_month = 202504"), "user_id") == [(3,)]

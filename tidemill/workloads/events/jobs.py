@@ -1,10 +1,11 @@
 """Jobs that load, summarise, monitor, expire and archive user events."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemill.functions.times import as_utc, year_month
 from tidemill.operators.joins import anti_join, lookup_join
@@ -35,12 +36,13 @@ def load_by_month(
     """Append to or replace a table that is partitioned by month and sorted by time and user.
 
     The partition column is named after the time column: event_time gives event_month. A load that
-    is repeated under the same run_id does nothing.
+    is repeated under the same run_id does nothing. Each task gets one range of time, so the number
+    of files does not depend on the order in which the rows come.
     """
-    month = f"{time_column.removesuffix('_time')}_month"
-    layout = Layout(partition_by=[month], sort_by=[time_column, "user_id"])
+    month, order = _month_column(time_column), [time_column, "user_id"]
+    in_ranges = rows.repartitionByRange(*order).withColumn(month, year_month(F.col(time_column)))
     write = table.replace if replace else table.append
-    write(rows.withColumn(month, year_month(rows[time_column])), run_id, layout=layout)
+    write(in_ranges, run_id, layout=Layout(partition_by=[month], sort_by=order))
 
 
 def maintain_rollup(
@@ -59,7 +61,7 @@ def maintain_rollup(
 
     def add_states(batch: DataFrame, label: str) -> None:
         states.append(rollup_state(batch), label)
-        states.compact(merge_states)
+        states.compact_recent(merge_states)
 
     states.create(rollup_state(events).schema)
     run_batches(events, add_states, checkpoint, every)
@@ -100,12 +102,22 @@ def expire_events(
     raw_days: int = 30,
     rollup_days: int = 180,
 ) -> None:
-    """Remove old rows from the raw events and, much later, from their rollup states."""
+    """Remove old rows from the raw events and, much later, from their rollup states.
+
+    Of a table that load_by_month wrote, only the month of the cut-off is rewritten. Earlier months
+    join its superseded folders, and later ones are not touched.
+    """
 
     def expire(table: StoredTable, time: str, days: int) -> None:
-        version = table.version()
+        version, month = table.version(), _month_column(time)
         kept, expired = expire_rows(table.read(version), time, days, as_of)
-        if not expired.isEmpty():
+        if month in table.layout().partition_by[:1]:
+            last = int(f"{as_utc(as_of) - timedelta(days=days):%Y%m}")
+            months = expired.where(F.col(month) <= last).select(month).distinct()
+            if touched := [value for (value,) in months.collect()]:
+                rest = kept.where(F.col(month).isin({last} & set(touched)))
+                table.replace_partitions(rest, touched)
+        elif not expired.isEmpty():
             table.replace(kept, version=version)
 
     tables = (raw, "event_time", raw_days), (states, "event_date", rollup_days)
@@ -119,14 +131,20 @@ def archive_inactive_users(
     as_of: datetime,
     registered_days: int = 30,
     idle_days: int = 14,
+    page_size: int = 1_000,
 ) -> None:
     """Move all events of long-registered, idle users to an archive and write a dated JSON report.
 
     The archive is written first, and only what it then holds is removed. A move that was
     interrupted is completed by the next run, whatever that run's own arguments are. A day's report
-    lists the users of all its runs, and is written even if there are none.
+    lists the users of all its runs, one document per page, and is written even if there are none.
     """
-    _complete_moves(events, archive, report_dir)
+
+    def report(users: DataFrame, day: date, label: str) -> None:
+        stored = StoredTable(users.sparkSession, f"{report_dir}/{day}")
+        stored.replace(archive_report(users, day, page_size), label, layout=Layout("json"))
+
+    _complete_moves(events, archive, report)
     day, version = as_utc(as_of).date(), events.version()
     current = events.read(version)
     archive.create(current.schema)
@@ -134,9 +152,9 @@ def archive_inactive_users(
     if not idle.isEmpty():
         leaving = lookup_join(current, idle, ["user_id"], "left_semi")
         archive.append(leaving, f"move_{day}_{version}")
-        _complete_moves(events, archive, report_dir)
+        _complete_moves(events, archive, report)
     elif not _moves(archive, day):
-        _write_report(idle, day, report_dir, "nobody")
+        report(idle, day, "nobody")
 
 
 def _moves(archive: StoredTable, day: date | None = None) -> list[str]:
@@ -144,18 +162,19 @@ def _moves(archive: StoredTable, day: date | None = None) -> list[str]:
     return [label for label in archive.labels() if label.startswith(f"move_{day or ''}")]
 
 
-def _complete_moves(events: StoredTable, archive: StoredTable, report_dir: str) -> None:
+def _complete_moves(
+    events: StoredTable, archive: StoredTable, report: Callable[[DataFrame, date, str], None]
+) -> None:
     """Report and remove whatever is archived but not yet removed."""
     done = set(events.labels())
     for label in (label for label in _moves(archive) if label not in done):
         _, day, version = label.split("_")
         day, version = date.fromisoformat(day), int(version)
         users_of_day = archive.read_labelled(*_moves(archive, day)).select("user_id").distinct()
-        _write_report(users_of_day, day, report_dir, label)
+        report(materialize(users_of_day), day, label)
         remaining = anti_join(events.read(version), archive.read_labelled(label), ["user_id"])
         events.replace(remaining, label, version=version)
 
 
-def _write_report(users: DataFrame, day: date, report_dir: str, label: str) -> None:
-    report = StoredTable(users.sparkSession, f"{report_dir}/{day}")
-    report.replace(archive_report(users, day), label, layout=Layout("json"))
+def _month_column(time_column: str) -> str:
+    return f"{time_column.removesuffix('_time')}_month"

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import instant
+from tidemill.operators.ordered import with_row_number
 
 
 def expire_rows(
@@ -38,20 +39,24 @@ def inactive_users(
     )
 
 
-def archive_report(users: DataFrame, day: date, ids_per_row: int = 100_000) -> DataFrame:
-    """The ``date``, ``archived_users_count`` and ``archived_user_ids`` for distinct users.
+def archive_report(users: DataFrame, day: date, page_size: int = 1_000) -> DataFrame:
+    """The ``archived_user_ids`` of distinct users in ascending pages; no users give an empty one.
 
-    There is one row, also for no users. A list too long for that is dealt out over several rows,
-    each with the full count.
+    Every page has the ``date``, its ``page_no`` from 1, the ``page_count`` and the
+    ``archived_users_count`` of the whole report.
     """
+    numbered = with_row_number(users.select("user_id"), "position", ["user_id"])
     count = users.count()
-    pages = math.ceil(count / ids_per_row)
-    page = [F.pmod(F.xxhash64("user_id"), F.lit(pages))] if pages > 1 else []
+    # A row without a user stands for the first page, which is there in any case.
+    first_page = users.sparkSession.range(1, 2, numPartitions=1).toDF("position")
     return (
-        users.groupBy(*page)
+        numbered.unionByName(first_page, allowMissingColumns=True)
+        .groupBy(F.ceil(F.col("position") / page_size).cast("int").alias("page_no"))
         .agg(F.sort_array(F.collect_list("user_id")).alias("archived_user_ids"))
         .select(
             F.lit(day.isoformat()).alias("date"),
+            "page_no",
+            F.lit(max(math.ceil(count / page_size), 1)).alias("page_count"),
             F.lit(count).cast("bigint").alias("archived_users_count"),
             "archived_user_ids",
         )

@@ -77,9 +77,7 @@ def orders_monthly_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and turnover in each month of the dashboard's table of orders."""
     orders = load(spark, data_dir, "orders").toDF("order_id", "user_id", "amount", "order_time")
     table = StoredTable(spark, work_folder(spark, "orders-by-month"))
-    # Orders come in no order of time; without this, every task would write to every month.
-    by_time = orders.repartitionByRange("order_time", "order_id")
-    jobs.load_by_month(by_time, table, "order_time", replace=True)
+    jobs.load_by_month(orders, table, "order_time", replace=True)
     stored = table.read()
     return stored.groupBy("order_month").agg(
         F.count("*").alias("orders"),
@@ -110,10 +108,7 @@ def events_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_archive_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each user's events lie after an archival run."""
-    folder = work_folder(spark, "archival")
-    events = StoredTable(spark, f"{folder}/events", initial=load(spark, data_dir, "user_events"))
-    archive = StoredTable(spark, f"{folder}/archive")
-    jobs.archive_inactive_users(events, archive, f"{folder}/reports", AS_OF)
+    events, archive, _ = _archive(spark, data_dir)
     archived_rows = F.count_if(F.col("table") == "archive")
     return user_activity(
         stack({"archive": archive.read(), "live": events.read()}, "table"),
@@ -121,3 +116,18 @@ def events_archive_inactive_users(spark: SparkSession, data_dir: str) -> DataFra
         archived_rows.alias("archived_rows"),
         F.count_if(F.col("table") == "live").alias("live_rows"),
     )
+
+
+def events_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages of the JSON report of an archival run, read back."""
+    *_, report = _archive(spark, data_dir)
+    return report.read().select(F.to_date("date").alias("report_date"), "*").drop("date")
+
+
+def _archive(spark: SparkSession, data_dir: str) -> tuple[StoredTable, StoredTable, StoredTable]:
+    """Run the archival job; return the live events, the archive and the day's report."""
+    folder = work_folder(spark, "archival")
+    events = StoredTable(spark, f"{folder}/events", initial=load(spark, data_dir, "user_events"))
+    archive = StoredTable(spark, f"{folder}/archive")
+    jobs.archive_inactive_users(events, archive, f"{folder}/reports", AS_OF)
+    return events, archive, StoredTable(spark, f"{folder}/reports/{AS_OF.date()}")

@@ -95,3 +95,12 @@ FROM activity
 EVENTS_INACTIVE_USERS = f"""
 SELECT user_id, registration_date, last_event FROM ({EVENTS_ARCHIVE_INACTIVE_USERS}) WHERE archived
 """
+
+EVENTS_ARCHIVE_REPORT = f"""
+WITH ids AS (SELECT coalesce(list(user_id ORDER BY user_id), []) AS ids
+    FROM ({EVENTS_INACTIVE_USERS})
+), sized AS (SELECT ids, greatest((len(ids) + 999) // 1000, 1)::INT AS page_count FROM ids)
+SELECT DATE '2025-06-17' AS report_date, (page + 1)::INT AS page_no, page_count,
+    len(ids) AS archived_users_count, ids[page * 1000 + 1 : page * 1000 + 1000] AS archived_user_ids
+FROM sized, unnest(range(page_count)) pages(page)
+"""
