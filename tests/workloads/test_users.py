@@ -91,14 +91,18 @@ def test_assigning_a_role_again_touches_the_rows_but_audits_nothing(users, table
     assert rows(users.read(), "user_role", "updated_at") == [("", NOW), ("admin", NOW + DAY)]
 
 
-def test_exporting_a_day_again_replaces_only_that_day(spark, users, table, tmp_path):
+def test_exporting_a_day_again_replaces_only_that_day(spark, users, tmp_path):
     today, yesterday = NOW.date(), (NOW - DAY).date()
     first = audit_trail(users.read(), renames(spark, ("Eve", NOW - DAY), ("Ida", NOW)))
     for day in (yesterday, today):
         jobs.export_audit_day(first, day, str(tmp_path))
     second = audit_trail(users.read(), renames(spark, ("Una", NOW)))
     assert rows(jobs.export_audit_day(second, today, str(tmp_path)), "new_value") == [("Una",)]
-    assert rows(table("users_audit_export_2025-06-16").read(), "new_value") == [("Eve",)]
+    for day, name in ((yesterday, "Eve"), (today, "Una")):
+        plain = spark.read.csv(f"{tmp_path}/users_audit_export_{day}", header=True)
+        assert plain.columns == first.columns and rows(plain, "new_value") == [(name,)]
+    (earlier,) = tmp_path.glob(f"_superseded/*/users_audit_export_{today}")
+    assert rows(spark.read.csv(str(earlier), header=True), "new_value") == [("Ida",)]
 
 
 def test_a_day_without_changes_is_exported_as_a_header(spark, users, tmp_path):
