@@ -1,8 +1,12 @@
 from datetime import date
+from math import nan
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import NOW, rows, run_with_stops
+from tidemill.sources.formats import from_rows
+from tidemill.sources.topics import FolderTopic
 from tidemill.workloads.imports import jobs
 
 
@@ -40,3 +44,20 @@ def test_only_an_import_of_the_very_day_is_fresh(feed, table):
     jobs.rebuild_ledger(feed.topic, table("ledger"), NOW)
     jobs.check_freshness(table("ledger").read(), table("alerts"), date(2025, 6, 17), ["b", "d"])
     assert rows(table("alerts").read(), "table_name") == [("a",), ("c",), ("d",)]
+
+
+def test_sales_arrive_once_per_transfer_in_sorted_files(spark, table, tmp_path, checkpoint):
+    day, topic = date(2025, 6, 1), FolderTopic(spark, str(tmp_path / "topic"))
+    sent = [(day, 10, 'a "б"', 0.1, None)] * 2 + [(day, 9, "", 1e-9, " "), (None, 8, None, nan, "")]
+    schema = "import_date date, sale_id bigint, product string, amount double, region string"
+    sales, ledger = table("sales"), table("ledger")
+    for _ in range(2):
+        jobs.transfer_sales(from_rows(spark, sent, schema), topic, sales, ledger, checkpoint, NOW)
+    stored = rows(sales.read(), "sale_id", "product", "amount", "region")
+    assert stored == [(8, None, None, "")] * 2 + [sent[2][1:]] * 2 + [sent[0][1:]] * 4
+    columns = "last_import_date", "actual_rows", "counts_match", "import_comment"
+    entries = rows(ledger.read(), *columns)
+    assert entries[::2] == [(day, 3, True, "Import completed"), (None, 1, True, "Import completed")]
+    for file in (tmp_path / "sales").rglob("*.parquet"):
+        in_file = pq.read_table(file)["sale_id"].to_pylist()
+        assert in_file == sorted(in_file)

@@ -6,13 +6,15 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.functions.numbers import is_finite
 from tidemill.functions.times import instant, parse_date
 from tidemill.operators.documents import decode_json
 from tidemill.operators.joins import lookup_join
-from tidemill.operators.ordered import block_of, with_running
+from tidemill.operators.ordered import block_of, with_row_number, with_running
 from tidemill.sources.formats import from_rows
 
 END_MARKER = "import_end"
+LEDGER_COMMENT = "Import completed"
 SALE_COLUMNS = ("sale_id", "product", "amount", "region")
 
 # The fields of a sales record, then those of a marker.
@@ -22,6 +24,34 @@ IMPORT_MESSAGE = """struct<
 >"""
 
 
+def encode_imports(sales: DataFrame, table_name: str, partitions: int) -> DataFrame:
+    """One import per ``import_date`` of rows with the ``SALE_COLUMNS``, as numbered messages.
+
+    Each import lies unbroken in one partition, and ends with a marker that counts its records.
+    """
+
+    def as_json(**fields: Column) -> Column:
+        body = F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.to_json(body, {"ignoreNullFields": "false"}).alias("payload")
+
+    day = F.col("import_date")
+    amount = F.when(is_finite(F.col("amount")), F.col("amount"))
+    record = as_json(
+        id=F.col("sale_id"), product=F.col("product"), amount=amount, region=F.col("region")
+    )
+    marker = as_json(
+        type=F.lit(END_MARKER), table=F.lit(table_name), import_date=day, row_count=F.col("count")
+    )
+    messages = (
+        sales.select(day, F.lit(False).alias("is_marker"), record)
+        .union(sales.groupBy(day).count().select(day, F.lit(True), marker))
+        .withColumn("partition_id", F.pmod(F.xxhash64(day), F.lit(partitions)))
+    )
+    order = ["import_date", "is_marker", "payload"]
+    numbered = with_row_number(messages, "msg_offset", order, ["partition_id"])
+    return numbered.select("partition_id", "msg_offset", "payload")
+
+
 def decode_imports(messages: DataFrame) -> DataFrame:
     """One row per record or marker. Malformed messages give none."""
     return decode_json(messages, "payload", IMPORT_MESSAGE).select(
@@ -103,6 +133,7 @@ def ledger_entries(framed: DataFrame, as_of: datetime) -> DataFrame:
         "marker.declared_rows",
         "actual_rows",
         F.col("marker.declared_rows").eqNullSafe(F.col("actual_rows")).alias("counts_match"),
+        F.lit(LEDGER_COMMENT).alias("import_comment"),
     )
 
 

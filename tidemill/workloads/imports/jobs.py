@@ -4,22 +4,57 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tidemill.functions.times import instant
 from tidemill.plans.workspace import materialize
-from tidemill.sources.tables import StoredTable
-from tidemill.sources.topics import Topic
+from tidemill.sources.tables import Layout, StoredTable
+from tidemill.sources.topics import FolderTopic, Topic
 from tidemill.streaming.runs import run_batches
 from tidemill.workloads.imports.framing import (
     SALE_COLUMNS,
     closed_entries,
     completed_sales,
     decode_imports,
+    encode_imports,
     frame_imports,
     freshness_alerts,
     ledger_entries,
     pending_entries,
 )
 
+_SALES_LAYOUT = Layout(sort_by=["sale_id"])
+_LEDGER_LAYOUT = Layout(sort_by=["table_name", "last_import_date"])
+
+
+def send_imports(
+    sales: DataFrame, topic: Topic, table_name: str, as_of: datetime, partitions: int = 64
+) -> None:
+    """Publish sales as one import per import_date, each closed by its end marker.
+
+    The other columns are sale_id, product, amount and region. The topic must be a folder: a broker
+    would not keep the order of messages that many tasks send.
+    """
+    if not isinstance(topic, FolderTopic):
+        raise TypeError("imports can only be sent to a folder of messages")
+    last_offset = topic.create().read().agg(F.max("msg_offset")).first()[0] or 0
+    stamps = {"msg_offset": F.col("msg_offset") + last_offset, "arrived_at": instant(as_of)}
+    topic.publish(encode_imports(materialize(sales), table_name, partitions).withColumns(stamps))
+
+
+def transfer_sales(
+    rows: DataFrame,
+    topic: Topic,
+    sales: StoredTable,
+    ledger: StoredTable,
+    checkpoint: str,
+    as_of: datetime,
+    table_name: str = "customer.sales",
+) -> None:
+    """Send sales through a topic as daily imports, and load them into the sales table."""
+    send_imports(rows, topic, table_name, as_of)
+    load_marked_imports(topic, sales, ledger, checkpoint, as_of)
+
 
 def load_marked_imports(
     topic: Topic,
@@ -49,8 +84,8 @@ def load_marked_imports(
 
     staged.create(entries.schema)
     outline = frame_imports(staged.read())
-    sales.create(completed_sales(outline).schema)
-    ledger.create(ledger_entries(outline, as_of).schema)
+    sales.create(completed_sales(outline).schema, _SALES_LAYOUT)
+    ledger.create(ledger_entries(outline, as_of).schema, _LEDGER_LAYOUT)
     run_batches(entries, load, f"{checkpoint}/position", every)
 
 
@@ -58,7 +93,7 @@ def rebuild_ledger(topic: Topic, ledger: StoredTable, as_of: datetime) -> None:
     """Write the ledger of imports afresh from all messages that the topic still holds."""
     # Framing reads its input twice, and the ledger needs no more of a record than its position.
     entries = materialize(decode_imports(topic.read()).drop(*SALE_COLUMNS))
-    ledger.replace(ledger_entries(frame_imports(entries), as_of))
+    ledger.replace(ledger_entries(frame_imports(entries), as_of), layout=_LEDGER_LAYOUT)
 
 
 def check_freshness(

@@ -1,12 +1,17 @@
 """Named queries over the archived topic of sales imports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemill.functions.numbers import parse_whole
+from tidemill.operators.joins import lookup_join
 from tidemill.plans.workspace import work_folder
-from tidemill.sources.datasets import AS_OF, archived_topic
+from tidemill.sources.datasets import AS_OF, archived_topic, load
 from tidemill.sources.tables import StoredTable
+from tidemill.sources.topics import FolderTopic
 from tidemill.workloads.imports import jobs
-from tidemill.workloads.imports.framing import decode_markers
+from tidemill.workloads.imports.framing import SALE_COLUMNS, decode_markers
+from tidemill.workloads.retail.cleaning import standardize_sales
 
 _TOPIC = "sales_imports"
 
@@ -23,7 +28,25 @@ def import_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ledger row per marker, with the declared and the actual number of records."""
     ledger = StoredTable(spark, work_folder(spark, "ledger"))
     jobs.rebuild_ledger(archived_topic(spark, data_dir, _TOPIC), ledger, AS_OF)
-    return ledger.read()
+    return ledger.read().drop("import_comment")
+
+
+def import_send_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retail sales after a trip through a topic as daily imports, each with its ledger row."""
+    rows = standardize_sales(load(spark, data_dir, "retail_transactions")).select(
+        F.col("transaction_date").alias("import_date"),
+        parse_whole(F.substr("transaction_id", F.lit(2))).alias("sale_id"),
+        F.col("item").alias("product"),
+        F.col("total_spent").alias("amount"),
+        F.col("sale_location").alias("region"),
+    )
+    folder = work_folder(spark, "sales-transfer")
+    sales, ledger = StoredTable(spark, f"{folder}/sales"), StoredTable(spark, f"{folder}/ledger")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    jobs.transfer_sales(rows, topic, sales, ledger, f"{folder}/checkpoint", AS_OF)
+    ledgered = lookup_join(sales.read(), ledger.read(), ["partition_id", "marker_offset"])
+    details = "table_name", "last_import_date", "declared_rows", "load_timestamp", "import_comment"
+    return ledgered.select(*SALE_COLUMNS, *details)
 
 
 def import_freshness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

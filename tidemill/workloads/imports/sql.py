@@ -1,6 +1,7 @@
 """What the import queries return, stated independently in DuckDB's SQL."""
 
-from tidemill.workloads.sql_fragments import json_integer, real_date, topic_objects
+from tidemill.workloads.retail import sql as retail
+from tidemill.workloads.sql_fragments import json_integer, real_date, topic_objects, whole_number
 
 _FRAMED = f"""
 WITH entries AS {topic_objects("sales_imports")},
@@ -40,3 +41,12 @@ FROM (
     EXCEPT SELECT j->>'table' FROM markers WHERE (j->>'import_date') = '2025-06-17'
 ) WHERE table_name IS NOT NULL
 """
+
+IMPORT_SEND_TO_WAREHOUSE = f"""
+SELECT {whole_number("transaction_id[2:]")} AS sale_id, item AS product,
+    if(isnan(total_spent), NULL, total_spent) AS amount, sale_location AS region,
+    'customer.sales' AS table_name, transaction_date AS last_import_date,
+    count(*) OVER (PARTITION BY transaction_date) AS declared_rows,
+    TIMESTAMP '2025-06-17 12:00:00' AS load_timestamp, 'Import completed' AS import_comment
+FROM ({retail.RETAIL_STANDARDIZE})
+"""
