@@ -35,7 +35,7 @@ def test_an_email_is_registered_once_across_batches_and_stops(spark, table, tmp_
     assert stored == [(2, "a@x.test"), (5, "b@x.test"), (6, "A@x.test")]
     assert store.read().select("record_id").distinct().count() == 3
     reasons = rows(refused.read(), "submission_id", "reason")
-    assert reasons == [(1, "repeat_in_batch"), (3, "bad_country"), (4, "already_stored")]
+    assert reasons == [(1, "repeated_email"), (3, "bad_country"), (4, "repeated_email")]
 
 
 def test_valid_rows_are_typed_and_rejected_ones_stay_as_sent(spark, table, tmp_path):

@@ -28,6 +28,11 @@ def sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.sessions_per_user(load(spark, data_dir, "activity_log")).orderBy("user_id")
 
 
+def session_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sessions in ascending order of their number of events."""
+    return sessions.events_per_session(load(spark, data_dir, "activity_log"))
+
+
 def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's number of events, first and last time, and length."""
     return sessions.session_durations(load(spark, data_dir, "activity_log"))

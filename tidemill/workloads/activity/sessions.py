@@ -19,6 +19,12 @@ def sessions_per_user(log: DataFrame) -> DataFrame:
     return log.groupBy("user_id").agg(F.count_distinct("session_id").alias("unique_sessions"))
 
 
+def events_per_session(log: DataFrame) -> DataFrame:
+    """Every session with its number of events, the shortest first."""
+    counts = log.groupBy("user_id", "session_id").agg(F.count("*").alias("event_count"))
+    return counts.orderBy("event_count", "user_id", "session_id")
+
+
 def session_durations(log: DataFrame) -> DataFrame:
     """Every session with its number of events, its first and last time, and the seconds between."""
     seconds = F.unix_seconds("last_time") - F.unix_seconds("first_time")

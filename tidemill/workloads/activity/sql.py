@@ -22,6 +22,8 @@ SELECT user_id, session_id, count(*) AS event_count, min(t) AS first_time, max(t
 FROM {_TIMED} GROUP BY ALL
 """
 
+SESSION_EVENT_COUNTS = f"SELECT user_id, session_id, event_count FROM ({SESSION_DURATIONS})"
+
 SESSION_LOG_REPORT = f"""
 WITH purchases AS (
     SELECT {exact("amount", 12)} AS paid FROM activity_log

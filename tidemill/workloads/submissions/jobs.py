@@ -11,6 +11,7 @@ from tidemill.sources.tables import StoredTable, write_tables
 from tidemill.streaming.runs import run_batches
 from tidemill.workloads.submissions.rules import (
     COUNTRIES,
+    REPEAT_REASONS,
     admit_unique,
     check_submissions,
     new_records,
@@ -49,7 +50,8 @@ def take_in_submissions(
     """Store the first valid submission of every email as Parquet files arrive in a folder.
 
     Within a batch the earliest submission wins, and between batches the earlier batch. So limit
-    files_per_batch only if the files were written in the order of their submissions.
+    files_per_batch only if the files were written in the order of their submissions. Whichever
+    batch the first one was in, a later one is refused as repeated_email.
     """
     submissions = stream_parquet(store.spark, source, SCHEMAS["form_submissions"], files_per_batch)
     checked = check_submissions(submissions, countries)
@@ -58,7 +60,8 @@ def take_in_submissions(
         # A repeated batch must not take its own stored rows for earlier registrations.
         admitted = admit_unique(materialize(batch), store.read_before(label))
         store.append(new_records(admitted), label)
-        refused.append(rejected_rows(admitted), label)
+        one_reason = dict.fromkeys(REPEAT_REASONS, "repeated_email")
+        refused.append(rejected_rows(admitted).replace(one_reason, subset="reason"), label)
 
     store.create(new_records(checked).schema)
     refused.create(rejected_rows(checked).schema)

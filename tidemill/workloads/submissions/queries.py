@@ -8,7 +8,7 @@ from tidemill.plans.workspace import work_folder
 from tidemill.sources.datasets import load, location
 from tidemill.sources.tables import StoredTable, read_table
 from tidemill.workloads.submissions import jobs
-from tidemill.workloads.submissions.rules import submission_anomalies
+from tidemill.workloads.submissions.rules import REPEAT_REASONS, submission_anomalies
 
 
 def submissions_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def submissions_admit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     repeats = (
         read_table(spark, f"{folder}/refused")
-        .where(F.col("reason").isin("already_stored", "repeat_in_batch"))
+        .where(F.col("reason").isin(*REPEAT_REASONS))
         .select("submission_id", strip_space(F.col("email")), "reason")
     )
     return accepted.union(repeats)
@@ -35,13 +35,24 @@ def submissions_admit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submissions_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of registrations that a stream of the submissions fills."""
-    folder = work_folder(spark, "intake")
-    store, refused = StoredTable(spark, f"{folder}/store"), StoredTable(spark, f"{folder}/refused")
-    source = location(data_dir, "form_submissions")
-    jobs.take_in_submissions(source, store, refused, f"{folder}/checkpoint")
+    store, _ = _take_in(spark, data_dir)
     return store.read()
 
 
+def submissions_refused_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submissions that the stream does not register, as typed, each with its one reason."""
+    _, refused = _take_in(spark, data_dir)
+    return refused.read()
+
+
 def submissions_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's submissions with a future birth date or an empty name."""
     return submission_anomalies(load(spark, data_dir, "form_submissions"))
+
+
+def _take_in(spark: SparkSession, data_dir: str) -> tuple[StoredTable, StoredTable]:
+    folder = work_folder(spark, "intake")
+    store, refused = StoredTable(spark, f"{folder}/store"), StoredTable(spark, f"{folder}/refused")
+    source = location(data_dir, "form_submissions")
+    jobs.take_in_submissions(source, store, refused, f"{folder}/checkpoint")
+    return store, refused

@@ -16,6 +16,9 @@ from tidemill.operators.rows import filter_computed
 COUNTRIES = ("USA", "Germany", "Russia", "India")
 EMAIL_PATTERN = r"[^@]+@[^@]+\.[^@]+"
 
+# Why a valid submission can be refused.
+REPEAT_REASONS = ALREADY_STORED, REPEAT_IN_BATCH = "already_stored", "repeat_in_batch"
+
 
 def check_submissions(submissions: DataFrame, countries: Sequence[str] = COUNTRIES) -> DataFrame:
     """Add the typed ``form`` and, as ``reason``, the first rule that it breaks, or null."""
@@ -68,8 +71,8 @@ def admit_unique(checked: DataFrame, existing: DataFrame) -> DataFrame:
     the earliest. An invalid submission does not reserve its email.
     """
     claims = checked.withColumn("claim", F.when(F.col("reason").isNull(), F.col("form.email")))
-    repeat = F.when(F.col("taken"), "already_stored").when(
-        F.col("submission_id") != F.col("winner"), "repeat_in_batch"
+    repeat = F.when(F.col("taken"), ALREADY_STORED).when(
+        F.col("submission_id") != F.col("winner"), REPEAT_IN_BATCH
     )
     return (
         lookup_join(claims, _contested(claims, existing), ["claim"])

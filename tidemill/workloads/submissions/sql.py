@@ -37,6 +37,12 @@ SELECT submission_id, name AS full_name, born AS birth_date, amount::FLOAT AS ba
 FROM {_CHECKED} WHERE reason IS NULL QUALIFY {_IS_EARLIEST}
 """
 
+SUBMISSIONS_REFUSED_STREAM = f"""
+SELECT typed.*, coalesce(reason, 'repeated_email') AS reason
+FROM form_submissions typed JOIN {_CHECKED} USING (submission_id)
+WHERE submission_id NOT IN (SELECT submission_id FROM ({SUBMISSIONS_INTAKE_STREAM}))
+"""
+
 SUBMISSIONS_DAILY_ANOMALIES = f"""
 SELECT received_at::DATE AS received_date, count(*) AS submissions,
     count(*) FILTER (born > received_at::DATE) AS future_birth_dates,
