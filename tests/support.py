@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -12,8 +13,10 @@ import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tidemill.operators.skew import HOT_KEY_SETTING
+from tidemill.plans.inspection import PlanSummary, summarize_plan
 from tidemill.sources.folders import MarkerFolder
 from tidemill.sources.formats import from_rows
 from tidemill.sources.topics import FolderTopic
@@ -94,6 +97,22 @@ class Feed:
         deliver(pa.table(messages), self._folder)
 
 
+@contextmanager
+def watching_stored_plans(look: Callable[[PlanSummary], None]) -> Iterator[None]:
+    """Show ``look`` the plan of every DataFrame that is written or checkpointed, on any thread."""
+
+    def watched(method: Callable) -> Callable:
+        def look_first(df: DataFrame, *arguments: object) -> object:
+            look(summarize_plan(df))
+            return method(df, *arguments)
+
+        return look_first
+
+    write, checkpoint = watched(ClassicDataFrame.write.fget), watched(ClassicDataFrame.checkpoint)
+    with mock.patch.multiple(ClassicDataFrame, write=property(write), checkpoint=checkpoint):
+        yield
+
+
 class _Stopped(Exception):
     pass
 

@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tests.support import nulls_last, rows, text_files
+from tests.support import nulls_last, rows, text_files, watching_stored_plans
 from tidemill.sources.datasets import SCHEMAS, load
 from tidemill.sources.formats import from_rows
 from tidemill.workloads.retail import cleaning, jobs
@@ -66,7 +66,10 @@ def test_the_job_takes_a_csv_to_all_its_tables(spark, table, tmp_path):
         "T3,C2,Toys,,,1,NaN,Card,Shop,soon,no",
         "T4,C1,Food,Tea,,4,1,Cash,Shop,2024-01-01,0",
     ]
-    jobs.report_sales(spark, text_files(tmp_path / "csv", {"sales.csv": lines}), str(tmp_path))
+    folder, plans = text_files(tmp_path / "csv", {"sales.csv": lines}), []
+    with watching_stored_plans(plans.append):
+        jobs.report_sales(spark, folder, str(tmp_path))
+    assert sum(plan.text.count("/clean/") for plan in plans) == 2
     assert rows(table("clean").read(), "item", "price_per_unit", "quantity", "day_of_week") == [
         ("Kite, red", 2.5, 2.0, "Monday"),
         ("Kite, red", 2.5, 4.0, "Sunday"),
@@ -74,7 +77,7 @@ def test_the_job_takes_a_csv_to_all_its_tables(spark, table, tmp_path):
     ]
     assert rows(table("dropped").read()) == [(4, 3, 1, 0.25)]
     profile = rows(table("null_profile").read())
-    assert {("typed", "item", 2, None), ("typed", "total_spent", 0, 1)} <= set(profile)
+    assert {("typed", "item", 2, None, 4), ("typed", "total_spent", 0, 1, 4)} <= set(profile)
     assert rows(table("reports").read().where("place = 1"), "report", "label", "amount") == [
         ("spend_by_month", "January", 1.0),
         ("spend_by_weekday", "Monday", 3.0),

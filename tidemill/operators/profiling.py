@@ -11,13 +11,14 @@ from tidemill.operators.columns import column
 _QUARTILE_ACCURACY = 20_000
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """Per ``column_name``: ``null_count`` and, for floating-point columns, ``nan_count``."""
+def null_profile(df: DataFrame, *more: Column) -> DataFrame:
+    """Per ``column_name``: ``null_count``, for floating point ``nan_count``, and ``more``."""
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
             (F.count("*") - F.count(column(name))).alias("null_count"),
             _nan_count(name, kind).alias("nan_count"),
+            *more,
         )
         for name, kind in df.dtypes
     ]

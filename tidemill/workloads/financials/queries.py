@@ -24,4 +24,4 @@ def financials_profit_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def financials_normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every yearly figure under the normalised name from its file's header."""
-    return named_figures(parse_statements(archived_lines(spark, data_dir, "financials")))
+    return named_figures(archived_lines(spark, data_dir, "financials"))

@@ -29,28 +29,23 @@ FIELD_TYPES = {
 
 
 def parse_statements(lines: DataFrame) -> DataFrame:
-    """One typed row per year from numbered CSV lines, with its file's normalised ``header``.
+    """One typed row per year from numbered CSV lines, below each file's header.
 
     Every company words its header differently, so the columns are named by position. Spark's CSV
     reader would apply one header to all files and lose the line numbers that order restated years.
     Lines that do not begin with a year, such as footnotes, are skipped.
     """
-    first = F.min(F.struct("line_no", "line_text"))
-    headers = lines.groupBy("file_name").agg(
-        first["line_no"].alias("header_no"),
-        F.transform(split_at(first["line_text"], ","), header_name).alias("header"),
-    )
     cells = (
-        lookup_join(lines, headers, ["file_name"], "inner")
+        _with_header_no(lines)
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("cells", split_at(F.col("line_text"), ","))
         .withColumns({name: F.get("cells", at) for at, name in enumerate(FIELD_TYPES)})
     )
-    typed = cast_columns(cells, FIELD_TYPES).select("file_name", "line_no", *FIELD_TYPES, "header")
+    typed = cast_columns(cells, FIELD_TYPES).select("file_name", "line_no", *FIELD_TYPES)
     return filter_computed(typed, F.col("fiscal_year").isNotNull())
 
 
-def named_figures(statements: DataFrame) -> DataFrame:
+def named_figures(lines: DataFrame) -> DataFrame:
     """One row per year and amount, under the ``measure`` that the company's own header gives it."""
     figures = [
         F.struct(
@@ -62,6 +57,9 @@ def named_figures(statements: DataFrame) -> DataFrame:
         for at, (name, data_type) in enumerate(FIELD_TYPES.items())
         if data_type == "double"
     ]
+    names = F.transform(split_at(F.col("line_text"), ","), header_name).alias("header")
+    headers = _with_header_no(lines).where("line_no = header_no").select("file_name", names)
+    statements = lookup_join(parse_statements(lines), headers, ["file_name"], "inner")
     return statements.select("file_name", "line_no", F.inline(F.array(*figures)))
 
 
@@ -95,3 +93,8 @@ def profit_bands(statements: DataFrame, low: float = 1000, high: float = 5000) -
             rounded_mean(F.col("sales"), 2).alias("mean_total_sales"),
         )
     )
+
+
+def _with_header_no(lines: DataFrame) -> DataFrame:
+    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
+    return lookup_join(lines, first_lines, ["file_name"], "inner")

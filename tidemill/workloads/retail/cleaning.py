@@ -103,13 +103,18 @@ def recoverable_totals(sales: DataFrame) -> DataFrame:
 
 def drop_report(repaired: DataFrame) -> DataFrame:
     """The number and share of repaired rows that cleaning drops."""
-    before, after = F.count("*"), F.count_if(is_complete(repaired, REQUIRED_COLUMNS))
-    return repaired.agg(
+    complete = F.count_if(is_complete(repaired, REQUIRED_COLUMNS))
+    return repaired.agg(*drop_figures(F.count("*"), complete))
+
+
+def drop_figures(before: Column, after: Column) -> list[Column]:
+    """The columns of a :func:`drop_report`, from the two numbers of rows."""
+    return [
         before.alias("rows_before"),
         after.alias("rows_after"),
         (before - after).alias("rows_dropped"),
         F.try_divide(before - after, before).alias("dropped_share"),
-    )
+    ]
 
 
 def _number_or_nan(text: Column) -> Column:

@@ -1,15 +1,17 @@
 """The job that takes a sales export from CSV to its reports."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tidemill.operators.profiling import null_profile
 from tidemill.operators.reports import stack
 from tidemill.operators.rows import drop_incomplete
+from tidemill.plans.concurrent import run_together
 from tidemill.sources.formats import read_csv
-from tidemill.sources.tables import write_table, write_tables
+from tidemill.sources.tables import write_table
 from tidemill.workloads.retail.cleaning import (
     REQUIRED_COLUMNS,
-    drop_report,
+    drop_figures,
     repair_sales,
     repair_until_stable,
     standardize_sales,
@@ -35,12 +37,16 @@ def report_sales(
     repaired = repair_until_stable(typed) if until_stable else repair_sales(typed)
     complete = drop_incomplete(repaired, REQUIRED_COLUMNS)
     clean = write_table(calendar_features(complete), f"{output_dir}/clean")
-    profiles = {"typed": null_profile(typed), "clean": null_profile(clean.select(*typed.columns))}
-    write_tables(
-        output_dir,
-        {
-            "null_profile": stack(profiles, "stage"),
-            "dropped": drop_report(repaired),
-            "reports": sales_reports(clean),
-        },
-    )
+
+    def profile() -> None:
+        stages = {"typed": typed, "clean": clean.select(*typed.columns)}
+        row_count = F.count("*").alias("row_count")
+        profiles = {stage: null_profile(rows, row_count) for stage, rows in stages.items()}
+        stored = write_table(stack(profiles, "stage"), f"{output_dir}/null_profile")
+        dropped = stored.agg(*drop_figures(F.max("row_count"), F.min("row_count")))
+        write_table(dropped, f"{output_dir}/dropped")
+
+    def report() -> None:
+        write_table(sales_reports(clean), f"{output_dir}/reports")
+
+    run_together(spark, [profile, report])

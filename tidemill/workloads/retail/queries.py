@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemill.operators.profiling import null_profile
 from tidemill.operators.reports import stack
 from tidemill.operators.rows import sample_rows
-from tidemill.plans.workspace import work_folder
+from tidemill.plans.workspace import materialize, work_folder
 from tidemill.sources.datasets import load
 from tidemill.sources.formats import read_csv, write_csv
 from tidemill.sources.tables import read_table, write_table
@@ -32,12 +32,12 @@ def retail_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_repair_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that are complete once recovered prices have also recovered their items."""
-    return clean_sales(_typed(spark, data_dir), until_stable=True)
+    return clean_sales(materialize(_typed(spark, data_dir)), until_stable=True)
 
 
 def retail_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values of each column, before and after cleaning."""
-    typed = _typed(spark, data_dir)
+    typed = materialize(_typed(spark, data_dir))
     return stack({"typed": null_profile(typed), "clean": null_profile(clean_sales(typed))}, "stage")
 
 

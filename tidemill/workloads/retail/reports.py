@@ -1,15 +1,30 @@
 """Reports on cleaned sales. The ranked ones have the columns ``place``, ``label``, ``amount``."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.numbers import exact_mean, exact_sum, rounded_mean
+from tidemill.functions.numbers import (
+    amount_mean,
+    amount_value,
+    exact_sum,
+    rounded_share,
+    sum_amounts,
+    to_amount,
+)
 from tidemill.operators.ordered import rank_by, with_row_number
 from tidemill.operators.reports import leading, stack
 from tidemill.plans.workspace import materialize
 
+# The column that each report goes by.
+_LABELS = {
+    "top_categories": "category",
+    "top_customers": "customer_id",
+    "spend_by_weekday": "day_of_week",
+    "spend_by_month": "transaction_month",
+    "ticket_by_payment": "payment_method",
+    "ticket_by_location": "sale_location",
+}
+
 
 def calendar_features(sales: DataFrame) -> DataFrame:
     """Add the English weekday and month names, and their numbers with Monday as 1."""
@@ -24,55 +39,76 @@ def calendar_features(sales: DataFrame) -> DataFrame:
     )
 
 
-def top_categories(sales: DataFrame, k: int = 5) -> DataFrame:
+def sales_totals(dated_sales: DataFrame) -> DataFrame:
+    """For sales with :func:`calendar_features`: the totals behind all six reports, in one scan."""
+    report = F.col("report")
+    figures = {
+        "units": to_amount(F.col("quantity")),
+        "spent": to_amount(F.col("total_spent")),
+        "priced": F.col("total_spent").isNotNull(),
+    }
+    labels = [F.col(name).alias(report_name) for report_name, name in _LABELS.items()]
+    figure = F.when(report == "top_categories", F.col("units")).otherwise(F.col("spent"))
+    number = F.when(report == "spend_by_month", F.col("month_num")).otherwise(F.col("weekday_num"))
+    return (
+        dated_sales.withColumns(figures)
+        .unpivot([*figures, "weekday_num", "month_num"], labels, "report", "label")
+        .withColumn("figure", figure)
+        .groupBy("report", "label")
+        .agg(
+            sum_amounts(F.col("figure")).alias("total"),
+            F.count_if("priced").alias("sales"),
+            F.min(number).alias("number"),
+        )
+    )
+
+
+def top_categories(totals: DataFrame, k: int = 5) -> DataFrame:
     """The categories with the most units sold."""
-    return leading(_figure_by(sales, "category", exact_sum(F.col("quantity"))), k)
+    return _leaders(totals, "top_categories", k)
 
 
-def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
+def top_customers(totals: DataFrame, k: int = 10) -> DataFrame:
     """The customers who have spent the most."""
-    return leading(_figure_by(sales, "customer_id", exact_sum(F.col("total_spent"))), k)
-
+    return _leaders(totals, "top_customers", k)
 
-def average_tickets(sales: DataFrame, by: Mapping[str, str]) -> DataFrame:
-    """The mean total to two places for every value of some columns, ordered before rounding.
 
-    ``by`` maps the name of each ``report`` to its column.
-    """
-    total = F.col("total_spent")
-    labelled = sales.unpivot(
-        "total_spent", [F.col(name).alias(report) for report, name in by.items()], "report", "label"
-    )
-    tickets = labelled.groupBy("report", "label").agg(
-        rounded_mean(total, 2).alias("amount"), exact_mean(total).alias("unrounded")
+def average_tickets(totals: DataFrame) -> DataFrame:
+    """The mean total to two places by payment method and by location, ordered before rounding."""
+    total, sales = F.col("total"), F.col("sales")
+    tickets = totals.where(F.col("report").startswith("ticket_")).select(
+        "report",
+        "label",
+        rounded_share(total, sales, 2).alias("amount"),
+        amount_mean(total, sales).alias("unrounded"),
     )
     # The labels are free text, so nothing bounds their number.
     order = [F.desc("unrounded"), F.asc_nulls_last("label")]
-    numbered = with_row_number(materialize(tickets), "place", order, ["report"])
+    numbered = with_row_number(tickets, "place", order, ["report"])
     return numbered.select("report", F.col("place").cast("int"), "label", "amount")
 
 
-def spend_by_weekday(dated_sales: DataFrame) -> DataFrame:
-    """The mean total per weekday, Monday first, for sales with :func:`calendar_features`."""
-    return _spend_by_calendar(dated_sales, "day_of_week", "weekday_num")
+def spend_by_weekday(totals: DataFrame) -> DataFrame:
+    """The mean total per weekday, Monday first."""
+    return _spend_by_calendar(totals, "spend_by_weekday")
 
 
-def spend_by_month(dated_sales: DataFrame) -> DataFrame:
-    """The mean total per month with years pooled, for sales with :func:`calendar_features`."""
-    return _spend_by_calendar(dated_sales, "transaction_month", "month_num")
+def spend_by_month(totals: DataFrame) -> DataFrame:
+    """The mean total per month, with the years pooled."""
+    return _spend_by_calendar(totals, "spend_by_month")
 
 
 def sales_reports(dated_sales: DataFrame) -> DataFrame:
     """All six ranked reports, told apart by ``report``."""
-    tickets = {"ticket_by_payment": "payment_method", "ticket_by_location": "sale_location"}
+    totals = materialize(sales_totals(dated_sales))
     return stack(
         {
-            "top_categories": top_categories(dated_sales),
-            "top_customers": top_customers(dated_sales),
-            "spend_by_weekday": spend_by_weekday(dated_sales),
-            "spend_by_month": spend_by_month(dated_sales),
+            "top_categories": top_categories(totals),
+            "top_customers": top_customers(totals),
+            "spend_by_weekday": spend_by_weekday(totals),
+            "spend_by_month": spend_by_month(totals),
         }
-    ).unionByName(average_tickets(dated_sales, tickets))
+    ).unionByName(average_tickets(totals))
 
 
 def customer_lifetime_value(sales: DataFrame) -> DataFrame:
@@ -82,12 +118,14 @@ def customer_lifetime_value(sales: DataFrame) -> DataFrame:
     return rank_by(customers, "value_rank", "lifetime_value", spread_by="customer_id")
 
 
-def _figure_by(sales: DataFrame, label: str, amount: Column, *more: Column) -> DataFrame:
-    return sales.groupBy(F.col(label).alias("label")).agg(amount.alias("amount"), *more)
+def _leaders(totals: DataFrame, report: str, k: int) -> DataFrame:
+    amount = amount_value(F.col("total")).alias("amount")
+    return leading(totals.where(F.col("report") == report).select("label", amount), k)
 
 
-def _spend_by_calendar(sales: DataFrame, name: str, number: str) -> DataFrame:
-    means = _figure_by(sales, name, exact_mean(F.col("total_spent")), F.min(number).alias("number"))
+def _spend_by_calendar(totals: DataFrame, report: str) -> DataFrame:
     # The window sees thirteen rows at most.
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("number")))
-    return means.select(place.alias("place"), "label", "amount")
+    mean = amount_mean(F.col("total"), F.col("sales"))
+    own = totals.where(F.col("report") == report)
+    return own.select(place.alias("place"), "label", mean.alias("amount"))
