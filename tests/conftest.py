@@ -83,4 +83,6 @@ def checkpoint(tmp_path: Path) -> str:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
