@@ -65,19 +65,20 @@ def list_superseded(table: StoredTable) -> None:
         print(folder)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Spark's own settings come from ``spark-submit``."""
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[catalog.Job] = ()) -> None:
+    """Run one of ``jobs``, by default the workloads'. Spark's settings come from spark-submit."""
+    tools = query, list_queries, read, compact, list_superseded
+    options = build_parser(jobs or [*tools, *catalog.jobs().values()]).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.WARNING if options.quiet else logging.INFO)
-    parameters = inspect.signature(options.job).parameters
+    parameters = _parameters(options.job)
     spark = build_session(f"tidemill {options.command}") if parameters else None
     values = {
         name: _open(spark, _type_of(parameter), getattr(options, name, None))
         for name, parameter in parameters.items()
     }
     result = options.job(**values)
-    if result is None:
+    if not isinstance(result, DataFrame):
         return
     if options.explain:
         plan = summarize_plan(result)
@@ -88,25 +89,31 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[catalog.Job]) -> argparse.ArgumentParser:
     """A parser with a command for each job."""
     parser = argparse.ArgumentParser(prog="tidemill", description="Run a job or a named query.")
     parser.add_argument("--quiet", action="store_true", help="do not log what is written")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for job in (query, list_queries, read, compact, list_superseded, *catalog.jobs().values()):
+    for job in jobs:
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job)
         )
         command.set_defaults(job=job)
-        signature = inspect.signature(job)
-        for parameter in signature.parameters.values():
+        for parameter in _parameters(job).values():
             if parameter.annotation is not SparkSession:
                 _add_option(command, parameter)
-        if signature.return_annotation is DataFrame:
+        if inspect.signature(job).return_annotation is DataFrame:
             _add_result_options(command)
     return parser
 
 
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    """The parameters that the command line can fill. The others keep their defaults."""
+    known = [SparkSession, bool, Sequence[str], *_VALUES, *_RESOURCES]
+    parameters = inspect.signature(job).parameters
+    return {name: each for name, each in parameters.items() if _type_of(each) in known}
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
