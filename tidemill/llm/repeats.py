@@ -1,43 +1,28 @@
-"""Finding and removing passages that occur more than once in a corpus, exactly, by suffix arrays.
+"""Removing all occurrences but the first of passages that a corpus repeats."""
 
-One suffix array of a corpus would not fit any machine, and nearly all of it would be of no use. So:
-
-1. Texts are cut into segments, such that equal windows lie in segments with the same anchor. Only
-   anchors are shuffled, and a segment whose anchor occurs once is known to repeat nothing.
-2. The other segments are fetched, and equal ones folded into one, however many copies there are.
-3. Each anchor's segments get an enhanced suffix array, which gives their maximal repeats. An anchor
-   with too many different segments is split up by its single windows.
-4. A join carries the repeats from the folded segments back to every place where those occur.
-"""
-
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tidemill.llm.batches import Batches, expand, from_matrix, is_first, utf8_lists, whole_groups
-from tidemill.llm.expressions import bind, packed, record, unpacked
-from tidemill.llm.segments import cut_segments
-from tidemill.llm.suffix_array import EnhancedSuffixArray, Occurrences
-from tidemill.operators.columns import column
+from tidemill.llm.batches import from_matrix
+from tidemill.llm.expressions import bind, unpacked
+from tidemill.llm.repeat_search import (
+    BUCKET_LIMIT,
+    MIN_LENGTH,
+    SEGMENT_KEY,
+    START_UNIT,
+    bucketed_segments,
+    content_of,
+    identified,
+    scan_segments,
+)
+from tidemill.llm.suffix_array import Occurrences
 from tidemill.operators.joins import lookup_join
-from tidemill.plans.workspace import materialize, spool
-
-MIN_LENGTH = 100
-BUCKET_LIMIT = 4_096
-
-_SEGMENTS_AT_ONCE = 1_024
-
-# Equal segments have the same values here; the digest need only tell those of one anchor apart.
-_SEGMENT = ["anchor", "digest"]
-
-# A stretch of a text is shuffled as one number: its start times this, plus its size.
-_START_UNIT = 2**20
+from tidemill.plans.workspace import spool
 
 
 def remove_repeats(
@@ -58,15 +43,15 @@ def remove_repeats(
     A null text is empty. Rows with the same id and text are one document and get the same result.
     Other rows that share an id are ordered by a hash of the text, and rows without one come last.
     """
-    rows = _documents(docs, id_column, text_column)
-    content = _content(text_column)
-    segments = _shared_segments(rows, content, min_length)
-    segments = _split_crowded(segments, min_length, bucket_limit, every_copy=False)
-    cuts = _scan(segments, min_length, _cuts, "in_first array<bigint>, in_copies array<bigint>")
+    rows = identified(docs, id_column, text_column)
+    content = content_of(text_column)
+    segments = bucketed_segments(rows, content, min_length, bucket_limit, every_copy=False)
+    reported = "in_first array<bigint>, in_copies array<bigint>"
+    cuts = spool(scan_segments(segments, min_length, _cuts, reported), "cuts")
     cut = F.when(F.col("place") == F.col("first"), F.col("in_first")).otherwise(F.col("in_copies"))
-    stretch = (F.col("place.start") + cut[0]) * _START_UNIT + cut[1] - cut[0]
+    stretch = (F.col("place.start") + cut[0]) * START_UNIT + cut[1] - cut[0]
     by_document = (
-        lookup_join(segments.drop("bytes"), cuts, _SEGMENT, "inner")
+        lookup_join(segments.drop("bytes"), cuts, SEGMENT_KEY, "inner")
         .where(cut[0] < cut[1])
         .groupBy(F.col("place.document").alias("document"))
         .agg(F.arrow_udf(_merged, "array<struct<start int, end int>>")(F.collect_set(stretch)))
@@ -80,170 +65,12 @@ def remove_repeats(
     return unpacked(results, "removed_spans", "kept")
 
 
-def find_repeats(
-    docs: DataFrame,
-    *,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    min_length: int = MIN_LENGTH,
-    bucket_limit: int = BUCKET_LIMIT,
-) -> DataFrame:
-    """Groups of repeats, with a row for each of their occurrences, the first one included.
-
-    The columns are ``repeat_id``, ``length``, ``n_occurrences``, the document's id, and the
-    ``start`` in bytes. A repeat is followed from segment to segment for as long as its occurrences
-    stay the same. Where it runs on inside a passage that still more places share, it may end, and
-    that passage's group covers the rest. Odd rows count as in :func:`remove_repeats`.
-    """
-    rows = _documents(docs, id_column, text_column)
-    segments = _shared_segments(rows, _content(text_column), min_length)
-    segments = _split_crowded(segments, min_length, bucket_limit, every_copy=True).distinct()
-    members = _scan(segments, min_length, _members, "offset bigint, length bigint").drop("first")
-    content = F.substring("bytes", F.col("offset") + 1, F.col("length"))
-    pieces = lookup_join(segments, members, _SEGMENT, "inner").select(
-        F.md5(content).alias("repeat_id"), "length", _moved_by("offset").alias("place")
-    )
-    pieces = spool(pieces, "repeats")
-    groups = lookup_join(pieces.drop("length"), _joined_up(pieces), ["repeat_id"], "inner")
-    document = F.col("place.document.id").alias(id_column)
-    return groups.select("repeat_id", "length", "n_occurrences", document, "place.start")
-
-
-def _documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The packed rows, each with a ``document`` that identifies it and sorts in corpus order."""
-    key = column(id_column)
-    digest = F.xxhash64(key, F.coalesce(column(text_column), F.lit("")))
-    return packed(docs, document=record(last=key.isNull(), id=key, hash=digest))
-
-
-def _content(text_column: str) -> Column:
-    return F.coalesce(F.col("row")[text_column], F.lit("")).cast("binary")
-
-
-def _moved_by(offset: str) -> Column:
-    return F.col("place").withField("start", F.col("place.start") + F.col(offset))
-
-
-def _shared_segments(rows: DataFrame, content: Column, min_length: int) -> DataFrame:
-    """The ``anchor``, ``digest``, ``bytes`` and ``place`` of segments that may hold a repeat."""
-    if not 0 < min_length <= _START_UNIT // 2:
-        raise ValueError(f"the least length must be from 1 to {_START_UNIT // 2} bytes")
-    texts = rows.select("document", "document.hash", content.alias("content"))
-    anchors = texts.drop("document").mapInArrow(
-        partial(_anchors, min_length), "anchor bigint, copy bigint, hash bigint, stretch bigint"
-    )
-    # Each copy within a batch goes its own way, so a hot anchor meets one row per batch at most.
-    batches_with_anchor = F.count("*").over(Window.partitionBy("anchor", F.shiftright("copy", 1)))
-    wanted = (
-        anchors.withColumn("batches", batches_with_anchor)
-        .where((F.col("copy") > 0) | (F.col("batches") > 1))
-        .groupBy("hash")
-        .agg(F.collect_set(F.struct("anchor", "stretch")).alias("wanted"))
-    )
-
-    def fetch(text: Column, segment: Column) -> Column:
-        start, size = F.floor(segment["stretch"] / _START_UNIT), segment["stretch"] % _START_UNIT
-        return record(
-            anchor=segment["anchor"],
-            bytes=F.substring(text, start + 1, size),
-            place=record(document=F.col("document"), start=start),
-        )
-
-    fetched = bind(F.col("content"), lambda text: F.transform("wanted", lambda s: fetch(text, s)))
-    segments = texts.join(wanted.hint("merge"), "hash").select(F.inline(fetched))
-    # Two texts with the same hash would get each other's segments too, which adds no false repeat.
-    whole = segments.where(F.length("bytes") >= min_length)
-    return spool(whole.withColumn("digest", F.xxhash64("bytes")), "segments")
-
-
-def _anchors(min_length: int, batches: Batches) -> Batches:
-    """A row per segment. Its ``copy`` is 0 if its anchor is alone in the batch, else counts up."""
-    for batch in batches:
-        texts = chain.from_iterable(utf8_lists([batch["content"]]))
-        lots = [
-            (anchors, np.full(len(anchors), digest), starts * _START_UNIT + sizes, repeating)
-            for digest, text in zip(batch["hash"].to_pylist(), texts, strict=True)
-            for anchors, starts, sizes, repeating in cut_segments(text, min_length)
-        ]
-        if lots:
-            columns = [np.concatenate(values) for values in zip(*lots, strict=True)]
-            order = np.argsort(columns[0], kind="stable")
-            anchors, digests, stretches, repeating = (values[order] for values in columns)
-            counts = np.diff(np.flatnonzero(is_first(anchors)), append=len(anchors))
-            anchor_no, copy_no = expand(counts)
-            copies = np.where((counts[anchor_no] > 1) | repeating, copy_no + 1, 0)
-            names = ["anchor", "copy", "hash", "stretch"]
-            yield pa.record_batch([anchors, copies, digests, stretches], names)
-
-
-def _split_crowded(segments: DataFrame, min_length: int, limit: int, every_copy: bool) -> DataFrame:
-    """Replace the segments of crowded anchors by their windows, each under a hash of itself.
-
-    Without ``every_copy``, only the first of equal segments is split. The others need to meet
-    nothing but that one, so they get an anchor of their own.
-    """
-    sizes = segments.select(_SEGMENT).distinct().groupBy("anchor").count()
-    crowded_anchors = materialize(sizes.where(F.col("count") > limit))
-    if crowded_anchors.isEmpty():
-        return segments
-    counted = lookup_join(segments, crowded_anchors, ["anchor"])
-    others = counted.where(F.col("count").isNull()).drop("count")
-    crowded = counted.where(F.col("count").isNotNull()).drop("count")
-    if not every_copy:
-        others = others.unionByName(crowded.withColumn("anchor", F.xxhash64("digest", "bytes")))
-        crowded = crowded.groupBy("digest", "bytes").agg(F.min("place").alias("place"))
-    offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - min_length))
-    window = F.substring("bytes", F.col("offset") + 1, F.lit(min_length))
-    windows = (
-        crowded.withColumn("offset", offsets)
-        .select(window.alias("bytes"), _moved_by("offset").alias("place"))
-        .withColumn("digest", F.xxhash64("bytes"))
-        .withColumn("anchor", F.xxhash64("digest", "bytes"))
-    )
-    return others.unionByName(windows)
-
-
-def _scan(
-    segments: DataFrame,
-    min_length: int,
-    report: Callable[[int, Iterator[Occurrences]], Iterator[tuple[np.ndarray, dict]]],
-    reported: str,
-) -> DataFrame:
-    """Find the maximal repeats of every anchor, and ``report`` on them by folded segment."""
-    first, last = F.min("place"), F.max("place")
-    folded = (
-        segments.groupBy(*_SEGMENT, "bytes")
-        .agg(first.alias("first"), (first != last).alias("has_copies"))
-        .repartition("anchor")
-        .sortWithinPartitions("anchor", "first")
-    )
-    names = [*_SEGMENT, "first"]
-
-    def scan(batches: Batches) -> Batches:
-        for table in whole_groups(batches, ["anchor"], _SEGMENTS_AT_ONCE):
-            buckets = np.cumsum(is_first(table["anchor"].to_numpy()))
-            texts, has_copies = table["bytes"].to_pylist(), table["has_copies"].to_numpy()
-            found = EnhancedSuffixArray(texts, buckets, has_copies, min_length).occurrences()
-            for rows, columns in report(len(table), found):
-                own = {name: table[name].take(rows) for name in names}
-                yield from pa.table(own | columns).to_batches()
-
-    schema = StructType([*folded.select(names).schema, *StructType.fromDDL(reported)])
-    return folded.mapInArrow(scan, schema)
-
-
-def _members(_: int, found: Iterator[Occurrences]) -> Iterator[tuple[np.ndarray, dict]]:
-    for lot in found:
-        own = ~lot.in_copies
-        yield lot.segment[own], {"offset": lot.offset[own], "length": lot.length[own]}
-
-
 def _cuts(n_segments: int, found: Iterator[Occurrences]) -> Iterator[tuple[np.ndarray, dict]]:
     """The start and end of what goes from the first of equal segments, and from its copies.
 
     A segment is less than twice as long as a repeat, so all repeats within it form one stretch.
     """
-    cuts = np.tile([_START_UNIT, 0], (2, n_segments, 1))
+    cuts = np.tile([START_UNIT, 0], (2, n_segments, 1))
     for lot in found:
         later = ~lot.earliest
         owners = lot.in_copies[later].astype(np.intp), lot.segment[later]
@@ -256,7 +83,7 @@ def _cuts(n_segments: int, found: Iterator[Occurrences]) -> Iterator[tuple[np.nd
 def _merged(stretches: pa.Array) -> pa.Array:
     """Each list of stretches as the fewest spans that cover the same bytes, in order."""
     rows, flat = stretches.value_parent_indices().to_numpy(), stretches.flatten().to_numpy()
-    starts, sizes = np.divmod(flat[np.lexsort([flat, rows])], _START_UNIT)
+    starts, sizes = np.divmod(flat[np.lexsort([flat, rows])], START_UNIT)
     # With the lists set far apart on one line, a single pass serves them all.
     apart = rows.astype(np.int64) << 32
     reach = np.maximum.accumulate(apart + starts + sizes)
@@ -273,28 +100,3 @@ def _without(spans: Column, content: Column) -> Column:
     # Only texts can be joined from an array. The casts leave the bytes as they are.
     gaps = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start))
     return F.array_join(gaps.cast("array<string>"), "").cast("binary")
-
-
-def _joined_up(pieces: DataFrame) -> DataFrame:
-    """Join repeats that overlap and occur in the same places. The first one's id stands for all."""
-    firsts = pieces.groupBy("repeat_id").agg(F.min("place").alias("first"))
-    relative = F.xxhash64("place.document", F.col("place.start") - F.col("first.start"))
-    repeats = (
-        lookup_join(pieces, firsts, ["repeat_id"], "inner")
-        .groupBy("repeat_id", "length", "first.document", "first.start")
-        .agg(F.count("*").alias("n_occurrences"), F.bit_xor(relative).alias("places"))
-        .withColumn("end", F.col("start") + F.col("length"))
-    )
-    alike = ["document", "n_occurrences", "places"]
-    along = Window.partitionBy(*alike).orderBy("start", "end")
-    reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        repeats.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
-        .withColumn("run", F.count_if("opens").over(along))
-        .groupBy(*alike, "run")
-        .agg(
-            F.max(F.when(F.col("opens"), F.col("repeat_id"))).alias("repeat_id"),
-            (F.max("end") - F.min("start")).alias("length"),
-        )
-        .select("repeat_id", "length", "n_occurrences")
-    )

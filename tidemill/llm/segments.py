@@ -7,6 +7,7 @@ most, and every window belongs to exactly one segment.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -18,36 +19,56 @@ _RANDOM = np.random.default_rng(0).integers(0, 2**64, 256 + 64, np.uint64)
 _BYTE_HASHES, _MULTIPLIERS = _RANDOM[:256], _RANDOM[256:] | 1
 
 
-def cut_segments(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Lots of segments: their anchors, starts and sizes, and whether they repeat their anchor."""
-    data = np.frombuffer(text, np.uint8)
-    doublings = max((length // 2).bit_length() - 1, 0)
-    for base in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        hashes = _string_hashes(data[base : base + _WINDOWS_AT_ONCE + length - 1], doublings)
-        least_at = _sliding_least(hashes, length - 2**doublings + 1)
-        starts = np.flatnonzero(is_first(least_at))
-        anchors = hashes[least_at[starts]]
-        # In a text such as "ha ha ha" the anchor moves on all the time, yet stays the same.
-        opens = np.append(is_first(anchors, starts >> doublings), True)
-        firsts = np.flatnonzero(opens[:-1])
-        bounds = np.append(starts[firsts], len(least_at))
-        sizes = bounds[1:] - bounds[:-1] + length - 1
-        yield anchors[firsts].view(np.int64), base + bounds[:-1], sizes, ~opens[firsts + 1]
-
-
-def _string_hashes(data: np.ndarray, doublings: int) -> np.ndarray:
-    """A hash of every string of ``2 ** doublings`` bytes, from the hashes of its halves."""
+@dataclass(frozen=True)
+class Segmenter:
+    """Cuts by windows of ``length`` bytes, and anchors of ``anchor_length``.
+
+    In a text such as "ha ha ha" the anchor moves on all the time, yet stays the same. With
+    ``join_runs`` that gives far fewer segments, but equal passages may then be cut differently.
+    """
+
+    length: int
+    anchor_length: int
+    join_runs: bool
+
+    def cut(self, text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+        """Lots of segments: their anchors, starts and sizes, and whether they join a run."""
+        data, base = np.frombuffer(text, np.uint8), 0
+        n_windows = len(data) - self.length + 1
+        while base < n_windows:
+            lot = data[base : base + _WINDOWS_AT_ONCE + 2 * self.length]
+            hashes = _string_hashes(lot, self.anchor_length)
+            least_at = _sliding_least(hashes, self.length - self.anchor_length + 1)
+            starts = np.flatnonzero(is_first(least_at))
+            anchors = hashes[least_at[starts]].view(np.int64)
+            cells = starts // self.anchor_length if self.join_runs else starts
+            opens = np.append(is_first(anchors, cells), True)
+            firsts = np.flatnonzero(opens[:-1])
+            bounds = base + np.append(starts[firsts], len(least_at))
+            if bounds[-1] < n_windows:
+                # The last segment may go on, so the next lot begins with it.
+                firsts, bounds = firsts[:-1], bounds[:-1]
+            sizes = bounds[1:] - bounds[:-1] + self.length - 1
+            yield anchors[firsts], bounds[:-1], sizes, ~opens[firsts + 1]
+            base = bounds[-1]
+
+
+def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every string of ``length`` bytes, from the hashes of its two ends."""
     hashes = _BYTE_HASHES.take(data)
-    for level in range(doublings):
-        hashes = hashes[: -(2**level)] * _MULTIPLIERS[level] + hashes[2**level :]
+    for multiplier, step in zip(_MULTIPLIERS, _doubling_steps(length), strict=False):
+        hashes = hashes[:-step] * multiplier + hashes[step:]
     return hashes
 
 
 def _sliding_least(hashes: np.ndarray, width: int) -> np.ndarray:
     """The position of the least of every ``width`` hashes, going by their upper halves."""
     keys = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
+    for step in _doubling_steps(width):
+        keys = np.minimum(keys[:-step], keys[step:])
     return keys.astype(np.uint32)
+
+
+def _doubling_steps(length: int) -> list[int]:
+    """By how much to widen a run of one, time after time, so that it never more than doubles."""
+    return [min(2**level, length - 2**level) for level in range((length - 1).bit_length())]
