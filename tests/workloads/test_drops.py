@@ -125,6 +125,15 @@ def test_a_name_that_comes_again_gets_its_own_verdict(spark, process, folders, t
     ]
 
 
+def test_a_failed_file_that_returns_after_its_correction_is_judged_again(process, table, tmp_path):
+    for value in ("x", "1", "x"):
+        text_files(tmp_path / "watched", {"a.csv": [HEADER, f"t,{value},A"]})
+        os.utime(tmp_path / "watched" / "a.csv", (ord(value),) * 2)
+        process()
+    verdicts = rows(table("output/_log").read(), "batch", "outcome")
+    assert [outcome for _, outcome in verdicts] == ["failed", "processed", "failed"]
+
+
 def test_the_status_covers_files_that_were_never_read(spark, process, folders, tmp_path):
     text_files(tmp_path / "watched", {"a.csv": [HEADER], "empty.csv": [], "notes.txt": ["hello"]})
     process()

@@ -10,7 +10,6 @@ from tidemill.plans.workspace import materialize
 from tidemill.sources.formats import read_csv
 from tidemill.sources.lines import number_lines
 from tidemill.sources.named_files import (
-    FILE_IDENTITY,
     find_files,
     list_files,
     move_files,
@@ -60,10 +59,7 @@ def filter_file_drops(
         log.compact_recent(lambda rows: rows.sortWithinPartitions("outcome", "batch"))
 
     def take_arrivals() -> None:
-        # A processed file has left the folder, so whatever lies there under its name is new.
-        left_behind = log.read().where(~is_processed())
-        listing = list_files(spark, watched_dir)
-        arrivals = materialize(listing.join(left_behind, FILE_IDENTITY, "left_anti"))
+        arrivals = materialize(screening.new_arrivals(list_files(spark, watched_dir), log.read()))
         batches = math.ceil(arrivals.count() / files_per_batch)
         for number in range(batches):
             process(arrivals.where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == number))

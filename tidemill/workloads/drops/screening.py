@@ -45,6 +45,18 @@ def archive_path() -> Column:
     return F.concat_ws("/", "batch", "file_name")
 
 
+def new_arrivals(listing: DataFrame, log: DataFrame) -> DataFrame:
+    """The listed files but those that the latest entry for their name says were left there.
+
+    A processed file has left the folder, so whatever lies there under its name is new.
+    """
+    version = F.struct("size_bytes", "modified_ns")
+    entries = log.select("file_name", "batch", F.when(~is_processed(), version).alias("left"))
+    history = listing.join(entries, "file_name", "left")
+    latest = deduplicate(history, ["file_name"], [F.desc("batch")])
+    return latest.where(~version.eqNullSafe(F.col("left"))).select(FILE_IDENTITY)
+
+
 def parse_drops(lines: DataFrame, limit: float) -> DataFrame:
     """Add to numbered lines their fields, whether they are ``kept``, and any ``defect``."""
     fields = {name: F.nullif(F.get("cells", at), F.lit("")) for at, name in enumerate(FIELDS)}
