@@ -59,6 +59,14 @@ def test_the_public_model_is_matched_and_decoded_exactly(original):
     assert codec.decode(ids) == texts
 
 
+def test_spaces_and_markers_in_any_order_get_the_same_ids(original):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("  ▁\nthe🦩", k=length % 12)) for length in range(5_000)]
+    codec = PieceCodec(read_tokenizer_file(DEFAULT_MODEL))
+    assert codec.encode(texts).to_pylist() == original.encode(texts)
+    assert codec.encode(["", ""]).to_pylist() == [[], []]
+
+
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
 @pytest.mark.parametrize("byte_fallback", [True, False])
 @pytest.mark.parametrize("normalizer", [b"", field(3, 0), field(4, 0)], ids=["all", "bare", "wide"])

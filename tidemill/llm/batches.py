@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
-_TEXT_BYTES_AT_ONCE = 2**19
+_TEXT_BYTES = 2**19
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -18,18 +18,18 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
 
 
-def utf8_lists(arrays: Iterable[pa.Array]) -> Iterator[list[bytes]]:
-    """The texts as bytes, in lists of about half a megabyte. Null is the empty text."""
+def utf8_lists(arrays: Iterable[pa.Array], size: int = _TEXT_BYTES) -> Iterator[list[bytes]]:
+    """The texts as bytes, in lists of about ``size`` bytes. Null is the empty text."""
     for array in arrays:
         texts = array.cast(pa.large_binary())
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-        for part in slices(sizes, _TEXT_BYTES_AT_ONCE):
+        for part in slices(sizes, size):
             yield [text or b"" for text in texts[part].to_pylist()]
 
 
-def text_lists(arrays: Iterable[pa.Array]) -> Iterator[list[str]]:
+def text_lists(arrays: Iterable[pa.Array], size: int = _TEXT_BYTES) -> Iterator[list[str]]:
     """Like :func:`utf8_lists`, but decoded. Bytes that are not UTF-8 become U+FFFD."""
-    for texts in utf8_lists(arrays):
+    for texts in utf8_lists(arrays, size):
         yield [text.decode(errors="replace") for text in texts]
 
 

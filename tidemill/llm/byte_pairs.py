@@ -1,6 +1,7 @@
 """Byte-level BPE from a file of ranks, giving ids as packed bytes."""
 
 import base64
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemill.llm.batches import text_lists
-from tidemill.llm.tokenizer_files import cut_between_words
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # The pattern that cuts a text into the words within which these vocabularies merge bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONE_SPACE = re.compile(r"(?<=\w) (?=\w)")
 _STRETCH_CHARS = 2**16
 # The pattern's engine runs out of stack on a much longer run of white space.
 _LONGEST_STRETCH_CHARS = 2**18
@@ -63,7 +64,15 @@ class BytePairVocabulary:
 
 
 def _encode(encoding: tiktoken.Encoding, text: str) -> Iterator[np.ndarray]:
-    for stretch in cut_between_words(text, _STRETCH_CHARS):
+    for stretch in _cut_between_words(text):
         for start in range(0, len(stretch), _LONGEST_STRETCH_CHARS):
             part = stretch[start : start + _LONGEST_STRETCH_CHARS]
             yield encoding.encode_to_numpy(part, disallowed_special=())
+
+
+def _cut_between_words(text: str) -> Iterator[str]:
+    start = 0
+    while space := _LONE_SPACE.search(text, start + _STRETCH_CHARS):
+        yield text[start : space.start()]
+        start = space.start()
+    yield text[start:]

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole documents, through the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidemill.llm.batches import text_lists
+from tidemill.llm.batches import slices, text_lists
 from tidemill.llm.expressions import packed, unpacked
 from tidemill.llm.piece_model import SPACE_MARKER, build_tokenizer, parse_model, surface
-from tidemill.llm.tokenizer_files import cut_between_words, read_tokenizer_file
+from tidemill.llm.tokenizer_files import read_tokenizer_file
 from tidemill.operators.columns import column
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# The tokenizer needs some hundred bytes per token while it works, and slows down on long inputs.
-_STRETCH_CHARS = 1_024
-_STRETCHES_AT_ONCE = 512
+# The larger a batch, the more of its words recur.
+_BATCH_BYTES = 2**24
+
+# The tokenizer is fastest on short texts, and needs some hundred bytes per token while it works.
+_WORDS_PER_TEXT = 64
+_CHARS_AT_ONCE = 2**19
+
+# No UTF-8 text holds this byte.
+_WORD_BREAK = 0xFF
 
 
 def encode_documents(
@@ -47,13 +53,13 @@ def encode_documents(
         os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM="true")
         codec = PieceCodec(content)
         original = SentencePieceProcessor(model_proto=content) if verify else None
-        for texts in text_lists(arrays):
+        for texts in text_lists(arrays, _BATCH_BYTES):
             ids = codec.encode(texts)
             results = {"token_ids": ids, "n_tokens": ids.value_lengths()}
             if verify:
-                expected = pa.array(original.encode(texts, num_threads=threads), ids.type)
-                results["parity"] = _pairwise_equal(ids, expected)
-                results["round_trip"] = _pairwise_equal(codec.decode(ids), texts)
+                found = (each.values.to_numpy().tolist() for each in ids)
+                results["parity"] = [*map(eq, found, map(original.encode, texts))]
+                results["round_trip"] = [*map(eq, codec.decode(ids), texts)]
             yield pa.record_batch(results).to_struct_array()
 
     checks = ", parity boolean, round_trip boolean" if verify else ""
@@ -89,20 +95,20 @@ class PieceCodec:
         self._tokenizer = build_tokenizer(model)
         surfaces = [surface(model, piece) for piece in model.pieces]
         self._surfaces = pa.array([*surfaces, model.unknown_surface], pa.binary())
+        self._markers = np.array([piece.text.count(SPACE_MARKER) for piece in model.pieces])
         spans_words = any(SPACE_MARKER in each.text.lstrip(SPACE_MARKER) for each in model.pieces)
-        self._can_cut = model.dummy_prefix and not spans_words
+        rewrites = model.character_map or model.trim_spaces
+        has_marker = self._tokenizer.token_to_id(SPACE_MARKER) is not None
+        self._by_word = model.dummy_prefix and has_marker and not (spans_words or rewrites)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        """The ids of each text."""
-        by_text = [self._stretches(text) for text in texts]
-        stretches = list(chain.from_iterable(by_text))
-        batches = [
-            self._encode_batch(stretches[start : start + _STRETCHES_AT_ONCE])
-            for start in range(0, len(stretches), _STRETCHES_AT_ONCE)
-        ]
-        ids = pa.chunked_array(batches, pa.list_(pa.int32())).combine_chunks()
-        starts = ids.offsets.take(np.cumsum([0, *map(len, by_text)]))
-        return pa.ListArray.from_arrays(starts, ids.values)
+        """The ids of each text. Where the model allows, each distinct word is encoded only once."""
+        if not self._by_word:
+            return self._encode_whole(texts)
+        words = _split_words(texts)
+        distinct = words.flatten().dictionary_encode()
+        ids = self._encode_words(distinct.dictionary.cast(pa.string())).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids."""
@@ -114,16 +120,46 @@ class PieceCodec:
         prefix = b" " if self._model.dummy_prefix else b""
         return [text.removeprefix(prefix).decode(errors="replace") for text in joined.to_pylist()]
 
-    def _encode_batch(self, stretches: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(stretches, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+    def _encode_whole(self, texts: list[str]) -> pa.ListArray:
+        lists = pa.list_(pa.int32())
+        batches = (
+            self._tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)
+            for part in slices(np.fromiter(map(len, texts), np.int64), _CHARS_AT_ONCE)
+        )
+        ids = [pa.array([encoding.ids for encoding in batch], lists) for batch in batches]
+        return pa.chunked_array(ids, lists).combine_chunks()
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Encode many words as one text, and tell their ids apart by counting space markers."""
+        ids = self._encode_whole([*_joined(words.to_numpy(zero_copy_only=False))]).flatten()
+        own = pc.count_substring(words, " ").to_numpy()
+        prefixes = pc.binary_length(words).to_numpy() > 0
+        reached = np.cumsum(self._markers[ids.to_numpy()])
+        ends = np.searchsorted(reached, np.cumsum(own + prefixes), side="right")
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+
+
+def _split_words(texts: list[str]) -> pa.ListArray:
+    """Split at spaces that stand alone; the dummy prefix of the next word then stands for each."""
 
-    def _stretches(self, text: str) -> list[str]:
-        """Cut where it changes no id: the dummy prefix stands in for the space at each cut."""
-        if not self._can_cut:
-            return [text]
-        first, *others = cut_between_words(text, _STRETCH_CHARS)
-        return [first, *(stretch[1:] for stretch in others)]
+    def with_breaks(text: str) -> bytes:
+        data = np.frombuffer(bytearray(text.replace(SPACE_MARKER, " "), "utf-8"), np.uint8)
+        is_space = data == ord(" ")
+        data[1:-1][is_space[1:-1] & ~is_space[:-2] & ~is_space[2:]] = _WORD_BREAK
+        return data.tobytes()
+
+    return pc.split_pattern(pa.array(map(with_breaks, texts), pa.binary()), bytes([_WORD_BREAK]))
+
+
+def _joined(words: Iterable[str]) -> Iterator[str]:
+    """Short texts of the words. One with spaces at its end comes last, or they would run on."""
+    waiting = []
+    for word in filter(None, words):
+        waiting.append(word)
+        if len(waiting) == _WORDS_PER_TEXT or word[-1] == " ":
+            yield " ".join(waiting)
+            waiting = []
+    yield " ".join(waiting)
 
 
 def _checked_model(model_file: str) -> bytes:
@@ -131,7 +167,3 @@ def _checked_model(model_file: str) -> bytes:
     content = read_tokenizer_file(model_file)
     parse_model(content)
     return content
-
-
-def _pairwise_equal(first: pa.Array | list, second: pa.Array | list) -> pa.Array:
-    return pa.array([one == other for one, other in zip(first, second, strict=True)], pa.bool_())

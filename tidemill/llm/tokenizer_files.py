@@ -1,14 +1,10 @@
-"""Finding a tokenizer's file, and cutting texts to a size that tokenizers handle well."""
+"""Finding a tokenizer's file."""
 
 import os
-import re
-from collections.abc import Iterator
 from pathlib import Path
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_SINGLE_SPACE = re.compile(r"(?<=\w) (?=\w)")
-
 
 def read_tokenizer_file(name: str) -> bytes:
     """The content of a file given by its path, or by its name in the folder ``TOKENIZER_DIR``.
@@ -16,12 +12,3 @@ def read_tokenizer_file(name: str) -> bytes:
     The file is read where the job is started and sent along with the tasks.
     """
     return Path(os.environ.get(FOLDER_VARIABLE, ""), name).read_bytes()
-
-
-def cut_between_words(text: str, size: int) -> Iterator[str]:
-    """Stretches of ``size`` characters or more. All but the first begin with a single space."""
-    start = 0
-    while space := _SINGLE_SPACE.search(text, start + size):
-        yield text[start : space.start()]
-        start = space.start()
-    yield text[start:]
