@@ -5,7 +5,7 @@ A fingerprint is a selection of the hashes of a text's runs of ``k`` words. Two
 run of fewer than ``k`` words counts for nothing. Everything here is a column expression.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ def winnow(text: Column, k: int = GRAM_WORDS, window: int = WINDOW) -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     word_hashes = F.transform(words, lambda word: F.xxhash64(word))
     grams = bind(word_hashes, lambda hashes: _rolling_hashes(hashes, k))
-    return bind(F.reverse(grams), lambda backwards: _window_minima(backwards, window))
+    return bind(grams, lambda hashes: _window_minima(hashes, window))
 
 
 def resemblance(first: Column, second: Column) -> Column:
@@ -65,42 +65,39 @@ def as_text(fingerprint: Column) -> Column:
 def _rolling_hashes(words: Column, k: int) -> Column:
     """The cyclic-polynomial hash of every ``k`` words (Cohen, 1997).
 
-    It rolls as ``rotate(hash, 1) ^ rotate(leaving, k) ^ entering``. Spark could only carry that
-    along an array by copying the array at each step, so the recurrence is written out.
+    It rolls as ``rotate(hash, 1) ^ entering ^ rotate(leaving, k)``. Spark could only carry one hash
+    along an array by copying the array at each step, so all positions roll ``k`` words in at once.
     """
 
-    def gram_at(padded: Column, start: Column) -> Column:
-        terms = (_rotated(F.get(padded, start + at), k - 1 - at) for at in range(k))
-        return reduce(lambda so_far, term: so_far.bitwiseXOR(term), terms)
+    def roll(so_far: Column, entering: Column) -> Column:
+        rotated = F.shiftleft(so_far, 1).bitwiseOR(F.shiftrightunsigned(so_far, 63))
+        return F.coalesce(rotated.bitwiseXOR(entering), so_far)
 
-    padding = F.array_repeat(F.lit(0).cast("bigint"), k - F.size(words))
-    return bind(
-        F.when(F.size(words) < k, F.concat(padding, words)).otherwise(words),
-        lambda padded: F.transform(_run_starts(words, k), lambda start: gram_at(padded, start)),
-    )
+    following = (_after(words, step) for step in range(1, k))
+    return _whole_runs(reduce(partial(F.zip_with, f=roll), following, words), words, k)
 
 
-def _window_minima(backwards: Column, window: int) -> Column:
-    """Choose from the reversed hashes, where the first of equal minima is the text's rightmost."""
+def _window_minima(hashes: Column, window: int) -> Column:
+    """Widen the windows by doubling: the choice for two is the better of their two choices."""
 
-    def chosen_in(start: Column) -> Column:
-        hashes = F.slice(backwards, start + 1, window)
-        return start + F.array_position(hashes, F.array_min(hashes)).cast("int")
+    def rightmost_least(left: Column, right: Column) -> Column:
+        return F.when(F.get(hashes, right) <= F.get(hashes, left), right).otherwise(left)
 
-    def mark(from_end: Column) -> Column:
-        return record(hash=F.get(backwards, from_end - 1), position=F.size(backwards) - from_end)
+    def widen(step: int, chosen: Column) -> Column:
+        return F.zip_with(chosen, _after(chosen, step), rightmost_least)
 
-    chosen = F.array_distinct(F.transform(_run_starts(backwards, window), chosen_in))
-    return F.transform(F.reverse(chosen), mark)
+    chosen = F.sequence(F.lit(0), F.size(hashes) - 1)
+    for level in range((window - 1).bit_length()):
+        chosen = bind(chosen, partial(widen, min(2**level, window - 2**level)))
+    positions = F.array_distinct(_whole_runs(chosen, hashes, window))
+    return F.transform(positions, lambda at: record(hash=F.get(hashes, at), position=at))
 
 
-def _run_starts(values: Column, length: int) -> Column:
-    """Where runs of ``length`` values begin: at 0 alone if there are too few, nowhere if none."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(values) - length, F.lit(0)))
-    return F.when(F.size(values) > 0, starts).otherwise(F.array())
+def _after(values: Column, count: int) -> Column:
+    return F.slice(values, count + 1, F.size(values))
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    if not bits:
-        return value
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+def _whole_runs(results: Column, values: Column, length: int) -> Column:
+    """The results for runs of ``length`` values that lie within them; if none does, the first."""
+    count = F.greatest(F.size(values) - length + 1, F.least(F.size(values), F.lit(1)))
+    return F.slice(results, 1, count)
