@@ -23,8 +23,9 @@ from tidemill.llm.batches import from_matrix, to_matrix
 from tidemill.llm.expressions import literal_table
 from tidemill.llm.permutations import InvertedFiles, choose_pivots, directions, nearest_pivots
 from tidemill.operators.columns import column
+from tidemill.operators.joins import lookup_join
 from tidemill.operators.rows import deduplicate, top_k
-from tidemill.plans.workspace import spool
+from tidemill.plans.workspace import materialize, spool
 
 logger = logging.getLogger(__name__)
 
@@ -264,10 +265,15 @@ def _visit(
 ) -> DataFrame:
     """Answer each query in its ``shards``. A task holds one shard and one block of the queries."""
     layout = index.layout
-    n_blocks = math.ceil(count / layout.shard_rows)
-    block = F.pmod(F.hash("id"), F.lit(n_blocks))
-    visits = queries.select("*", block.alias("block"), F.explode(shards).alias("shard"))
-    copies = index.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    sides = index.entries, queries.withColumn("shard", F.explode(shards))
+    if count > layout.shard_rows:
+        n_blocks = F.ceil(F.count("*") / layout.shard_rows).cast("int").alias("blocks")
+        demand = materialize(sides[1].groupBy("shard").agg(n_blocks))
+        entries, visits = (lookup_join(side, demand, ["shard"], "inner") for side in sides)
+    else:
+        entries, visits = (side.withColumn("blocks", F.lit(1)) for side in sides)
+    copies = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    visits = visits.withColumn("block", F.pmod(F.hash("id"), "blocks"))
 
     def answer_block(entries: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(entries) or not len(asked):
