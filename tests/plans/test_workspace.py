@@ -4,7 +4,14 @@ from unittest import mock
 import pytest
 
 from tests.support import rows
-from tidemill.plans.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder, work_folder
+from tidemill.plans.workspace import (
+    RELEASE_SHUFFLES,
+    SHARED_FOLDER_SETTING,
+    materialize,
+    shared_folder,
+    spool,
+    work_folder,
+)
 
 
 def session_without_folder(master):
@@ -36,3 +43,11 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_single_machine_falls_back_on_a_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert Path(shared_folder(session_without_folder("local[2]"))).parent == tmp_path
+
+
+def test_a_spooled_result_lies_in_the_shared_folder_and_its_source_stays_usable(spark):
+    shuffled = spark.range(5).repartition(2)
+    spooled = spool(shuffled, "numbers")
+    assert all(f"{shared_folder(spark)}/numbers-" in file for file in spooled.inputFiles())
+    assert rows(spooled) == rows(shuffled) == rows(spark.range(5))
+    assert all(spark.conf.get(name) == "false" for name in RELEASE_SHUFFLES)

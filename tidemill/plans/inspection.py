@@ -1,7 +1,5 @@
 """A summary of a physical plan: the few facts that decide whether it will scale."""
 
-import contextlib
-import io
 import re
 from dataclasses import dataclass
 
@@ -45,6 +43,6 @@ class PlanSummary:
 
 def summarize_plan(df: DataFrame) -> PlanSummary:
     """Plan ``df`` without running it."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return PlanSummary(printed.getvalue())
+    # The text that explain() prints. Capturing the print would mix up the plans of several threads.
+    utilities = df.sparkSession._jvm.PythonSQLUtils
+    return PlanSummary(utilities.explainString(df._jdf.queryExecution(), "formatted"))
