@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tidemill.llm.batches import text_lists
+from tidemill.llm.expressions import in_batches
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -60,7 +60,7 @@ class BytePairVocabulary:
                 ids = (np.concatenate([*_encode(encoding, text), end]) for text in texts)
                 yield pa.array([each.astype(end.dtype).tobytes() for each in ids], pa.binary())
 
-        return F.arrow_udf(pack, "binary")(text)
+        return in_batches(pack, "binary", text)
 
 
 def _encode(encoding: tiktoken.Encoding, text: str) -> Iterator[np.ndarray]:

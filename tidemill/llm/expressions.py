@@ -6,6 +6,23 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A batch is held several times over, in Python and off the JVM's heap. Spark's default is 64 MB.
+BATCH_BYTES = 4 * 2**20
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the batches that go to Python, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def in_batches(function: Callable, data_type: str, texts: Column) -> Column:
+    """Apply a function of an iterator of Arrow arrays to a column of large values."""
+    keep_batches_small(SparkSession.active())
+    return F.arrow_udf(function, data_type)(texts)
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for an expression that mentions it often or inside a loop."""

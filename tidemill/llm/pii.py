@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.batches import text_lists
+from tidemill.llm.expressions import in_batches
 from tidemill.llm.recognizers import RECOGNIZERS, Recognizer
 from tidemill.operators.columns import column
 
@@ -48,8 +49,8 @@ def find_personal_data(
         for texts in text_lists(arrays):
             yield pa.array([find_spans(text, recognizers, min_score) for text in texts], spans)
 
-    finder = F.arrow_udf(find, "array<struct<kind: string, start: int, end: int, score: double>>")
-    return docs.withColumn("pii_spans", finder(column(text_column)))
+    declared = "array<struct<kind: string, start: int, end: int, score: double>>"
+    return docs.withColumn("pii_spans", in_batches(find, declared, column(text_column)))
 
 
 def redact_personal_data(
@@ -72,7 +73,7 @@ def redact_personal_data(
             yield pa.array(changed, pa.string())
 
     text = column(text_column)
-    return docs.withColumn(text_column, F.coalesce(F.arrow_udf(redact, "string")(text), text))
+    return docs.withColumn(text_column, F.coalesce(in_batches(redact, "string", text), text))
 
 
 def find_spans(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.llm.batches import Batches, expand, is_first, utf8_lists, whole_groups
-from tidemill.llm.expressions import bind, packed, record
+from tidemill.llm.expressions import bind, keep_batches_small, packed, record
 from tidemill.llm.segments import Segmenter
 from tidemill.llm.suffix_array import EnhancedSuffixArray, Occurrences
 from tidemill.operators.columns import column
@@ -94,6 +94,7 @@ def _shared_segments(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
 
     They have the same two columns, and their ``anchor`` and ``digest``.
     """
+    keep_batches_small(texts.sparkSession)
     texts = texts.withColumn("hash", F.xxhash64("place"))
     anchors = texts.select("hash", "bytes").mapInArrow(
         partial(_anchors, segmenter), "anchor bigint, copy bigint, hash bigint, stretch bigint"

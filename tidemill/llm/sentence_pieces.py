@@ -8,23 +8,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tidemill.llm.batches import slices, text_lists
-from tidemill.llm.expressions import packed, unpacked
+from tidemill.llm.expressions import BATCH_BYTES, in_batches, packed, unpacked
 from tidemill.llm.piece_model import SPACE_MARKER, build_tokenizer, parse_model, surface
 from tidemill.llm.tokenizer_files import read_tokenizer_file
 from tidemill.operators.columns import column
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# The larger a batch, the more of its words recur.
-_BATCH_BYTES = 2**24
-
 # The tokenizer is fastest on short texts, and needs some hundred bytes per token while it works.
 _WORDS_PER_TEXT = 64
-_CHARS_AT_ONCE = 2**19
+_CHARS_AT_ONCE = 2**16
+_TOKENS_AT_ONCE = 2**17
 
 # No UTF-8 text holds this byte.
 _WORD_BREAK = 0xFF
@@ -53,18 +50,20 @@ def encode_documents(
         os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM="true")
         codec = PieceCodec(content)
         original = SentencePieceProcessor(model_proto=content) if verify else None
-        for texts in text_lists(arrays, _BATCH_BYTES):
+        for texts in text_lists(arrays, BATCH_BYTES):
             ids = codec.encode(texts)
-            results = {"token_ids": ids, "n_tokens": ids.value_lengths()}
-            if verify:
-                found = (each.values.to_numpy().tolist() for each in ids)
-                results["parity"] = [*map(eq, found, map(original.encode, texts))]
-                results["round_trip"] = [*map(eq, codec.decode(ids), texts)]
-            yield pa.record_batch(results).to_struct_array()
+            for part in slices(ids.value_lengths().to_numpy(), _TOKENS_AT_ONCE):
+                results = {"token_ids": ids[part], "n_tokens": ids[part].value_lengths()}
+                if verify:
+                    found = (each.values.to_numpy().tolist() for each in ids[part])
+                    results["parity"] = [*map(eq, found, map(original.encode, texts[part]))]
+                    results["round_trip"] = [*map(eq, codec.decode(ids[part]), texts[part])]
+                yield pa.record_batch(results).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     checks = ", parity boolean, round_trip boolean" if verify else ""
-    encoder = F.arrow_udf(encode, f"token_ids array<int>, n_tokens int{checks}")
-    encoded = packed(docs, encoded=encoder(column(text_column))).select("row", "encoded.*")
+    results = in_batches(encode, f"token_ids array<int>, n_tokens int{checks}", column(text_column))
+    encoded = packed(docs, encoded=results).select("row", "encoded.*")
     return unpacked(encoded, *encoded.columns[1:])
 
 
@@ -84,7 +83,7 @@ def decode_documents(
             yield pa.array(codec.decode(ids), pa.string())
 
     ids = column(ids_column).cast("array<int>")
-    return docs.withColumn("text", F.arrow_udf(decode, "string")(ids))
+    return docs.withColumn("text", in_batches(decode, "string", ids))
 
 
 class PieceCodec:

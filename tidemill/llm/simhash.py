@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from tidemill.llm.batches import Batches, is_first, utf8_lists, whole_groups
 from tidemill.llm.bit_planes import BITS, close_pairs, to_bits
 from tidemill.llm.components import connected_components, unite
-from tidemill.llm.expressions import literal_table, packed, unpacked
+from tidemill.llm.expressions import in_batches, literal_table, packed, unpacked
 from tidemill.operators.columns import column
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.rows import deduplicate
@@ -52,7 +52,7 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
             bits = np.array([_majority_bits(text, shingle_words) for text in texts])
             yield pa.array(np.packbits(bits, bitorder="little").view("<i8"))
 
-    return F.arrow_udf(fingerprints, "bigint")(text)
+    return in_batches(fingerprints, "bigint", text)
 
 
 def near_duplicate_groups(

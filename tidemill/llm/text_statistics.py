@@ -10,9 +10,9 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tidemill.llm.batches import from_matrix, text_lists
+from tidemill.llm.expressions import in_batches
 
 _CHARACTER_CLASSES = ("other", "upper_case", "digit", "line_break", "punctuation", "symbol")
 
@@ -44,7 +44,7 @@ def text_statistics(text: Column) -> Column:
         for texts in text_lists(arrays):
             yield from_matrix(np.array([_describe(text, classes) for text in texts]))
 
-    return F.arrow_udf(describe, "array<double>")(text)
+    return in_batches(describe, "array<double>", text)
 
 
 def _describe(text: str, classes: np.ndarray) -> list[float]:
