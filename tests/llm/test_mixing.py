@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clashes_survive, runs_python, with_clashes
-from tests.support import AS_IF_LARGE, evaluate, rows
+from tests.support import AS_IF_LARGE, evaluate, ordered_rows, rows
 from tidemill.llm import mixing
 from tidemill.llm.splitting_tree import deal_blocks, hypergeometric
+from tidemill.plans.workspace import spool
 from tidemill.session import session_settings
 from tidemill.sources.formats import from_rows
 
@@ -58,6 +59,12 @@ def test_shards_are_even_blends_in_shuffled_order(mix):
         assert len({row[1] for row in in_order[:30]}) > 1
 
 
+def test_rows_come_in_their_shuffled_order_also_without_its_columns(spark):
+    mixed = mixing.mix_sources(table(spark, DOCUMENTS), WEIGHTS).rows
+    by_position = [(doc_id,) for _, doc_id in rows(mixed, "position", "doc_id")]
+    assert ordered_rows(spool(mixed.select("doc_id"), "mix")) == by_position
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(spark, mix):
     with session_settings(spark, AS_IF_LARGE):
         docs = table(spark, DOCUMENTS[::-1]).repartition(5)

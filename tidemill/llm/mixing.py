@@ -116,11 +116,14 @@ def mix_sources(
     )
 
     in_blocks = _in_blocks(rows, recipe).select("row", "key", "source", "block")
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("key", "source", "epoch"))
     mixed = (
         lookup_join(in_blocks, placed, ["source", "block"], "inner")
         .where(F.col("only_keys").isNull() | F.array_contains("only_keys", F.col("key")))
-        .withColumn("position", F.row_number().over(shuffled) - 1)
+        .withColumn("lot", F.xxhash64("key", "source", "epoch"))
+        # The window needs just this, but would be dropped for a reader who ignores its column.
+        .repartition("shard")
+        .sortWithinPartitions("shard", "lot")
+        .withColumn("position", F.row_number().over(Window.partitionBy("shard").orderBy("lot")) - 1)
     )
     targets = recipe.select(F.col("name").alias("source"), "source_size", "target")
     return Mix(unpacked(mixed, "epoch", "shard", "position"), targets)
