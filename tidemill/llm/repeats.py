@@ -50,13 +50,15 @@ def remove_repeats(
     cuts = spool(scan_segments(segments, min_length, _cuts, reported), "cuts")
     cut = F.when(F.col("place") == F.col("first"), F.col("in_first")).otherwise(F.col("in_copies"))
     stretch = (F.col("place.start") + cut[0]) * START_UNIT + cut[1] - cut[0]
+    merged = F.arrow_udf(_merged, "array<struct<start int, end int>>")(F.collect_set(stretch))
     by_document = (
         lookup_join(segments.drop("bytes"), cuts, SEGMENT_KEY, "inner")
         .where(cut[0] < cut[1])
-        .groupBy(F.col("place.document").alias("document"))
-        .agg(F.arrow_udf(_merged, "array<struct<start int, end int>>")(F.collect_set(stretch)))
+        # With a number as its first key, a sort need not compare structs.
+        .groupBy("place.document.hash", "place.document")
+        .agg(merged.alias("removed_spans"))
     )
-    spans = spool(by_document.toDF("document", "removed_spans"), "removed-spans")
+    spans = spool(by_document.drop("hash"), "removed-spans")
     results = (
         rows.join(spans.hint("merge"), "document", "left")
         .withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
