@@ -21,8 +21,8 @@ _REFUSED_NAMES = "^[._]|:"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: ``file_name``, ``line_text`` and the byte at which its split starts.
 
-    Every file counts but the storage's own checksums and markers. Those that Spark's reader refuses
-    for their names are read by byte range instead.
+    The path is a file or a folder, of which every file counts but the storage's own checksums and
+    markers. Those that Spark's reader refuses for their names are read by byte range instead.
     """
     refused = F.col("file_name").rlike(_REFUSED_NAMES)
     text = configure(spark).read.text(path)
